@@ -30,10 +30,6 @@ from tillroll.schemas import (
 from tillroll.sources.feed import feed_order
 
 
-def _order_or_null(df: DataFrame, order: Column | None, like: DataFrame) -> Column:
-    return order if order is not None else F.lit(None)
-
-
 def upsert(
     target: DataFrame,
     source: DataFrame,
@@ -62,37 +58,45 @@ def upsert(
         source_order = F.lit(0).cast("bigint")
     order_type = source.select(source_order.alias("o")).schema["o"].dataType
 
-    row_hash = F.xxhash64(*[F.col(c) for c in cols])
+    others = [c for c in cols if c != key]
     t = target.select(
         *[F.col(c) for c in cols],
         F.lit(0).alias("_side"),
-        row_hash.alias("_tie"),
+        F.struct(*[F.col(c) for c in others]).alias("_trow"),
         F.lit(None).cast(order_type).alias("_ord"),
     )
     s = source.select(
         *[F.col(c) for c in cols],
         F.lit(1).alias("_side"),
-        F.lit(0).cast("bigint").alias("_tie"),
+        F.lit(None).cast(t.schema["_trow"].dataType).alias("_trow"),
         source_order.alias("_ord"),
     )
-    first_rank = F.struct("_side", "_tie", "_ord")
-    last_rank = F.struct("_side", (-F.col("_tie")).alias("_tie"), "_ord")
-    aggs = []
+    # Among target rows repeating a key, the smallest row (column by column, nulls
+    # first) is kept whole; source rows are ranked by their order.
+    first_rank = F.struct("_side", "_trow", "_ord")
+    aggs = [F.max("_side").alias("_has_source")]
     if keep:
         aggs.append(F.min_by(F.struct(*keep), first_rank).alias("_keep"))
     if update:
-        aggs.append(F.max_by(F.struct(*update), last_rank).alias("_update"))
+        aggs.append(F.max_by(F.struct(*update), F.struct("_side", "_ord")).alias("_update_source"))
+        aggs.append(F.min_by(F.struct(*update), F.struct("_side", "_trow")).alias("_update_target"))
     if on_duplicate == "error":
         aggs.append(F.count_if(F.col("_side") == 1).alias("_source_rows"))
     elif on_duplicate != "merge":
         raise ValueError("on_duplicate must be 'merge' or 'error'")
-    if not aggs:
-        aggs.append(F.count(F.lit(1)).alias("_n"))
     merged = t.unionByName(s).groupBy(key).agg(*aggs)
+    if update:
+        merged = merged.withColumn(
+            "_update",
+            F.when(F.col("_has_source") == 1, F.col("_update_source")).otherwise(F.col("_update_target")),
+        )
     if on_duplicate == "error":
         merged = merged.withColumn(
             "_check",
-            F.when(F.col("_source_rows") > 1, F.raise_error(F.concat(F.lit("repeated key in batch: "), F.col(key).cast("string")))),
+            F.when(
+                F.col("_source_rows") > 1,
+                F.raise_error(F.concat(F.lit("repeated key in batch: "), F.col(key).cast("string"))),
+            ),
         )
     out = []
     for c in cols:
@@ -103,8 +107,7 @@ def upsert(
         else:
             out.append(F.col(f"_keep.{c}").alias(c))
     if on_duplicate == "error":
-        out.append(F.col("_check"))
-        return merged.select(*out).drop("_check")
+        merged = merged.where(F.col("_check").isNull())
     return merged.select(*out)
 
 
