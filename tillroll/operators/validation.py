@@ -209,3 +209,17 @@ def reject_reason_counts(flagged: DataFrame) -> DataFrame:
     )
     stack = ", ".join(f"'{r}', `{r}`" for r in REASONS)
     return counts.selectExpr(f"stack({len(REASONS)}, {stack}) as (reason, rejected_rows)")
+
+
+def passes_core_rules(lines: DataFrame, as_of=None, launch=LAUNCH_DATE) -> DataFrame:
+    """Typed lines whose keys are present, amounts positive and sale date in range.
+
+    For sources whose identifiers are already integers and whose text needs no
+    cleaning, these three rules are the whole validation.
+    """
+    keys = F.col("sale_date").isNotNull()
+    for c in ID_COLUMNS:
+        keys = keys & F.col(c).isNotNull()
+    amounts = (F.col("Quantity") > 0) & (F.col("UnitPrice") > 0) & (F.col("Revenue") > 0)
+    dates = F.col("sale_date").between(_date(launch), _date(as_of))
+    return lines.where(_false_if_null(keys & amounts & dates))

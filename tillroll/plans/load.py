@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import merge, modelling
 from tillroll.operators.audits import Star, audit_constraints, warehouse_audit
-from tillroll.operators.validation import LAUNCH_DATE, evaluate_rules, rejected_lines, valid_lines
+from tillroll.operators.reports import sales_overview
+from tillroll.operators.validation import (
+    LAUNCH_DATE,
+    evaluate_rules,
+    passes_core_rules,
+    rejected_lines,
+    valid_lines,
+)
 from tillroll.plans.report_run import export_reports
 from tillroll.sources.feed import read_feed_table
 from tillroll.sources.quarantine import write_quarantine
@@ -167,3 +174,15 @@ def warehouse_load(
     feed = read_feed_table(spark, feed_path)  # fails early when the feed is missing
     previous = empty_star(spark) if previous_root is None else read_star(spark, previous_root)
     return load_batch(spark, feed, previous, output, as_of, loaded_at, launch, reports)
+
+
+def typed_lines_overview(lines: DataFrame, as_of: dt.date, launch: dt.date = LAUNCH_DATE) -> DataFrame:
+    """The minimum load slice on already-typed lines: core rules, facts, merge, overview.
+
+    ``lines`` carries the feed's columns with integer identifiers plus
+    ``source_file``, ``landed_at`` and ``line_no`` giving their order.  Repeated
+    sale keys merge as in a load into an empty table.
+    """
+    kept = passes_core_rules(lines, as_of, launch)
+    facts = merge.collapse_facts(modelling.sale_fact(kept))
+    return sales_overview(facts)
