@@ -13,9 +13,8 @@ _INTEGRAL_TEXT = r"^([0-9]+)(\.0*)?$"
 
 def parse_identifier(col: Column | str) -> Column:
     """Integer value of identifier text as ``bigint``; null when absent or not integral."""
-    c = strip_space(col)
-    digits = F.regexp_extract(c, _INTEGRAL_TEXT, 1)
-    return F.when(c.rlike(_INTEGRAL_TEXT), digits.try_cast("bigint")).cast("bigint")
+    digits = F.regexp_extract(strip_space(col), _INTEGRAL_TEXT, 1)
+    return F.when(digits != "", digits.try_cast("bigint")).cast("bigint")
 
 
 def identifier_text_ok(col: Column | str) -> Column:

@@ -4,6 +4,10 @@ Spark's ``trim`` removes only spaces and ``initcap`` starts words only after
 spaces, so ``'t-shirt'`` would become ``'T-shirt'``.  Cleaning here starts a word
 at every maximal run of letters, the way Python's ``str.title`` does, so
 ``'t-shirt'`` gives ``'T-Shirt'`` and ``'3d puzzle'`` gives ``'3D Puzzle'``.
+
+Most values are plain words of ASCII letters and spaces; for those ``initcap``
+gives the same result and runs in generated code.  Only other values take the
+general path, which splits the text into runs of letters and non-letters.
 """
 
 from __future__ import annotations
@@ -11,21 +15,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (tabs, no-break spaces, line separators...).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters, which trimming removes from both ends.
+WHITE_SPACE = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 # Alternating runs of letters and of non-letters; together they cover the whole text.
 _RUNS = r"(\p{L}+|\P{L}+)"
+_ASCII_WORD_CHARS = "abcdefghijklmnopqrstuvwxyz "
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
 def strip_space(col: Column | str) -> Column:
     """Remove surrounding white space of any Unicode kind; null stays null."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(_col(col), F.lit(WHITE_SPACE))
 
 
-def title_case(col: Column | str) -> Column:
-    """Upper-case the first letter of every run of letters and lower-case the rest."""
-    c = F.col(col) if isinstance(col, str) else col
+def _title_runs(c: Column) -> Column:
     runs = F.regexp_extract_all(c, F.lit(_RUNS), 1)
     cased = F.transform(
         runs,
@@ -34,9 +43,16 @@ def title_case(col: Column | str) -> Column:
             F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substring(run, 2, 1 << 30))),
         ).otherwise(run),
     )
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))
+    return F.array_join(cased, "")
+
+
+def title_case(col: Column | str) -> Column:
+    """Upper-case the first letter of every run of letters and lower-case the rest."""
+    c = _col(col)
+    plain = F.translate(F.lower(c), _ASCII_WORD_CHARS, "") == ""
+    return F.when(plain, F.initcap(c)).otherwise(_title_runs(c))
 
 
 def clean_text(col: Column | str) -> Column:
-    """Trim, then title-case.  Idempotent; blank text becomes ``''``."""
+    """Trim, then title-case.  Idempotent; blank text becomes ``''``; null stays null."""
     return title_case(strip_space(col))

@@ -83,14 +83,19 @@ def audit_null_keys(star: Star) -> DataFrame:
 
 
 def audit_orphans(star: Star) -> DataFrame:
-    """Fact rows whose foreign key finds no dimension row; a null key is an orphan."""
+    """Fact rows whose foreign key finds no dimension row; a null key is an orphan.
+
+    Fact rows are first counted per key value (partially, before the shuffle), so
+    the anti-join sees one row per distinct key and a hot key cannot skew it.
+    """
     frames = star.by_name()
     sales = star.sales
     out = []
     for fk, spec in FOREIGN_KEYS:
         keys = frames[spec.name].select(F.col(spec.key).alias(fk)).where(F.col(fk).isNotNull()).distinct()
-        orphans = sales.select(fk).join(keys, fk, "left_anti")
-        out.append(_rows(orphans, "wh_sales", {f"orphan_{fk}": F.count(F.lit(1))}))
+        per_key = sales.groupBy(fk).agg(F.count(F.lit(1)).alias("_rows"))
+        orphans = per_key.join(keys, fk, "left_anti")
+        out.append(_rows(orphans, "wh_sales", {f"orphan_{fk}": F.sum("_rows")}))
     return _union(out)
 
 
@@ -151,7 +156,7 @@ def referenced_keys(star: Star) -> DataFrame:
         ("product_id", "product_id", "wh_products"),
     ):
         dim = star.by_name()[table].select(F.col(spec).alias("key_value")).distinct()
-        used = star.sales.select(F.col(fk).alias("key_value")).where(F.col("key_value").isNotNull())
+        used = star.sales.select(F.col(fk).alias("key_value")).where(F.col("key_value").isNotNull()).distinct()
         out.append(dim.join(used, "key_value", "left_semi").select(F.lit(table).alias("table_name"), "key_value"))
     return _union(out)
 

@@ -13,19 +13,24 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import clean_text
 
 
+def _revenue():
+    """Reported revenue with NaN read as missing, so sums and means skip it."""
+    return F.when(~F.isnan("Revenue"), F.col("Revenue"))
+
+
 def total_revenue(feed: DataFrame) -> DataFrame:
     """Sum of reported revenue over all lines; 0 when there is none."""
-    return feed.agg(F.coalesce(F.sum("Revenue"), F.lit(0.0)).cast("double").alias("total_revenue"))
+    return feed.agg(F.coalesce(F.sum(_revenue()), F.lit(0.0)).cast("double").alias("total_revenue"))
 
 
 def average_revenue(feed: DataFrame) -> DataFrame:
     """Unrounded mean reported revenue per line; null when there is none."""
-    return feed.agg(F.avg("Revenue").cast("double").alias("average_revenue"))
+    return feed.agg(F.avg(_revenue()).cast("double").alias("average_revenue"))
 
 
 def _revenue_by(feed: DataFrame, column: str, name: str) -> DataFrame:
     return (
-        feed.select(clean_text(column).alias(name), "Revenue")
+        feed.select(clean_text(column).alias(name), _revenue().alias("Revenue"))
         .where(F.col(name).isNotNull())
         .groupBy(name)
         .agg(F.coalesce(F.sum("Revenue"), F.lit(0.0)).cast("double").alias("revenue"))

@@ -223,3 +223,21 @@ def passes_core_rules(lines: DataFrame, as_of=None, launch=LAUNCH_DATE) -> DataF
     amounts = (F.col("Quantity") > 0) & (F.col("UnitPrice") > 0) & (F.col("Revenue") > 0)
     dates = F.col("sale_date").between(_date(launch), _date(as_of))
     return lines.where(_false_if_null(keys & amounts & dates))
+
+
+def file_arrivals(flagged: DataFrame) -> DataFrame:
+    """Per landed file, in arrival order: lines, valid and quarantined lines, reported revenue.
+
+    A delivery whose quarantine share jumps, or a file that arrives twice, shows
+    up here before it reaches the reports.
+    """
+    return (
+        flagged.groupBy("landed_at", "source_file")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("valid")).alias("valid_lines"),
+            F.count_if(~F.col("valid")).alias("quarantined_lines"),
+            F.sum("Revenue_num").alias("reported_revenue"),
+        )
+        .orderBy("landed_at", "source_file")
+    )

@@ -124,6 +124,11 @@ def reject_reason_counts(spark: SparkSession, tables: str) -> DataFrame:
     return validation.reject_reason_counts(_flagged(spark, tables))
 
 
+def file_arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines, valid and quarantined lines and reported revenue per landed file."""
+    return validation.file_arrivals(_flagged(spark, tables))
+
+
 def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Write the rejected lines with reasons as headed CSV; return them.
 

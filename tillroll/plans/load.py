@@ -26,6 +26,7 @@ from tillroll.operators.validation import (
     rejected_lines,
     valid_lines,
 )
+from tillroll.plans.concurrent import run_all
 from tillroll.plans.report_run import export_reports
 from tillroll.sources.feed import read_feed_table
 from tillroll.sources.quarantine import write_quarantine
@@ -104,36 +105,45 @@ def load_batch(
     reports: bool = True,
 ) -> LoadResult:
     """Validate, quarantine, model and merge one batch of raw feed lines into ``output``."""
-    flagged = evaluate_rules(feed, as_of, launch)
-    counts = Observation("load_counts")
-    observed = flagged.observe(
-        counts,
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(F.col("valid")).alias("retained_rows"),
-    )
-    quarantine_path = f"{output.rstrip('/')}/_quarantine"
-    write_quarantine(rejected_lines(observed), quarantine_path)
-    metrics = counts.get
-    input_rows = int(metrics.get("input_rows", 0))
-    retained = int(metrics.get("retained_rows", 0))
-    log.info(
-        "load: %d input lines, %d retained, %d quarantined to %s",
-        input_rows, retained, input_rows - retained, quarantine_path,
-    )
-
-    valid = valid_lines(flagged).persist(StorageLevel.MEMORY_AND_DISK)
+    # Rules are evaluated once: the quarantine, the counts and every table of the
+    # batch read the persisted flagged lines (recomputed from the scan if lost).
+    flagged = evaluate_rules(feed, as_of, launch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        new_star = merge_batch(previous, model_batch(valid), loaded_at)
+        counts = Observation("load_counts")
+        observed = flagged.observe(
+            counts,
+            F.count(F.lit(1)).alias("input_rows"),
+            F.count_if(F.col("valid")).alias("retained_rows"),
+        )
+        quarantine_path = f"{output.rstrip('/')}/_quarantine"
+        write_quarantine(rejected_lines(observed), quarantine_path)
+        metrics = counts.get
+        input_rows = int(metrics.get("input_rows", 0))
+        retained = int(metrics.get("retained_rows", 0))
+        log.info(
+            "load: %d input lines, %d retained, %d quarantined to %s",
+            input_rows, retained, input_rows - retained, quarantine_path,
+        )
+        new_star = merge_batch(previous, model_batch(valid_lines(flagged)), loaded_at)
         write_star(new_star, output, mode="overwrite")
     finally:
-        valid.unpersist()
+        flagged.unpersist()
 
     written = read_star(spark, output)
-    audits = warehouse_audit(written, as_of, launch)
-    audits.coalesce(1).write.mode("overwrite").parquet(f"{output.rstrip('/')}/_audits/violations")
-    constraints = audit_constraints(written)
-    constraints.coalesce(1).write.mode("overwrite").parquet(f"{output.rstrip('/')}/_audits/constraints")
-    report_rows = export_reports(written, f"{output.rstrip('/')}/_reports") if reports else {}
+    root = output.rstrip("/")
+    tasks = {
+        "audits": lambda: warehouse_audit(written, as_of, launch)
+        .coalesce(1)
+        .write.mode("overwrite")
+        .parquet(f"{root}/_audits/violations"),
+        "constraints": lambda: audit_constraints(written)
+        .coalesce(1)
+        .write.mode("overwrite")
+        .parquet(f"{root}/_audits/constraints"),
+    }
+    if reports:
+        tasks["reports"] = lambda: export_reports(written, f"{root}/_reports")
+    report_rows = run_all(tasks).get("reports", {})
     spark.createDataFrame(
         [(as_of, loaded_at, input_rows, retained)],
         "as_of date, loaded_at timestamp_ntz, input_rows bigint, retained_rows bigint",

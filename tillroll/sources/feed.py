@@ -36,12 +36,27 @@ def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     missing = [c for c in LINEAGE_COLUMNS + FEED_COLUMN_NAMES if c not in df.columns]
     if missing:
         raise ValueError(f"feed table at {path} lacks columns {missing}")
-    return df.select(
-        *[F.col(c) for c in LINEAGE_COLUMNS],
-        *[F.col(c).cast(t).alias(c) for c, t in FEED_COLUMNS],
+    return spread(
+        df.select(
+            *[F.col(c) for c in LINEAGE_COLUMNS],
+            *[F.col(c).cast(t).alias(c) for c, t in FEED_COLUMNS],
+        )
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than cores.
+
+    Cleaning and rule evaluation are CPU-heavy per line, and a small file is a
+    single split.  Large inputs already have many splits and are left alone, so
+    this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def typed_feed(raw: DataFrame) -> DataFrame:
     """Type the identifiers of raw feed lines and record identifier text that fails.
 
@@ -77,7 +92,8 @@ def read_sales_feed(spark: SparkSession, path: str) -> DataFrame:
 def _csv_reader(spark: SparkSession, streaming: bool = False):
     reader = spark.readStream if streaming else spark.read
     return (
-        reader.schema(FEED_FILE_SCHEMA)
+        reader.format("csv")
+        .schema(FEED_FILE_SCHEMA)
         .option("header", True)
         .option("enforceSchema", False)
         .option("multiLine", True)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.audits import Star
+from tillroll.plans.concurrent import run_all
 from tillroll.schemas import STAR_TABLES, TableSpec
 
 
@@ -31,14 +32,19 @@ def read_star(spark: SparkSession, root: str) -> Star:
 
 
 def write_star(star: Star, root: str, mode: str = "errorifexists", fact_sorted: bool = True) -> None:
-    """Write the six tables under ``root``, dimensions before the fact.
+    """Write the six tables under ``root``: the five dimensions together, then the fact.
 
     The fact is clustered by sale date within each file so that date filters skip
     row groups by their statistics.
     """
     frames = star.by_name()
-    for spec in STAR_TABLES:
-        df = frames[spec.name].select(*spec.columns)
-        if spec.name == "wh_sales" and fact_sorted:
+
+    def writer(name: str):
+        spec = next(s for s in STAR_TABLES if s.name == name)
+        df = frames[name].select(*spec.columns)
+        if name == "wh_sales" and fact_sorted:
             df = df.sortWithinPartitions("sale_date", "sale_id")
-        df.write.mode(mode).parquet(table_path(root, spec.name))
+        return lambda: df.write.mode(mode).parquet(table_path(root, name))
+
+    run_all({s.name: writer(s.name) for s in STAR_TABLES if s.name != "wh_sales"})
+    writer("wh_sales")()
