@@ -2,7 +2,7 @@
 
 from tillroll.functions.dates import calendar_columns, invoice_timestamp, sale_date, sale_date_text
 from tillroll.functions.identifiers import identifier_text_ok, parse_identifier
-from tillroll.functions.money import cents, rounded_ratio, tax_on
+from tillroll.functions.money import cents, round_double, rounded_ratio, tax_on
 from tillroll.functions.text import clean_text, strip_space, title_case
 
 __all__ = [
@@ -12,6 +12,7 @@ __all__ = [
     "identifier_text_ok",
     "invoice_timestamp",
     "parse_identifier",
+    "round_double",
     "rounded_ratio",
     "sale_date",
     "sale_date_text",

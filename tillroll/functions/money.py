@@ -48,3 +48,15 @@ def rounded_ratio(num: Column, den: Column, places: int, precision: int = 20) ->
     return F.when(d.isNull() | (d == 0), F.lit(None)).otherwise(
         value.cast(f"decimal({precision},{places})")
     )
+
+
+def round_double(col: Column | str, places: int) -> Column:
+    """A double rounded half away from zero to ``places`` decimals, by its actual value.
+
+    ``round`` on a double rounds its shortest decimal text, so 0.5 * 37.37 (stored
+    as 18.68499...) would become 18.69; scaling first keeps the stored value, so
+    it becomes 18.68, while a true tie such as 0.125 still rounds away from zero.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    scale = float(10**places)
+    return F.round(c * F.lit(scale), 0) / F.lit(scale)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import round_double
 from tillroll.functions.text import clean_text
 
 
@@ -62,7 +63,7 @@ def payment_share(feed: DataFrame) -> DataFrame:
     return per_mode.select(
         "payment_mode",
         "revenue",
-        F.round(F.col("revenue") * 100.0 / total, 1).alias("share_percent"),
+        round_double(F.col("revenue") * 100.0 / total, 1).alias("share_percent"),
     ).orderBy(F.desc("revenue"), "payment_mode")
 
 

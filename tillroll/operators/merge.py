@@ -56,6 +56,9 @@ def upsert(
 
     if source_order is None:
         source_order = F.lit(0).cast("bigint")
+    # Source rows sharing an order position are ordered by their content, so the
+    # first and last rows of a key never depend on partitioning.
+    source_order = F.struct(source_order.alias("position"), F.struct(*[F.col(c) for c in cols]).alias("row"))
     order_type = source.select(source_order.alias("o")).schema["o"].dataType
 
     others = [c for c in cols if c != key]

@@ -34,8 +34,14 @@ SALE_ID_LENGTH = 16
 
 
 def first_seen(lines: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """One row per key with ``columns`` taken from the key's first line in feed order."""
-    first = F.min_by(F.struct(*[F.col(c) for c in columns]), feed_order()).alias("_first")
+    """One row per key with ``columns`` taken from the key's first line in feed order.
+
+    Lines sharing a feed position (a file landed twice with the same name) are
+    ordered by the taken values themselves, so the choice never depends on
+    partitioning.
+    """
+    values = F.struct(*[F.col(c) for c in columns])
+    first = F.min_by(values, F.struct(feed_order(), values)).alias("_first")
     return lines.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in columns])
 
 
