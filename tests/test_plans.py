@@ -49,10 +49,20 @@ def test_report_scans_read_only_needed_columns(spark, sf0001):
 def test_filters_reach_the_scan(spark, sf0001):
     from pyspark.sql import functions as F
 
-    df = jobs.read_sales_feed(spark, sf0001).where(F.col("Year") == 2025)
+    from tillroll.sources.feed import read_feed_table, typed_feed
+    from tillroll.sources.warehouse import table_path
+
+    feed = read_feed_table(spark, table_path(sf0001, "sales_feed"), spread_small=False)
+    df = typed_feed(feed).where(F.col("Year") == 2025)
     assert "PushedFilters: [IsNotNull(Year), EqualTo(Year,2025)]" in _plan(df)
 
 
+def test_small_inputs_evaluate_rules_after_spreading(spark, sf0001):
+    plan = _plan(jobs.valid_feed_lines(spark, sf0001))
+    tree = plan.split("\n\n")[0]
+    assert tree.index("Filter") < tree.index("CollectMetrics") < tree.index("Exchange") < tree.index("Scan")
+
+
 def test_no_cross_or_nested_loop_joins(spark, sf0001):
     for name in PLAN_ONLY:
         plan = _plan(getattr(jobs, name)(spark, sf0001))

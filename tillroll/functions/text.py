@@ -20,8 +20,6 @@ WHITE_SPACE = (
     "\t\n\u000b\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
     "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
-# Alternating runs of letters and of non-letters; together they cover the whole text.
-_RUNS = r"(\p{L}+|\P{L}+)"
 _ASCII_WORD_CHARS = "abcdefghijklmnopqrstuvwxyz "
 
 
@@ -35,15 +33,15 @@ def strip_space(col: Column | str) -> Column:
 
 
 def _title_runs(c: Column) -> Column:
-    runs = F.regexp_extract_all(c, F.lit(_RUNS), 1)
-    cased = F.transform(
-        runs,
-        lambda run: F.when(
-            run.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substring(run, 2, 1 << 30))),
-        ).otherwise(run),
-    )
-    return F.array_join(cased, "")
+    """Title case for any text, in generated code.
+
+    ``initcap`` starts words only after spaces, so a space is put after every
+    non-letter, ``initcap`` runs, and exactly those added spaces are removed:
+    each non-letter is followed by one added space, so removing the first space
+    after each non-letter restores the text.
+    """
+    spaced = F.regexp_replace(c, r"(\P{L})", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
 
 
 def title_case(col: Column | str) -> Column:

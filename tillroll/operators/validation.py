@@ -48,6 +48,25 @@ def with_sale_date(feed: DataFrame) -> DataFrame:
     )
 
 
+def keys_present() -> Column:
+    """Order, product and customer identifiers parsed and the sale date valid."""
+    keys_ok = F.col("sale_date").isNotNull()
+    for c in ID_COLUMNS:
+        keys_ok = keys_ok & F.col(f"{c}_id").isNotNull()
+    return keys_ok
+
+
+def amounts_positive() -> Column:
+    """Quantity, unit price and revenue all above zero; a missing value fails."""
+    q, p, r = F.col("Quantity_num"), F.col("UnitPrice_num"), F.col("Revenue_num")
+    return _false_if_null((q > 0) & (p > 0) & (r > 0))
+
+
+def date_in_range(as_of=None, launch=LAUNCH_DATE) -> Column:
+    """Sale date between launch and ``as_of``, both included; a missing date fails."""
+    return _false_if_null(F.col("sale_date").between(_date(launch), _date(as_of)))
+
+
 def sale_date_build(feed: DataFrame) -> DataFrame:
     """Every line's sale date text and date."""
     return with_sale_date(feed).select("source_file", "line_no", "sale_date_str", "sale_date")
@@ -97,13 +116,10 @@ def evaluate_rules(
     for b in blockers:
         blocked = blocked | _false_if_null(b)
 
-    keys_ok = F.col("sale_date").isNotNull()
-    for c in ID_COLUMNS:
-        keys_ok = keys_ok & F.col(f"{c}_id").isNotNull()
     flags = {
-        "keys_ok": keys_ok,
-        "amounts_ok": _false_if_null((q > 0) & (p > 0) & (r > 0)),
-        "dates_ok": _false_if_null(F.col("sale_date").between(_date(launch), _date(as_of))),
+        "keys_ok": keys_present(),
+        "amounts_ok": amounts_positive(),
+        "dates_ok": date_in_range(as_of, launch),
         "loadable": ~blocked,
     }
     df = df.withColumns(flags)
