@@ -59,19 +59,18 @@ def upsert(
     # Source rows sharing an order position are ordered by their content, so the
     # first and last rows of a key never depend on partitioning.
     source_order = F.struct(source_order.alias("position"), F.struct(*[F.col(c) for c in cols]).alias("row"))
-    order_type = source.select(source_order.alias("o")).schema["o"].dataType
 
     others = [c for c in cols if c != key]
+    # Target rows carry their whole row for tie-breaking; source rows carry their
+    # order.  The union fills each side's missing column with nulls.
     t = target.select(
         *[F.col(c) for c in cols],
         F.lit(0).alias("_side"),
         F.struct(*[F.col(c) for c in others]).alias("_trow"),
-        F.lit(None).cast(order_type).alias("_ord"),
     )
     s = source.select(
         *[F.col(c) for c in cols],
         F.lit(1).alias("_side"),
-        F.lit(None).cast(t.schema["_trow"].dataType).alias("_trow"),
         source_order.alias("_ord"),
     )
     # Among target rows repeating a key, the smallest row (column by column, nulls
@@ -87,7 +86,7 @@ def upsert(
         aggs.append(F.count_if(F.col("_side") == 1).alias("_source_rows"))
     elif on_duplicate != "merge":
         raise ValueError("on_duplicate must be 'merge' or 'error'")
-    merged = t.unionByName(s).groupBy(key).agg(*aggs)
+    merged = t.unionByName(s, allowMissingColumns=True).groupBy(key).agg(*aggs)
     if update:
         merged = merged.withColumn(
             "_update",
@@ -149,3 +148,38 @@ def upsert_payments(target: DataFrame, source: DataFrame) -> DataFrame:
 def insert_missing_dates(target: DataFrame, source: DataFrame) -> DataFrame:
     """Add the batch's days that the date table lacks; existing days stay as they are."""
     return upsert(target, source, DATE_TABLE)
+
+
+def late_corrections(stored: DataFrame, facts: DataFrame) -> DataFrame:
+    """Fact lines that change the quantity or amount of a sale already stored.
+
+    Stored rows repeating a key are first reduced to the one a merge keeps (the
+    smallest row), so each correcting line appears once.  ``days_late`` counts
+    days from the sale to the landing of the correcting file.
+    """
+    others = [c for c in SALES_TABLE.columns if c != "sale_id"]
+    kept = stored.groupBy("sale_id").agg(F.min(F.struct(*others)).alias("_row")).select(
+        "sale_id",
+        F.col("_row.quantity_ordered").alias("stored_quantity"),
+        F.col("_row.total_sale_amount").alias("stored_amount"),
+    )
+    changed = ~(
+        F.col("stored_quantity").eqNullSafe(F.col("quantity_ordered"))
+        & F.col("stored_amount").eqNullSafe(F.col("total_sale_amount"))
+    )
+    return (
+        facts.join(kept, "sale_id")
+        .where(changed)
+        .select(
+            "sale_id",
+            "sale_date",
+            "source_file",
+            "line_no",
+            "landed_at",
+            "stored_quantity",
+            F.col("quantity_ordered").alias("new_quantity"),
+            "stored_amount",
+            F.col("total_sale_amount").alias("new_amount"),
+            F.datediff(F.to_date("landed_at"), F.col("sale_date")).alias("days_late"),
+        )
+    )

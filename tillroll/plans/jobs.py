@@ -218,6 +218,12 @@ def sale_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return merge.upsert_sales(read_table(spark, tables, SALES_TABLE), facts)
 
 
+def late_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Feed lines that change a stored sale's quantity or amount, with how late they came."""
+    facts = modelling.sale_fact(_valid(spark, tables))
+    return merge.late_corrections(read_table(spark, tables, SALES_TABLE), facts)
+
+
 def customer_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """The customer table after merging the feed's customers."""
     src = modelling.customer_dimension(_valid(spark, tables))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -35,6 +37,15 @@ from tillroll.sources.warehouse import empty_star, read_star, write_star
 log = logging.getLogger(__name__)
 
 
+@contextmanager
+def _timed(step: str):
+    start = time.perf_counter()
+    try:
+        yield
+    finally:
+        log.info("load step %s took %.2f s", step, time.perf_counter() - start)
+
+
 @dataclass
 class BatchModel:
     """The star-schema rows one batch of valid lines contributes."""
@@ -116,7 +127,8 @@ def load_batch(
             F.count_if(F.col("valid")).alias("retained_rows"),
         )
         quarantine_path = f"{output.rstrip('/')}/_quarantine"
-        write_quarantine(rejected_lines(observed), quarantine_path)
+        with _timed("quarantine"):
+            write_quarantine(rejected_lines(observed), quarantine_path)
         metrics = counts.get
         input_rows = int(metrics.get("input_rows", 0))
         retained = int(metrics.get("retained_rows", 0))
@@ -125,7 +137,8 @@ def load_batch(
             input_rows, retained, input_rows - retained, quarantine_path,
         )
         new_star = merge_batch(previous, model_batch(valid_lines(flagged)), loaded_at)
-        write_star(new_star, output, mode="overwrite")
+        with _timed("tables"):
+            write_star(new_star, output, mode="overwrite")
     finally:
         flagged.unpersist()
 
@@ -143,7 +156,8 @@ def load_batch(
     }
     if reports:
         tasks["reports"] = lambda: export_reports(written, f"{root}/_reports")
-    report_rows = run_all(tasks).get("reports", {})
+    with _timed("audits and reports"):
+        report_rows = run_all(tasks).get("reports", {})
     spark.createDataFrame(
         [(as_of, loaded_at, input_rows, retained)],
         "as_of date, loaded_at timestamp_ntz, input_rows bigint, retained_rows bigint",
