@@ -13,6 +13,7 @@ D = Decimal
 
 
 def _star(spark, sales_rows, customer_rows=None):
+    # A one-row warehouse made up for the tests.
     customers = customer_rows or [
         ("1", "CustomerFirst_1", "CustomerLast_1", "customer_1@x.example", None, "India", "North", dt.datetime(2024, 1, 1))
     ]
@@ -75,3 +76,4 @@ def test_empty_fact_passes_date_range(spark):
     star = _star(spark, [])
     row = audits.audit_date_range(star.sales, dt.date(2025, 12, 31)).first()
     assert (row.min_sale_date, row.max_sale_date, row.passed) == (None, None, True)
+

@@ -18,6 +18,7 @@ def _line(csv_line: str) -> str:
 
 
 def test_reads_files_with_lineage(spark, tmp_path):
+    # Landed files made up for the test.
     folder = tmp_path / "landing"
     folder.mkdir()
     (folder / "a.csv").write_text(FULL_HEADER + "\n" + "\n".join(_line(l) for l in FIRST_BATCH[:3]) + "\n")

@@ -85,18 +85,48 @@ def audit_null_keys(star: Star) -> DataFrame:
 def audit_orphans(star: Star) -> DataFrame:
     """Fact rows whose foreign key finds no dimension row; a null key is an orphan.
 
-    Fact rows are first counted per key value (partially, before the shuffle), so
-    the anti-join sees one row per distinct key and a hot key cannot skew it.
+    One pass over the fact: its five foreign keys are unpivoted to (rule, value)
+    pairs and counted per pair before the shuffle, so the single anti-join sees
+    one row per distinct key value and a hot key cannot skew it.
     """
     frames = star.by_name()
-    sales = star.sales
-    out = []
-    for fk, spec in FOREIGN_KEYS:
-        keys = frames[spec.name].select(F.col(spec.key).alias(fk)).where(F.col(fk).isNotNull()).distinct()
-        per_key = sales.groupBy(fk).agg(F.count(F.lit(1)).alias("_rows"))
-        orphans = per_key.join(keys, fk, "left_anti")
-        out.append(_rows(orphans, "wh_sales", {f"orphan_{fk}": F.sum("_rows")}))
-    return _union(out)
+    pairs = star.sales.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(f"orphan_{fk}").alias("rule"), F.col(fk).cast("string").alias("value"))
+                    for fk, _ in FOREIGN_KEYS
+                ]
+            )
+        ).alias("p")
+    ).select("p.rule", "p.value")
+    per_value = pairs.groupBy("rule", "value").agg(F.count(F.lit(1)).alias("_rows"))
+    keys = _union(
+        [
+            frames[spec.name].select(
+                F.lit(f"orphan_{fk}").alias("rule"), F.col(spec.key).cast("string").alias("value")
+            )
+            for fk, spec in FOREIGN_KEYS
+        ]
+    ).where(F.col("value").isNotNull()).distinct()
+    orphans = (
+        per_value.join(keys, ["rule", "value"], "left_anti")
+        .groupBy("rule")
+        .agg(F.sum("_rows").alias("violations"))
+    )
+    rules = star.sales.sparkSession.createDataFrame(
+        [(i, f"orphan_{fk}") for i, (fk, _) in enumerate(FOREIGN_KEYS)], "_pos int, rule string"
+    )
+    return (
+        F.broadcast(rules)
+        .join(orphans, "rule", "left")
+        .orderBy("_pos")
+        .select(
+            F.lit("wh_sales").alias("table_name"),
+            "rule",
+            F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
+        )
+    )
 
 
 def audit_date_range(sales: DataFrame, as_of: dt.date, launch: dt.date = LAUNCH_DATE) -> DataFrame:

@@ -144,23 +144,35 @@ def approx_numeric_quartiles(feed: DataFrame, columns: list[str] | None = None,
     )
 
 
-def column_profile(feed: DataFrame) -> DataFrame:
+def column_profile(feed: DataFrame, exact_distinct: bool = True, rsd: float = 0.01) -> DataFrame:
     """Per file column: type, filled, missing and distinct values, and negatives.
 
     Distinct values are counted exactly after unpivoting every column to text
     (doubles by their exact decimal form, zero normalised), so all twenty columns
-    share one shuffle of distinct (column, value) pairs.
+    share one shuffle of distinct (column, value) pairs.  For very large feeds,
+    ``exact_distinct=False`` estimates them with HyperLogLog sketches instead
+    (relative error ``rsd``), in the same single pass as the other counts and
+    without shuffling any values.
     """
+    approx = [] if exact_distinct else [
+        F.approx_count_distinct(
+            F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if t == "double" else F.col(c), rsd
+        ).alias(f"dc_{c}")
+        for c, t in FEED_COLUMNS
+    ]
     agg = feed.agg(
         *[F.count(c).alias(f"nn_{c}") for c in FEED_COLUMN_NAMES],
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in FEED_COLUMN_NAMES],
         *[F.count_if(F.col(c) < 0).alias(f"neg_{c}") for c in NUMERIC_FEED_COLUMNS],
+        *approx,
     )
     counts = (
         _stack(agg, FEED_COLUMN_NAMES, "non_null_count", "nn_")
         .join(_stack(agg, FEED_COLUMN_NAMES, "null_count", "null_"), "column_name")
         .join(_stack(agg, NUMERIC_FEED_COLUMNS, "negative_count", "neg_"), "column_name", "left")
     )
+    if not exact_distinct:
+        counts = counts.join(_stack(agg, FEED_COLUMN_NAMES, "distinct_count", "dc_"), "column_name")
     as_text = []
     for c, t in FEED_COLUMNS:
         if t == "double":
@@ -174,15 +186,16 @@ def column_profile(feed: DataFrame) -> DataFrame:
         .where(F.col("value").isNotNull())
         .distinct()
         .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("distinct_count"))
+        .agg(F.count(F.lit(1)).alias("exact_distinct"))
     )
     types = feed.sparkSession.createDataFrame(
         [(i, c, t) for i, (c, t) in enumerate(FEED_COLUMNS)], "_pos int, column_name string, data_type string"
     )
+    joined = F.broadcast(types).join(counts, "column_name")
+    if exact_distinct:
+        joined = joined.join(distinct, "column_name", "left").withColumn("distinct_count", F.col("exact_distinct"))
     return (
-        F.broadcast(types)
-        .join(counts, "column_name")
-        .join(distinct, "column_name", "left")
+        joined
         .select(
             "column_name",
             "data_type",

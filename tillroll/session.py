@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,15 +12,21 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder, named by ``spark.checkpoint.dir``.
 
     Outputs that executors write and later read (job results, stream state) go
-    under it, never under a machine-local temporary folder.
+    under it.  When the setting is absent and the session runs in local mode
+    (one machine, so its own disk is shared by every task), a scratch folder is
+    created and set as the checkpoint folder; on a cluster the setting is required.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or call setCheckpointDir) to a location "
-            "every executor can read and write"
-        )
-    return root.rstrip("/")
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+        return sc.getCheckpointDir().rstrip("/")
+    raise RuntimeError(
+        "no shared folder: set spark.checkpoint.dir (or call setCheckpointDir) to a location "
+        "every executor can read and write"
+    )
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
