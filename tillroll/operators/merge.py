@@ -124,25 +124,27 @@ def upsert_sales(target: DataFrame, facts: DataFrame) -> DataFrame:
     return upsert(target, facts, SALES_TABLE, source_order=feed_order())
 
 
-def upsert_customers(target: DataFrame, source: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+def upsert_customers(
+    target: DataFrame, source: DataFrame, loaded_at: dt.datetime, source_order: Column | None = None
+) -> DataFrame:
     """Merge a batch's customers: update location only; new rows get ``created_at = loaded_at``."""
     src = source.withColumn("created_at", F.lit(loaded_at).cast("timestamp_ntz"))
-    return upsert(target, src, CUSTOMER_TABLE)
+    return upsert(target, src, CUSTOMER_TABLE, source_order)
 
 
-def upsert_products(target: DataFrame, source: DataFrame) -> DataFrame:
+def upsert_products(target: DataFrame, source: DataFrame, source_order: Column | None = None) -> DataFrame:
     """Merge a batch's products: update name, category and price; keep brand and stock."""
-    return upsert(target, source, PRODUCT_TABLE)
+    return upsert(target, source, PRODUCT_TABLE, source_order)
 
 
-def upsert_shipping(target: DataFrame, source: DataFrame) -> DataFrame:
+def upsert_shipping(target: DataFrame, source: DataFrame, source_order: Column | None = None) -> DataFrame:
     """Merge a batch's shipping rows, replacing all attributes of known keys."""
-    return upsert(target, source, SHIPPING_TABLE)
+    return upsert(target, source, SHIPPING_TABLE, source_order)
 
 
-def upsert_payments(target: DataFrame, source: DataFrame) -> DataFrame:
+def upsert_payments(target: DataFrame, source: DataFrame, source_order: Column | None = None) -> DataFrame:
     """Merge a batch's payment rows, replacing all attributes of known keys."""
-    return upsert(target, source, PAYMENT_TABLE)
+    return upsert(target, source, PAYMENT_TABLE, source_order)
 
 
 def insert_missing_dates(target: DataFrame, source: DataFrame) -> DataFrame:

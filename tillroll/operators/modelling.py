@@ -32,6 +32,13 @@ DEFAULT_PROVIDER = "Cash_On_Delivery"
 TAX_RATE = 0.05
 SALE_ID_LENGTH = 16
 
+# Columns naming the landed file a line came in; dimensions built per file carry them.
+FILE_KEYS = ["landed_at", "source_file"]
+
+
+def _file_keys(by_file: bool) -> list[str]:
+    return FILE_KEYS if by_file else []
+
 
 def first_seen(lines: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     """One row per key with ``columns`` taken from the key's first line in feed order.
@@ -57,9 +64,13 @@ def payment_id(mode: Column | str, country: Column | str) -> Column:
                     F.lit("_"), F.upper(F.col(country) if isinstance(country, str) else country))
 
 
-def customer_dimension(lines: DataFrame) -> DataFrame:
-    """First-seen country and region per customer, with contact fields derived from the id."""
-    firsts = first_seen(lines, ["CustomerID"], ["Country", "Region"])
+def customer_dimension(lines: DataFrame, by_file: bool = False) -> DataFrame:
+    """First-seen country and region per customer, with contact fields derived from the id.
+
+    ``by_file=True`` gives one row per customer and landed file (first line within
+    the file), with the file's ``landed_at`` and ``source_file``.
+    """
+    firsts = first_seen(lines, ["CustomerID", *_file_keys(by_file)], ["Country", "Region"])
     cid = F.col("CustomerID").cast("string")
     return firsts.select(
         cid.alias("customer_id"),
@@ -71,12 +82,16 @@ def customer_dimension(lines: DataFrame) -> DataFrame:
         ),
         F.col("Country").alias("country"),
         F.col("Region").alias("region"),
+        *_file_keys(by_file),
     )
 
 
-def product_dimension(lines: DataFrame) -> DataFrame:
-    """Each product's first-seen name, category and price, with derived brand and stock."""
-    firsts = first_seen(lines, ["StockCode"], ["Description", "ProductCategory", "UnitPrice"])
+def product_dimension(lines: DataFrame, by_file: bool = False) -> DataFrame:
+    """Each product's first-seen name, category and price, with derived brand and stock.
+
+    ``by_file=True`` gives one row per product and landed file.
+    """
+    firsts = first_seen(lines, ["StockCode", *_file_keys(by_file)], ["Description", "ProductCategory", "UnitPrice"])
     return firsts.select(
         F.col("StockCode").cast("string").alias("product_id"),
         F.col("Description").alias("product_name"),
@@ -84,6 +99,7 @@ def product_dimension(lines: DataFrame) -> DataFrame:
         F.concat(F.lit("Brand_"), F.upper(F.substring("ProductCategory", 1, 3))).alias("brand"),
         cents("UnitPrice").alias("original_price"),
         (F.pmod("StockCode", F.lit(500)) + 10).cast("int").alias("inventory_stock"),
+        *_file_keys(by_file),
     )
 
 
@@ -94,22 +110,24 @@ def _carrier(country: Column, field: int) -> Column:
     return expr.otherwise(F.lit(DEFAULT_CARRIER[field - 1]))
 
 
-def shipping_dimension(lines: DataFrame, rules=None) -> DataFrame:
+def shipping_dimension(lines: DataFrame, by_file: bool = False) -> DataFrame:
     """One row per region and country pair, with the carrier chosen by country.
 
     Pairs whose upper-cased forms collide share one key; the first-seen pair wins.
+    ``by_file=True`` gives one row per key and landed file.
     """
     keyed = lines.select(
         shipping_id("Region", "Country").alias("shipping_id"),
         "Region", "Country", "landed_at", "source_file", "line_no",
     )
-    firsts = first_seen(keyed, ["shipping_id"], ["Country"])
+    firsts = first_seen(keyed, ["shipping_id", *_file_keys(by_file)], ["Country"])
     country = F.col("Country")
     return firsts.select(
         "shipping_id",
         _carrier(country, 1).alias("shipping_carrier"),
         _carrier(country, 2).alias("shipping_service_level"),
         _carrier(country, 3).alias("warehouse_location"),
+        *_file_keys(by_file),
     )
 
 
@@ -120,18 +138,22 @@ def _provider(mode: Column) -> Column:
     return expr.otherwise(F.lit(DEFAULT_PROVIDER))
 
 
-def payment_dimension(lines: DataFrame) -> DataFrame:
-    """One row per payment mode and country pair, with the provider chosen by mode."""
+def payment_dimension(lines: DataFrame, by_file: bool = False) -> DataFrame:
+    """One row per payment mode and country pair, with the provider chosen by mode.
+
+    ``by_file=True`` gives one row per key and landed file.
+    """
     keyed = lines.select(
         payment_id("PaymentMode", "Country").alias("payment_id"),
         "PaymentMode", "Country", "landed_at", "source_file", "line_no",
     )
-    firsts = first_seen(keyed, ["payment_id"], ["PaymentMode", "Country"])
+    firsts = first_seen(keyed, ["payment_id", *_file_keys(by_file)], ["PaymentMode", "Country"])
     return firsts.select(
         "payment_id",
         F.col("PaymentMode").alias("payment_method"),
         _provider(F.col("PaymentMode")).alias("card_provider"),
         F.col("Country").alias("billing_country"),
+        *_file_keys(by_file),
     )
 
 
@@ -140,17 +162,20 @@ def calendar(days: DataFrame, column: str = "date_actual") -> DataFrame:
     return days.select(F.col(column).alias("date_actual"), *calendar_columns(column))
 
 
-def date_dimension(lines: DataFrame) -> DataFrame:
+def date_dimension(lines: DataFrame, by_file: bool = False) -> DataFrame:
     """Every day from the batch's first to last sale date, gaps filled; empty for no lines.
 
-    The span is bounded by the load's date rule, so the generated range stays
-    small whatever the batch size.
+    ``by_file=True`` fills each landed file's own range only, so days between two
+    files' ranges stay missing.  The span is bounded by the load's date rule, so
+    the generated days stay few whatever the batch size.
     """
-    bounds = lines.agg(F.min("sale_date").alias("lo"), F.max("sale_date").alias("hi"))
+    bounds = lines.groupBy(*_file_keys(by_file)).agg(
+        F.min("sale_date").alias("lo"), F.max("sale_date").alias("hi")
+    )
     days = bounds.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("interval 1 day"))).alias("date_actual")
     )
-    return calendar(days)
+    return calendar(days.distinct() if by_file else days)
 
 
 def sale_id(order: Column, product: Column, day: Column, length: int = SALE_ID_LENGTH) -> Column:

@@ -58,25 +58,37 @@ class BatchModel:
     facts: DataFrame  # fact lines with lineage, not yet merged
 
 
-def model_batch(valid: DataFrame) -> BatchModel:
-    """Dimensions and fact lines of one batch of valid lines."""
+def model_batch(valid: DataFrame, by_file: bool = False) -> BatchModel:
+    """Dimensions and fact lines of one batch of valid lines.
+
+    ``by_file=True`` models each landed file of the batch as its own batch: the
+    dimensions get one row per key and file, to be merged in file order.
+    """
     return BatchModel(
-        customers=modelling.customer_dimension(valid),
-        products=modelling.product_dimension(valid),
-        shipping=modelling.shipping_dimension(valid),
-        payments=modelling.payment_dimension(valid),
-        dates=modelling.date_dimension(valid),
+        customers=modelling.customer_dimension(valid, by_file),
+        products=modelling.product_dimension(valid, by_file),
+        shipping=modelling.shipping_dimension(valid, by_file),
+        payments=modelling.payment_dimension(valid, by_file),
+        dates=modelling.date_dimension(valid, by_file),
         facts=modelling.sale_fact(valid),
     )
 
 
-def merge_batch(previous: Star, batch: BatchModel, loaded_at: dt.datetime) -> Star:
-    """The new warehouse: each batch table merged into its previous table."""
+def merge_batch(previous: Star, batch: BatchModel, loaded_at: dt.datetime, by_file: bool = False) -> Star:
+    """The new warehouse: each batch table merged into its previous table.
+
+    With ``by_file=True`` the per-file dimension rows merge in file order, so
+    merging a batch of several files gives the same tables as merging the files
+    one after another: a later file's location, name or attributes win, and
+    columns kept on update come from the file that inserted the key.  Facts merge
+    in feed order, which already follows the files.
+    """
+    order = F.struct(*[F.col(c) for c in modelling.FILE_KEYS]) if by_file else None
     return Star(
-        customers=merge.upsert_customers(previous.customers, batch.customers, loaded_at),
-        products=merge.upsert_products(previous.products, batch.products),
-        shipping=merge.upsert_shipping(previous.shipping, batch.shipping),
-        payments=merge.upsert_payments(previous.payments, batch.payments),
+        customers=merge.upsert_customers(previous.customers, batch.customers, loaded_at, order),
+        products=merge.upsert_products(previous.products, batch.products, order),
+        shipping=merge.upsert_shipping(previous.shipping, batch.shipping, order),
+        payments=merge.upsert_payments(previous.payments, batch.payments, order),
         dates=merge.insert_missing_dates(previous.dates, batch.dates),
         sales=merge.upsert_sales(previous.sales, batch.facts),
     )
@@ -114,8 +126,13 @@ def load_batch(
     loaded_at: dt.datetime,
     launch: dt.date = LAUNCH_DATE,
     reports: bool = True,
+    by_file: bool = False,
 ) -> LoadResult:
-    """Validate, quarantine, model and merge one batch of raw feed lines into ``output``."""
+    """Validate, quarantine, model and merge one batch of raw feed lines into ``output``.
+
+    ``by_file=True`` applies the landed files of the batch one after another (see
+    :func:`merge_batch`); otherwise the whole batch is one load.
+    """
     # Rules are evaluated once: the quarantine, the counts and every table of the
     # batch read the persisted flagged lines (recomputed from the scan if lost).
     flagged = evaluate_rules(feed, as_of, launch).persist(StorageLevel.MEMORY_AND_DISK)
@@ -136,7 +153,7 @@ def load_batch(
             "load: %d input lines, %d retained, %d quarantined to %s",
             input_rows, retained, input_rows - retained, quarantine_path,
         )
-        new_star = merge_batch(previous, model_batch(valid_lines(flagged)), loaded_at)
+        new_star = merge_batch(previous, model_batch(valid_lines(flagged), by_file), loaded_at, by_file)
         with _timed("tables"):
             write_star(new_star, output, mode="overwrite")
     finally:
