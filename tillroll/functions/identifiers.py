@@ -15,9 +15,3 @@ def parse_identifier(col: Column | str) -> Column:
     """Integer value of identifier text as ``bigint``; null when absent or not integral."""
     digits = F.regexp_extract(strip_space(col), _INTEGRAL_TEXT, 1)
     return F.when(digits != "", digits.try_cast("bigint")).cast("bigint")
-
-
-def identifier_text_ok(col: Column | str) -> Column:
-    """True when the text is absent or parses as an integer identifier."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isNull() | parse_identifier(c).isNotNull()

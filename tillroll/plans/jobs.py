@@ -195,19 +195,7 @@ def sale_id_collisions(spark: SparkSession, tables: str) -> DataFrame:
     stored = read_table(spark, tables, SALES_TABLE).select(
         F.col("order_id").alias("o"), F.col("product_id").alias("p"), F.col("sale_date").alias("d")
     )
-    return modelling_collisions(valid.unionByName(stored))
-
-
-def modelling_collisions(triples: DataFrame) -> DataFrame:
-    keyed = triples.where(F.col("o").isNotNull() & F.col("p").isNotNull() & F.col("d").isNotNull()).select(
-        modelling.sale_id(F.col("o"), F.col("p"), F.col("d")).alias("sale_id"), "o", "p", "d"
-    )
-    return (
-        keyed.distinct()
-        .groupBy("sale_id")
-        .agg(F.count(F.lit(1)).alias("triples"))
-        .where(F.col("triples") > 1)
-    )
+    return modelling.sale_id_collisions(valid.unionByName(stored))
 
 
 # ---------------------------------------------------------------- merging

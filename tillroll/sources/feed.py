@@ -21,10 +21,7 @@ from tillroll.schemas import (
     LINEAGE_COLUMNS,
 )
 
-ORDER = "_order"
-
-
-def feed_order(df: DataFrame | None = None) -> Column:
+def feed_order() -> Column:
     """Sort key of feed order: landed time, then file name, then line number."""
     return F.struct(F.col("landed_at"), F.col("source_file"), F.col("line_no"))
 
