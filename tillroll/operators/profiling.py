@@ -25,9 +25,13 @@ def _stack(agg: DataFrame, names: list[str], value: str, prefix: str = "") -> Da
 
 
 def preview(feed: DataFrame, n: int = 5, columns: list[str] | None = None) -> DataFrame:
-    """The first ``n`` lines in feed order (a top-k, not a full sort)."""
+    """The first ``n`` lines in feed order (a top-k, not a full sort).
+
+    Lines sharing a feed position are ordered by their content, so the result is fixed.
+    """
     cols = columns or ["source_file", "line_no", *FEED_COLUMN_NAMES]
-    return feed.orderBy("landed_at", "source_file", "line_no").limit(n).select(*cols)
+    content = [F.col(c).asc_nulls_first() for c in FEED_COLUMN_NAMES]
+    return feed.orderBy("landed_at", "source_file", "line_no", *content).limit(n).select(*cols)
 
 
 def table_shape(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -80,10 +84,13 @@ def rows_with_null(feed: DataFrame, column: str) -> DataFrame:
 
 
 def distinct_values(feed: DataFrame, column: str) -> DataFrame:
-    """Distinct values of ``column`` (null included) ranked by first appearance."""
+    """Distinct values of ``column`` (null included) ranked by first appearance.
+
+    Values first seen at the same feed position rank by the value itself.
+    """
     firsts = feed.groupBy(F.col(column).alias("value")).agg(F.min(feed_order()).alias("_first"))
     # One row per distinct value: the ranking window sees the aggregated rows only.
-    rank = F.row_number().over(Window.orderBy("_first"))
+    rank = F.row_number().over(Window.orderBy("_first", F.col("value").asc_nulls_first()))
     return firsts.select("value", rank.cast("bigint").alias("first_seen_rank"))
 
 
