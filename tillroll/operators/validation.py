@@ -84,12 +84,16 @@ def evaluate_rules(
     the four rule flags ``keys_ok``, ``amounts_ok``, ``dates_ok``, ``loadable``,
     and ``valid``, their conjunction.  ``as_of`` defaults to today.
     """
-    ids = {f"{c}_id": parse_identifier(c) for c in ID_COLUMNS}
-    texts = {f"{c}_clean": clean_text(c) for c in TEXT_COLUMNS}
-    nums = {
-        f"{c}_num": F.when(~F.isnan(c), F.col(c)) for c in ("Quantity", "UnitPrice", "Discount", "Revenue")
-    }
-    df = with_sale_date(feed).withColumns({**ids, **texts, **nums})
+    ids = [parse_identifier(c).alias(f"{c}_id") for c in ID_COLUMNS]
+    texts = [clean_text(c).alias(f"{c}_clean") for c in TEXT_COLUMNS]
+    nums = [
+        F.when(~F.isnan(c), F.col(c)).alias(f"{c}_num")
+        for c in ("Quantity", "UnitPrice", "Discount", "Revenue")
+    ]
+    # Derived columns in one projection; the sale date reads its own text column.
+    df = feed.select(
+        "*", sale_date_text("Year", "Month", "Day").alias("sale_date_str"), *ids, *texts, *nums
+    ).withColumn("sale_date", sale_date("sale_date_str"))
 
     q, p, r = F.col("Quantity_num"), F.col("UnitPrice_num"), F.col("Revenue_num")
     disc = F.coalesce(F.col("Discount_num"), F.lit(0.0))
@@ -122,8 +126,8 @@ def evaluate_rules(
         "dates_ok": date_in_range(as_of, launch),
         "loadable": ~blocked,
     }
-    df = df.withColumns(flags)
-    return df.withColumn(
+    flagged = df.select("*", *[c.alias(name) for name, c in flags.items()])
+    return flagged.withColumn(
         "valid", F.col("keys_ok") & F.col("amounts_ok") & F.col("dates_ok") & F.col("loadable")
     )
 
