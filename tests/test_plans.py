@@ -23,7 +23,7 @@ PLAN_ONLY = [
     "duplicate_row_count", "numeric_summary", "approx_numeric_quartiles", "first_seen_countries",
     "country_frequencies", "negative_value_counts", "unparsed_invoice_dates", "total_revenue",
     "average_revenue", "revenue_by_category", "revenue_by_country", "top_countries",
-    "payment_share", "return_counts", "file_arrivals", "late_corrections",
+    "payment_share", "return_counts", "file_arrivals", "late_corrections", "file_redeliveries",
 ]
 
 

@@ -261,3 +261,38 @@ def file_arrivals(flagged: DataFrame) -> DataFrame:
         )
         .orderBy("landed_at", "source_file")
     )
+
+
+def file_redeliveries(feed: DataFrame) -> DataFrame:
+    """Landed files whose lines equal, as a multiset, those of an earlier landed file.
+
+    Each file gets an order-independent fingerprint: its line count and the sums
+    of two independent hashes of its lines (nulls included).  Files sharing a
+    fingerprint are grouped and every file but the earliest is reported with the
+    file it repeats; no pairs of files or lines are formed, so a line repeated in
+    thousands of files costs nothing extra.
+    """
+    line = F.to_json(F.struct(*[F.col(c) for c in FEED_COLUMN_NAMES]))
+    per_file = feed.groupBy("landed_at", "source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.xxhash64(line).cast("decimal(38,0)")).alias("_h1"),
+        F.sum(F.hash(line).cast("decimal(38,0)")).alias("_h2"),
+    )
+    originals = per_file.groupBy("lines", "_h1", "_h2").agg(
+        F.min(F.struct("landed_at", "source_file")).alias("_first")
+    )
+    return (
+        per_file.join(originals, ["lines", "_h1", "_h2"])
+        .where(
+            (F.col("landed_at") != F.col("_first.landed_at"))
+            | (F.col("source_file") != F.col("_first.source_file"))
+        )
+        .select(
+            "source_file",
+            "landed_at",
+            "lines",
+            F.col("_first.source_file").alias("original_file"),
+            F.col("_first.landed_at").alias("original_landed_at"),
+        )
+        .orderBy("landed_at", "source_file")
+    )

@@ -129,6 +129,11 @@ def file_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     return validation.file_arrivals(_flagged(spark, tables))
 
 
+def file_redeliveries(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed files that repeat an earlier file's lines exactly, with the file they repeat."""
+    return validation.file_redeliveries(_feed(spark, tables))
+
+
 def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Write the rejected lines with reasons as headed CSV; return them.
 
