@@ -191,19 +191,45 @@ def referenced_keys(star: Star) -> DataFrame:
     return _union(out)
 
 
+def _key_pass(df: DataFrame, table: str, key: str, extra: dict[str, Column] | None = None) -> DataFrame:
+    """One grouped pass by the key: rows per key value, plus any extra per-key sums."""
+    aggs = [F.count(F.lit(1)).alias("_n")] + [c.alias(n) for n, c in (extra or {}).items()]
+    return df.groupBy(F.col(key).alias("_key")).agg(*aggs)
+
+
 def warehouse_audit(star: Star, as_of: dt.date, launch: dt.date = LAUNCH_DATE) -> DataFrame:
-    """All integrity audits as one table of violation counts per table and rule."""
-    date_row = audit_date_range(star.sales, as_of, launch).select(
-        F.lit("wh_sales").alias("table_name"),
-        F.lit("date_range").alias("rule"),
-        F.when(F.col("passed"), 0).otherwise(1).cast("bigint").alias("violations"),
-    )
-    return _union(
-        [
-            audit_amounts(star.sales),
-            audit_null_keys(star),
-            audit_orphans(star),
-            audit_unique_keys(star),
-            date_row,
-        ]
-    )
+    """All integrity audits as one table of violation counts per table and rule.
+
+    Each table is read once: a pass grouped by its key (aggregated partially
+    before the shuffle) yields null keys and repeated keys together, and for the
+    fact also the non-positive amounts and the sale-date range.  The foreign keys
+    are checked in one more pass (see :func:`audit_orphans`).
+    """
+    frames = star.by_name()
+    rows = []
+    for spec in STAR_TABLES:
+        extra = None
+        if spec.name == "wh_sales":
+            bad = (
+                (F.col("quantity_ordered") <= 0)
+                | (F.col("unit_price") <= 0)
+                | (F.col("total_sale_amount") <= 0)
+            )
+            extra = {
+                "_bad": F.count_if(F.coalesce(bad, F.lit(False))),
+                "_lo": F.min("sale_date"),
+                "_hi": F.max("sale_date"),
+            }
+        per_key = _key_pass(frames[spec.name], spec.name, spec.key, extra)
+        counts: dict[str, Column] = {
+            "null_key": F.sum(F.when(F.col("_key").isNull(), F.col("_n"))),
+            "repeated_key": F.count_if(F.col("_key").isNotNull() & (F.col("_n") > 1)),
+        }
+        if spec.name == "wh_sales":
+            lo, hi = F.min("_lo"), F.max("_hi")
+            counts["non_positive_amounts"] = F.sum("_bad")
+            counts["date_range"] = F.when(
+                F.coalesce((lo >= F.lit(launch)) & (hi <= F.lit(as_of)), F.lit(True)), 0
+            ).otherwise(1)
+        rows.append(_rows(per_key, spec.name, counts))
+    return _union(rows + [audit_orphans(star)])
