@@ -145,7 +145,7 @@ def load_batch(
         )
         quarantine_path = f"{output.rstrip('/')}/_quarantine"
         with _timed("quarantine"):
-            write_quarantine(rejected_lines(observed), quarantine_path)
+            write_quarantine(rejected_lines(observed), quarantine_path, replace=True)
         metrics = counts.get
         input_rows = int(metrics.get("input_rows", 0))
         retained = int(metrics.get("retained_rows", 0))
