@@ -42,3 +42,15 @@ def test_reordered_header_is_refused(spark, tmp_path):
 def test_missing_location_fails_early(spark, tmp_path):
     with pytest.raises(AnalysisException):
         read_feed_table(spark, str(tmp_path / "nowhere"))
+
+
+def test_quarantine_refuses_an_existing_path_unless_replacing(spark, tmp_path):
+    from tillroll.sources.quarantine import write_quarantine
+
+    rows = spark.createDataFrame([("a", 1)], "x string, y int")
+    path = str(tmp_path / "q")
+    write_quarantine(rows, path)
+    with pytest.raises(AnalysisException):
+        write_quarantine(rows, path)
+    write_quarantine(rows.union(rows), path, replace=True)
+    assert spark.read.option("header", True).csv(path).count() == 2
