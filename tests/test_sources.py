@@ -54,3 +54,22 @@ def test_quarantine_refuses_an_existing_path_unless_replacing(spark, tmp_path):
         write_quarantine(rows, path)
     write_quarantine(rows.union(rows), path, replace=True)
     assert spark.read.option("header", True).csv(path).count() == 2
+
+
+def test_fact_by_month_round_trips_and_prunes(spark, tmp_path):
+    import datetime as dt
+
+    from tests.fixture_feed import AS_OF, FIRST_BATCH, feed_frame
+    from tillroll.operators.validation import split_valid
+    from tillroll.plans.load import merge_batch, model_batch
+    from tillroll.sources.warehouse import empty_star, read_star, write_star
+
+    valid = split_valid(feed_frame(spark, FIRST_BATCH, "f.csv", dt.datetime(2025, 6, 1)), AS_OF)[0]
+    star = merge_batch(empty_star(spark), model_batch(valid), dt.datetime(2025, 6, 1))
+    root = str(tmp_path / "wh")
+    write_star(star, root, fact_by_month=True, fact_files=3)
+    back = read_star(spark, root)
+    assert back.sales.columns == star.sales.columns
+    assert sorted(map(tuple, back.sales.collect())) == sorted(map(tuple, star.sales.collect()))
+    months = sorted(p.name for p in (tmp_path / "wh" / "wh_sales.parquet").iterdir() if p.name.startswith("sale_month="))
+    assert months == ["sale_month=2024-12", "sale_month=2025-01", "sale_month=2025-02"]

@@ -127,6 +127,7 @@ def load_batch(
     launch: dt.date = LAUNCH_DATE,
     reports: bool = True,
     by_file: bool = False,
+    fact_by_month: bool = False,
 ) -> LoadResult:
     """Validate, quarantine, model and merge one batch of raw feed lines into ``output``.
 
@@ -155,7 +156,7 @@ def load_batch(
         )
         new_star = merge_batch(previous, model_batch(valid_lines(flagged), by_file), loaded_at, by_file)
         with _timed("tables"):
-            write_star(new_star, output, mode="overwrite")
+            write_star(new_star, output, mode="overwrite", fact_by_month=fact_by_month)
     finally:
         flagged.unpersist()
 
@@ -201,12 +202,14 @@ def warehouse_load(
     loaded_at: dt.datetime | None = None,
     launch: dt.date = LAUNCH_DATE,
     reports: bool = True,
+    fact_by_month: bool = False,
 ) -> LoadResult:
     """Load the landed feed at ``feed_path`` onto the warehouse at ``previous_root``.
 
     ``previous_root=None`` starts from an empty warehouse.  ``as_of`` (the latest
     acceptable sale date) defaults to today and ``loaded_at`` (creation time of new
-    customers) to now; pin both to make reruns identical.
+    customers) to now; pin both to make reruns identical.  ``fact_by_month`` lays
+    the fact out in month folders (see :func:`write_star`).
     """
     if previous_root is not None and _same_location(previous_root, output):
         raise ValueError("the new warehouse must be written to a location other than the previous one")
@@ -214,7 +217,9 @@ def warehouse_load(
     loaded_at = loaded_at or dt.datetime.now().replace(microsecond=0)
     feed = read_feed_table(spark, feed_path)  # fails early when the feed is missing
     previous = empty_star(spark) if previous_root is None else read_star(spark, previous_root)
-    return load_batch(spark, feed, previous, output, as_of, loaded_at, launch, reports)
+    return load_batch(
+        spark, feed, previous, output, as_of, loaded_at, launch, reports, fact_by_month=fact_by_month
+    )
 
 
 def typed_lines_overview(lines: DataFrame, as_of: dt.date, launch: dt.date = LAUNCH_DATE) -> DataFrame:

@@ -31,20 +31,40 @@ def read_star(spark: SparkSession, root: str) -> Star:
     return Star(*[read_table(spark, root, spec) for spec in STAR_TABLES])
 
 
-def write_star(star: Star, root: str, mode: str = "errorifexists", fact_sorted: bool = True) -> None:
+def write_star(
+    star: Star,
+    root: str,
+    mode: str = "errorifexists",
+    fact_sorted: bool = True,
+    fact_by_month: bool = False,
+    fact_files: int | None = None,
+) -> None:
     """Write the six tables under ``root``: the five dimensions together, then the fact.
 
     The fact is clustered by sale date within each file so that date filters skip
-    row groups by their statistics.
+    row groups by their statistics.  ``fact_by_month=True`` also lays it out in
+    ``sale_month=yyyy-MM`` folders, so date filters skip whole folders: rows are
+    first range-partitioned by sale date into ``fact_files`` parts (default: the
+    session's shuffle partitions), so each task writes about one month and a busy
+    month is split over several tasks instead of landing in one.
     """
     frames = star.by_name()
 
     def writer(name: str):
         spec = next(s for s in STAR_TABLES if s.name == name)
         df = frames[name].select(*spec.columns)
-        if name == "wh_sales" and fact_sorted:
-            df = df.sortWithinPartitions("sale_date", "sale_id")
-        return lambda: df.write.mode(mode).parquet(table_path(root, name))
+        out = df.write.mode(mode)
+        if name == "wh_sales" and fact_by_month:
+            parts = fact_files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            df = (
+                df.repartitionByRange(parts, "sale_date", "sale_id")
+                .withColumn("sale_month", F.date_format("sale_date", "yyyy-MM"))
+                .sortWithinPartitions("sale_month", "sale_date", "sale_id")
+            )
+            out = df.write.mode(mode).partitionBy("sale_month")
+        elif name == "wh_sales" and fact_sorted:
+            out = df.sortWithinPartitions("sale_date", "sale_id").write.mode(mode)
+        return lambda: out.parquet(table_path(root, name))
 
     run_all({s.name: writer(s.name) for s in STAR_TABLES if s.name != "wh_sales"})
     writer("wh_sales")()
