@@ -49,3 +49,24 @@ def test_redelivery_of_a_small_file(spark):
     other = feed_frame(spark, FIRST_BATCH[:2] + SECOND_BATCH, "b.csv", dt.datetime(2025, 6, 3))
     rows = file_redeliveries(one.unionByName(again).unionByName(other)).collect()
     assert [(r.source_file, r.original_file, r.lines) for r in rows] == [("a_resent.csv", "a.csv", 3)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_quartiles_within_rank_error_on_the_feed(spark, scale):
+    tables = data_dir(scale)
+    pdf = pd.read_parquet(f"{tables}/sales_feed.parquet")
+    for row in jobs.approx_numeric_quartiles(spark, tables).collect():
+        values = sorted(v for v in pdf[row.column_name].tolist() if not pd.isna(v))
+        n = len(values)
+        for q, got in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
+            ranks = [i for i, v in enumerate(values) if v == got]
+            assert ranks, (row.column_name, q)
+            assert min(abs(r - q * n) for r in ranks) <= 0.001 * n + 1, (row.column_name, q)
+
+
+def test_report_export_counts_match_the_reports(spark):
+    tables = data_dir("sf0.01")
+    saved = {r.report: r.result_rows for r in jobs.report_export(spark, tables).collect()}
+    for name in ("sales_overview", "category_performance", "geo_performance", "cohort_retention",
+                 "shipping_performance", "payment_performance"):
+        assert saved[name] == getattr(jobs, name)(spark, tables).count(), name
