@@ -139,3 +139,14 @@ def test_calendar_attributes(spark):
     sunday = rows[dt.date(2023, 1, 1)]
     assert (sunday.day_of_week, sunday.week_of_year, sunday.day_suffix, sunday.quarter_actual) == (7, 52, "st", 1)
     assert rows[dt.date(2025, 3, 22)].day_suffix == "nd"
+
+
+def test_invoice_parsing_can_fail_on_unreadable_text(spark):
+    from tillroll.operators.cleaning import parse_invoice_dates
+
+    good = spark.createDataFrame([("2025-01-27 19:30:55",), (None,)], "InvoiceDate string")
+    assert parse_invoice_dates(good, errors="raise").where("invoice_ts IS NOT NULL").count() == 1
+    bad = spark.createDataFrame([("bad date",)], "InvoiceDate string")
+    assert parse_invoice_dates(bad).first().invoice_ts is None
+    with pytest.raises(Exception):
+        parse_invoice_dates(bad, errors="raise").collect()
