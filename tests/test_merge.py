@@ -87,3 +87,17 @@ def test_repartitioning_changes_nothing(spark):
     a = upsert(target, src, SPEC, source_order=F.col("o"))
     b = upsert(target.repartition(7), src.repartition(3), SPEC, source_order=F.col("o"))
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_error_mode_refuses_repeated_batch_keys(spark):
+    import pytest
+
+    target = spark.createDataFrame([("x", 1, 10)], "k string, a int, u int")
+    once = _source(spark, [("y", 2, 20, 1)])
+    assert sorted(map(tuple, upsert(target, once, SPEC, F.col("o"), on_duplicate="error").collect())) == [
+        ("x", 1, 10),
+        ("y", 2, 20),
+    ]
+    twice = _source(spark, [("y", 2, 20, 1), ("y", 3, 30, 2)])
+    with pytest.raises(Exception):
+        upsert(target, twice, SPEC, F.col("o"), on_duplicate="error").collect()
