@@ -98,6 +98,27 @@ def _uniform(*parts: Column) -> Column:
     return (F.pmod(F.xxhash64(F.lit(_SEED), *parts), F.lit(1 << 52)) + 0.5) / float(1 << 52)
 
 
+def _left_half(level: int) -> Column:
+    """How many of each source's ``draws`` go to the left child of a node."""
+
+    def deal(state: Column, count: Column) -> Column:
+        chance = _uniform(F.lit(level), F.col("shard"), F.size(state["left"]))
+        taken = hypergeometric(state["total"], count, state["open"], chance)
+        return F.struct(
+            (state["total"] - count).alias("total"),
+            (state["open"] - taken).alias("open"),
+            F.concat(state["left"], F.array(taken)).alias("left"),
+        )
+
+    total = F.aggregate("draws", F.lit(0).cast("long"), lambda a, b: a + b)
+    start = F.struct(
+        total.alias("total"),
+        F.ceil(total / 2).cast("long").alias("open"),
+        F.array().cast("array<bigint>").alias("left"),
+    )
+    return F.aggregate("draws", start, deal, lambda state: state["left"])
+
+
 def split_quotas(quotas: DataFrame, levels: int) -> DataFrame:
     """Deal the draws of each source to 2**levels shards; halves differ by one draw at most.
 
@@ -106,27 +127,12 @@ def split_quotas(quotas: DataFrame, levels: int) -> DataFrame:
     """
     nodes = quotas.select(F.lit(0).cast("long").alias("shard"), "sources", "draws")
     for level in range(levels):
-        total = F.aggregate("draws", F.lit(0).cast("long"), lambda a, b: a + b)
-
-        def deal(state: Column, count: Column, level: int = level) -> Column:
-            chance = _uniform(F.lit(level), F.col("shard"), F.size(state["left"]))
-            taken = hypergeometric(state["total"], count, state["open"], chance)
-            return F.struct(
-                (state["total"] - count).alias("total"),
-                (state["open"] - taken).alias("open"),
-                F.concat(state["left"], F.array(taken)).alias("left"),
-            )
-
-        start = F.struct(
-            total.alias("total"), F.floor((total + 1) / 2).cast("long").alias("open"), F.array().cast("array<bigint>").alias("left")
-        )
-        left = F.aggregate("draws", start, deal, lambda state: state["left"])
         right = F.zip_with("draws", "left", lambda a, b: a - b)
         halves = F.array(
             F.struct((F.col("shard") * 2).alias("shard"), F.col("left").alias("draws")),
             F.struct((F.col("shard") * 2 + 1).alias("shard"), right.alias("draws")),
         )
-        nodes = nodes.withColumn("left", left).select("sources", F.explode(halves).alias("half"))
+        nodes = nodes.withColumn("left", _left_half(level)).select("sources", F.explode(halves).alias("half"))
         nodes = nodes.select("half.shard", "sources", "half.draws")
     return nodes
 
