@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tillroll.session import new_run_dir
 
@@ -19,6 +19,10 @@ SPACES = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Most bytes of an Arrow batch handed to a Python worker.
+BATCH_BYTES = 8 << 20
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once under the cluster's shared folder and read it back.
 
@@ -41,7 +45,7 @@ def words(text: str | None) -> list[bytes]:
 class WordHashes(dict):
     """32-bit hashes of words, remembered for up to ``room`` words so that memory stays bounded."""
 
-    def __init__(self, room: int = 200_000) -> None:
+    def __init__(self, room: int = 100_000) -> None:
         super().__init__()
         self.room = room
 
@@ -55,16 +59,20 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, found), dtype=np.int64, count=len(found))
 
 
-def row_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that ``column`` holds about ``most_bytes`` in each; one row at least."""
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        sizes = np.asarray(pc.binary_length(batch.column(column)).fill_null(0), dtype=np.int64)
-        part = np.cumsum(sizes) // most_bytes
-        cuts = np.flatnonzero(np.diff(part)) + 1
-        for start, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
-            yield batch.slice(int(start), int(end - start))
+def map_batches(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
+) -> DataFrame:
+    """``mapInArrow`` with batches of at most BATCH_BYTES (or one row) and none empty.
+
+    Spark's own limit counts rows only, so a few thousand long texts would fill a worker's memory.
+    The session's setting for the size of batches is changed for that.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batch for batch in batches if batch.num_rows)
+
+    return df.mapInArrow(run, schema)
 
 
 def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import SPACES, row_slices
+from tillroll.llm.common import SPACES, map_batches
 
 
 @dataclass(slots=True)
@@ -99,7 +99,7 @@ def _merge(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Before the shuffle: one row per distinct text of each batch."""
-    for batch in row_slices(batches, "_bytes"):
+    for batch in batches:
         yield _merge(batch)
 
 
@@ -110,7 +110,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     the next batch, everything before them is final.
     """
     waiting = None
-    for batch in row_slices(batches, "_bytes"):
+    for batch in batches:
         if waiting is not None:
             batch = pa.Table.from_batches([waiting, batch]).combine_chunks().to_batches()[0]
         batch = _merge(batch)
@@ -125,7 +125,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def owners(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The row that stays of each group of equal texts: all its columns, ``digest`` and ``group_size``.
+    """The row that stays of each group of equal texts, as the struct ``row``, its ``digest`` and ``group_size``.
 
     Of equal texts the row with the most code points in its original text stays, then the
     smallest id (null last), then one fixed by a hash of the text; of fully repeated rows one
@@ -145,11 +145,11 @@ def owners(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataF
         F.xxhash64(text).alias("_tie"),
         F.lit(1).cast("long").alias("_copies"),
     )
-    parts = keyed(rows).mapInArrow(_combine, keyed(rows).schema).drop("_bytes")
+    parts = map_batches(keyed(rows), _combine, keyed(rows).schema).drop("_bytes")
     parts = parts.repartition("_length", "_hash").sortWithinPartitions("_length", "_hash")
-    kept = keyed(parts).mapInArrow(_settle, keyed(parts).schema)
+    kept = map_batches(keyed(parts), _settle, keyed(parts).schema)
     return kept.select(
-        *[F.col("_row").getField(c).alias(c) for c in docs.columns],
+        F.col("_row").alias("row"),
         F.sha2("_bytes", 256).alias("digest"),
         F.col("_copies").alias("group_size"),
     )
@@ -162,8 +162,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     each group is ``kept``.  Only identifiers, lengths and digests are joined, never texts.
     """
     chars = F.coalesce(F.char_length("text"), F.lit(0))
+    kept_chars = F.coalesce(F.char_length("row.text"), F.lit(0))
     found = owners(docs.select("doc_id", "text")).select(
-        F.col("digest").alias("text_sha256"), F.col("doc_id").alias("keep_id"), "group_size", chars.alias("keep_chars")
+        F.col("digest").alias("text_sha256"), F.col("row.doc_id").alias("keep_id"), "group_size", kept_chars.alias("keep_chars")
     )
     rows = docs.select("doc_id", chars.alias("chars"), F.sha2(without_spaces(F.col("text")), 256).alias("text_sha256"))
     same = Window.partitionBy("doc_id", "chars", "text_sha256").orderBy("doc_id")
@@ -176,4 +177,4 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay, one per group of equal texts, with the columns of ``docs``."""
-    return owners(docs).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return owners(docs).select(*[F.col("row").getField(c).alias(c) for c in docs.columns])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import row_slices, stored, words
+from tillroll.llm.common import map_batches, stored, words
 
 #: Latent states, words with a symbol of their own, and words whose counts travel to every task.
 #: Counts of all other words are joined.
@@ -46,7 +46,7 @@ def word_counts(docs: DataFrame, room: int = 300_000) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
-        for batch in row_slices(batches, "text"):
+        for batch in batches:
             for text in batch.column("text"):
                 seen.update(words(text.as_py()))
                 if len(seen) > room:
@@ -58,28 +58,27 @@ def word_counts(docs: DataFrame, room: int = 300_000) -> DataFrame:
     def out(seen: Counter) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(seen, pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
-    return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return map_batches(docs.select("text"), count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Listed words by falling count (the end first), their counts, and totals of the training text."""
+    """Listed words by falling count (the end first), their counts, and totals of the training text.
+
+    The first ``symbols`` words have a symbol of their own; the next symbol is shared by all others.
+    """
 
     rank: dict[bytes, int]
     counts: np.ndarray
     tokens: int
     types: int
-
-    @property
-    def symbols(self) -> int:
-        """Symbols of single words; the next one is shared by all other words."""
-        return min(SYMBOLS, len(self.counts))
+    symbols: int
 
     @property
     def shared(self) -> float:
         """Sum of count + 1 over the words of the shared symbol, one unseen word among them."""
         n = self.symbols
-        return float(self.tokens - self.counts[:n].sum() + self.types - n + 1)
+        return float(max(self.tokens - self.counts[:n].sum() + self.types - n, 0) + 1)
 
 
 @dataclass(frozen=True)
@@ -174,14 +173,14 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> Hmm:
         def expect(batches: Iterator[pa.RecordBatch], model: Hmm = model) -> Iterator[pa.RecordBatch]:
             # Symbols first, then one row per state for steps, then one for first states.
             total = np.zeros((n + 1 + STATES + 1, STATES))
-            for batch in row_slices(batches, "text", 6 << 20):
+            for batch in batches:
                 texts = [_symbols(words(t.as_py()), vocabulary) for t in batch.column("text")]
                 first, steps, emitted = Lanes(texts).expected(model)
                 total += np.concatenate([emitted, steps, first[None]])
             seen = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(c) for c in total[seen].T)], ["row", *columns])
 
-        parts = docs.select("text").mapInArrow(expect, "row long, " + ", ".join(f"{c} double" for c in columns))
+        parts = map_batches(docs.select("text"), expect, "row long, " + ", ".join(f"{c} double" for c in columns))
         rows = parts.groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toPandas().to_numpy()
         total = np.zeros((n + 1 + STATES + 1, STATES))
         total[rows[:, 0].astype(np.int64)] = rows[:, 1:]
@@ -204,13 +203,13 @@ def language_scores(docs: DataFrame) -> DataFrame:
     ends = counts.where(F.octet_length("word") == 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     names = [END, *listed["word"].to_pylist()]
     amounts = np.array([ends, *listed["n"].to_pylist()], dtype=np.int64)
-    vocabulary = Vocabulary({w: i for i, w in enumerate(names)}, amounts, tokens, types)
+    vocabulary = Vocabulary({w: i for i, w in enumerate(names)}, amounts, tokens, types, min(SYMBOLS, len(names)))
     model = train(training, vocabulary)
     logs, shared = np.log10(amounts + 1.0), np.log10(vocabulary.shared)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unlisted = len(amounts)
-        for batch in row_slices(batches, "text", 6 << 20):
+        for batch in batches:
             texts, base, extra, known, rest = [], [], [], [], []
             for text in batch.column("text"):
                 found = words(text.as_py())
@@ -230,7 +229,8 @@ def language_scores(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *arrays, rest], fields)
 
     fields = ["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rest"]
-    scored = rows.mapInArrow(
+    scored = map_batches(
+        rows,
         score,
         "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double,"
         " rest array<struct<word: binary, n: long>>",

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import row_slices
+from tillroll.llm.common import map_batches
 from tillroll.llm.labelled_pages import PAGES
 
 _INLINE = frozenset(
@@ -174,10 +174,10 @@ def page_texts(pages: DataFrame, labelled: tuple[str, ...] = PAGES) -> DataFrame
     model = ContentModel(labelled)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches, "html"):
+        for batch in batches:
             texts = [model.main_text(html.as_py() or "") for html in batch.column("html")]
             arrays = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())]
             yield pa.RecordBatch.from_arrays(arrays, ["page_id", "url", "text", "n_chars"])
 
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    return rows.mapInArrow(extract, "page_id long, url string, text string, n_chars long")
+    return map_batches(rows, extract, "page_id long, url string, text string, n_chars long")

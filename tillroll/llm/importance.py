@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import WordHashes, row_slices, stored, words
+from tillroll.llm.common import WordHashes, map_batches, stored, words
 
 #: Buckets of the n-gram models; bucket 0 holds words that repeat the word before them.
 BUCKETS = 1 << 16
@@ -53,7 +53,7 @@ def _counts(docs: DataFrame, target: set[int]) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every, good, hashes = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64), WordHashes()
-        for batch in row_slices(batches, "text"):
+        for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 found = np.bincount(ngrams(text.as_py(), hashes), minlength=BUCKETS)
                 every += found
@@ -62,10 +62,11 @@ def _counts(docs: DataFrame, target: set[int]) -> tuple[np.ndarray, np.ndarray]:
         seen = np.flatnonzero(every)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(every[seen]), pa.array(good[seen])], ["n", "every", "good"])
 
-    parts = docs.select("doc_id", "text").mapInArrow(count, "n long, every long, good long")
+    parts = map_batches(docs.select("doc_id", "text"), count, "n long, every long, good long")
     rows = parts.groupBy("n").agg(F.sum("every"), F.sum("good")).toPandas().to_numpy()
     every, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    every[rows[:, 0]], good[rows[:, 0]] = rows[:, 1], rows[:, 2]
+    at = rows[:, 0].astype(np.int64)
+    every[at], good[at] = rows[:, 1], rows[:, 2]
     return every, good
 
 
@@ -82,7 +83,7 @@ def _weighed(docs: DataFrame, ratios: np.ndarray, carry: list[str]) -> DataFrame
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in row_slices(batches, "_text"):
+        for batch in batches:
             found = (ngrams(text.as_py(), hashes) for text in batch.column("_text"))
             weights = [LENGTH * float(ratios[n].mean()) if len(n) else NO_WORDS for n in found]
             arrays = [batch.column("row"), batch.column("chance"), pa.array(weights, pa.float64())]
@@ -93,7 +94,7 @@ def _weighed(docs: DataFrame, ratios: np.ndarray, carry: list[str]) -> DataFrame
     rows = docs.select(row, chance.alias("chance"), F.col("text").alias("_text"))
     schema = rows.select("row", "chance", F.lit(0.5).alias("log_weight")).schema
     noisy = F.col("log_weight") - F.log(-F.log("chance"))
-    return rows.mapInArrow(weigh, schema).select("row", "log_weight", noisy.alias("noisy"))
+    return map_batches(rows, weigh, schema).select("row", "log_weight", noisy.alias("noisy"))
 
 
 def kth_largest(values: DataFrame, k: int, bins: int = 1000, few: int = 10_000) -> float:

@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import row_slices, stored
+from tillroll.llm.common import map_batches, stored
 
 #: Tokens in a sequence, and the id that ends every document.
 CAPACITY, END = 2048, 0
@@ -94,7 +94,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
         pairs = map(bytes.split, ranks.splitlines())
         ranks_of = {base64.b64decode(token): int(rank) for token, rank in pairs}
         encoding = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks_of, special_tokens={})
-        for batch in row_slices(batches, "text"):
+        for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END], dtype="<u4")
@@ -105,9 +105,8 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _PIECE_TYPES, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, _PIECE_NAMES)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long"
-    )
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    return map_batches(rows, cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 _PIECE_NAMES = ["doc_id", "piece", "start", "length", "ids_crc32"]

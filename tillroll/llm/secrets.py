@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import row_slices
+from tillroll.llm.common import map_batches
 
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "entropy")
@@ -89,7 +89,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
         return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches, "text"):
+        for batch in batches:
             found = [find_secrets(text.as_py() or "") for text in batch.column("text")]
             counts = [pa.array([sum(s[2] == kind for s in spans) for spans in found], pa.int64()) for kind in KINDS]
             known = (listed([s for s in spans if s[2] != "entropy"]) for spans in found)
@@ -98,6 +98,5 @@ def secret_spans(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(arrays, names)
 
     names = ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_entropy"]
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        scan, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_entropy long"
-    )
+    schema = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_entropy long"
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), scan, schema)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import join_roots, row_slices, stored, words
+from tillroll.llm.common import join_roots, map_batches, stored, words
 from tillroll.llm.components import connected_components
 
 #: Words of a shingle, seed of its hash, and bits in which linked fingerprints may differ.
@@ -54,13 +54,13 @@ def with_fingerprint(docs: DataFrame, carry: list[str], shingle: int = SHINGLE,
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"), F.col("text").alias("_text"))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches, "_text"):
+        for batch in batches:
             bits = [fingerprint(t.as_py(), shingle, seed) for t in batch.column("_text")]
             bits = pa.array(np.array(bits, dtype=np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("row"), bits], ["row", "fingerprint"])
 
     schema = rows.select("row", F.lit(0).cast("long").alias("fingerprint")).schema
-    return rows.mapInArrow(mark, schema)
+    return map_batches(rows, mark, schema)
 
 
 class BkForest:
@@ -145,7 +145,7 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
             keys.append(pair + F.shiftleft(block.cast("long"), 13) + other.cast("long"))
     shards = prints.select(F.explode(F.array(*keys)).alias("shard"), "fingerprint")
     shards = shards.repartition("shard").sortWithinPartitions("shard")
-    return shards.mapInArrow(_search, "a long, b long")
+    return map_batches(shards, _search, "a long, b long")
 
 
 def _grouped(docs: DataFrame, carry: list[str]) -> DataFrame:

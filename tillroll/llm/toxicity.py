@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import row_slices
+from tillroll.llm.common import map_batches
 
 #: Most labelled documents of either kind that the model is fitted on, by a hash of their id.
 TOXIC_DOCS, OTHER_DOCS = 3_000, 6_000
@@ -134,7 +134,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = SentenceScorer(model)
-        for batch in row_slices(batches, "text"):
+        for batch in batches:
             rows = [scorer.score(text.as_py() or "") for text in batch.column("text")]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), *columns], names)
@@ -142,7 +142,6 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     kinds = [pa.float64(), pa.int64(), pa.int64(), pa.float64()]
     names = ["doc_id", "held_out", "score", "worst_start", "worst_end", "worst_score"]
     rows = docs.select(F.col("doc_id").cast("long"), _held_out(F.col("doc_id")).alias("held_out"), "text")
-    scored = rows.mapInArrow(
-        score, "doc_id long, held_out boolean, score double, worst_start long, worst_end long, worst_score double"
-    )
+    schema = "doc_id long, held_out boolean, score double, worst_start long, worst_end long, worst_score double"
+    scored = map_batches(rows, score, schema)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int")).select(*names[:3], "predicted", *names[3:])

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import join_roots, stored
+from tillroll.llm.common import join_roots, map_batches, stored
 from tillroll.llm.components import connected_components
 
 #: Cosine of linked vectors.
@@ -132,7 +132,7 @@ def _members(nodes: DataFrame, index: VectorIndex, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(arrays, ["list", *out.schema.names, "code", "lists"])
 
     schema = nodes.select(F.lit(0).alias("list"), *nodes.columns, F.lit(b"").alias("code"), F.lit(b"").alias("lists")).schema
-    return nodes.mapInArrow(file, schema)
+    return map_batches(nodes, file, schema)
 
 
 def _links(nodes: DataFrame, index: VectorIndex, width: int, cosine: float) -> DataFrame:
