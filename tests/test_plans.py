@@ -52,7 +52,7 @@ def test_filters_reach_the_scan(spark, sf0001):
     from tillroll.sources.feed import read_feed_table, typed_feed
     from tillroll.sources.warehouse import table_path
 
-    feed = read_feed_table(spark, table_path(sf0001, "sales_feed"), spread_small=False)
+    feed = read_feed_table(spark, table_path(sf0001, "sales_feed"))
     df = typed_feed(feed).where(F.col("Year") == 2025)
     assert "PushedFilters: [IsNotNull(Year), EqualTo(Year,2025)]" in _plan(df)
 

@@ -56,14 +56,17 @@ def top_countries(feed: DataFrame, k: int = 10) -> DataFrame:
 
 
 def payment_share(feed: DataFrame) -> DataFrame:
-    """Revenue per cleaned payment mode and its share of the total, to one decimal place."""
+    """Revenue per cleaned payment mode and its share of the total, to one decimal place.
+
+    The share is null where the total is zero or unknown.
+    """
     per_mode = _revenue_by(feed, "PaymentMode", "payment_mode")
     # The total is taken over the aggregated rows: one per payment mode.
     total = F.sum("revenue").over(Window.partitionBy())
     return per_mode.select(
         "payment_mode",
         "revenue",
-        round_double(F.col("revenue") * 100.0 / total, 1).alias("share_percent"),
+        round_double(F.try_divide(F.col("revenue") * 100.0, total), 1).alias("share_percent"),
     ).orderBy(F.desc("revenue"), "payment_mode")
 
 

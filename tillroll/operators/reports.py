@@ -151,7 +151,7 @@ def shipping_performance(fact: DataFrame, shipping: DataFrame) -> DataFrame:
         joined.groupBy("shipping_carrier", "shipping_service_level", "warehouse_location")
         .agg(
             F.sum("shipments").cast("bigint").alias("total_shipments"),
-            (F.sum("delay_sum").cast("double") / F.sum("delay_n").cast("double")).alias(
+            F.try_divide(F.sum("delay_sum").cast("double"), F.sum("delay_n").cast("double")).alias(
                 "avg_delivery_delay_days"
             ),
             F.max("delay_max").cast("int").alias("max_delivery_delay_days"),

@@ -26,7 +26,7 @@ from tillroll.operators.audits import Star
 from tillroll.plans import load as load_plan
 from tillroll.plans.audit_run import run_audits
 from tillroll.plans.report_run import export_reports
-from tillroll.session import new_run_dir
+from tillroll.session import job_dir, new_run_dir
 from tillroll.sources.feed import read_feed_table, typed_feed
 from tillroll.sources.quarantine import write_quarantine
 from tillroll.sources.warehouse import read_star, read_table, table_path
@@ -135,7 +135,7 @@ def file_redeliveries(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
-    """Write the rejected lines with reasons as headed CSV; return them.
+    """Write the rejected lines with reasons as headed CSV, replacing the previous ones; return them.
 
     The input, retained and quarantined counts are gathered while writing.
     """
@@ -146,8 +146,8 @@ def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     observed = flagged.observe(
         obs, F.count(F.lit(1)).alias("input_rows"), F.count_if(F.col("valid")).alias("retained_rows")
     )
-    path = new_run_dir(spark, "feed_quarantine")
-    write_quarantine(validation.rejected_lines(observed), path)
+    path = job_dir(spark, "feed_quarantine")
+    write_quarantine(validation.rejected_lines(observed), path, replace=True)
     m = obs.get
     log.info(
         "quarantine: %s input, %s retained, %s quarantined -> %s",
@@ -330,8 +330,8 @@ def payment_performance(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def report_export(spark: SparkSession, tables: str) -> DataFrame:
-    """Compute and save the six reports; one row per report with the rows it saved."""
-    counts = export_reports(_star(spark, tables), new_run_dir(spark, "report_export"))
+    """Compute and save the six reports, replacing an earlier run; one row per report with the rows it saved."""
+    counts = export_reports(_star(spark, tables), job_dir(spark, "report_export"))
     return spark.createDataFrame(list(counts.items()), "report string, result_rows bigint")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -32,10 +33,13 @@ from tillroll.plans.concurrent import run_all
 from tillroll.plans.report_run import export_reports
 from tillroll.sources.feed import read_feed_table
 from tillroll.sources.quarantine import write_quarantine
-from tillroll.sources.warehouse import empty_star, read_star, write_star
+from tillroll.sources.warehouse import empty_star, overlap, qualified, read_star, write_star
 
 log = logging.getLogger(__name__)
 
+#: File that stands in a warehouse folder while it is being written; a version with it is incomplete.
+LOADING = "_loading"
+
 
 @contextmanager
 def _timed(step: str):
@@ -113,8 +117,22 @@ class LoadResult:
         return self.retained_rows / self.input_rows if self.input_rows else None
 
 
-def _same_location(a: str, b: str) -> bool:
-    return a.rstrip("/") == b.rstrip("/")
+def _refuse_overlap(spark: SparkSession, previous: Star, output: str) -> None:
+    """Fail if the tables of ``previous`` are read from files inside ``output``."""
+    folders = {f.rsplit("/", 1)[0] for table in vars(previous).values() for f in table.inputFiles()}
+    inside = qualified(spark, output).rstrip("/") + "/"
+    if any(f"{qualified(spark, f)}/".startswith(inside) for f in folders):
+        raise ValueError("the new warehouse must be written to a location other than the previous one")
+
+
+@contextmanager
+def _publishing(spark: SparkSession, output: str) -> Iterator[None]:
+    """Mark ``output`` as being written until the block succeeds; readers then skip it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{output.rstrip('/')}/{LOADING}")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.create(path, True).close()
+    yield
+    files.delete(path, False)
 
 
 def load_batch(
@@ -134,52 +152,54 @@ def load_batch(
     ``by_file=True`` applies the landed files of the batch one after another (see
     :func:`merge_batch`); otherwise the whole batch is one load.
     """
-    # Rules are evaluated once: the quarantine, the counts and every table of the
-    # batch read the persisted flagged lines (recomputed from the scan if lost).
-    flagged = evaluate_rules(feed, as_of, launch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = Observation("load_counts")
-        observed = flagged.observe(
-            counts,
-            F.count(F.lit(1)).alias("input_rows"),
-            F.count_if(F.col("valid")).alias("retained_rows"),
-        )
-        quarantine_path = f"{output.rstrip('/')}/_quarantine"
-        with _timed("quarantine"):
-            write_quarantine(rejected_lines(observed), quarantine_path, replace=True)
-        metrics = counts.get
-        input_rows = int(metrics.get("input_rows", 0))
-        retained = int(metrics.get("retained_rows", 0))
-        log.info(
-            "load: %d input lines, %d retained, %d quarantined to %s",
-            input_rows, retained, input_rows - retained, quarantine_path,
-        )
-        new_star = merge_batch(previous, model_batch(valid_lines(flagged), by_file), loaded_at, by_file)
-        with _timed("tables"):
-            write_star(new_star, output, mode="overwrite", fact_by_month=fact_by_month)
-    finally:
-        flagged.unpersist()
-
-    written = read_star(spark, output)
-    root = output.rstrip("/")
-    tasks = {
-        "audits": lambda: warehouse_audit(written, as_of, launch)
-        .coalesce(1)
-        .write.mode("overwrite")
-        .parquet(f"{root}/_audits/violations"),
-        "constraints": lambda: audit_constraints(written)
-        .coalesce(1)
-        .write.mode("overwrite")
-        .parquet(f"{root}/_audits/constraints"),
-    }
-    if reports:
-        tasks["reports"] = lambda: export_reports(written, f"{root}/_reports")
-    with _timed("audits and reports"):
-        report_rows = run_all(tasks).get("reports", {})
-    spark.createDataFrame(
-        [(as_of, loaded_at, input_rows, retained)],
-        "as_of date, loaded_at timestamp_ntz, input_rows bigint, retained_rows bigint",
-    ).coalesce(1).write.mode("overwrite").json(f"{output.rstrip('/')}/_published")
+    _refuse_overlap(spark, previous, output)
+    with _publishing(spark, output):
+        # Rules are evaluated once: the quarantine, the counts and every table of the
+        # batch read the persisted flagged lines (recomputed from the scan if lost).
+        flagged = evaluate_rules(feed, as_of, launch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            counts = Observation("load_counts")
+            observed = flagged.observe(
+                counts,
+                F.count(F.lit(1)).alias("input_rows"),
+                F.count_if(F.col("valid")).alias("retained_rows"),
+            )
+            quarantine_path = f"{output.rstrip('/')}/_quarantine"
+            with _timed("quarantine"):
+                write_quarantine(rejected_lines(observed), quarantine_path, replace=True)
+            metrics = counts.get
+            input_rows = int(metrics.get("input_rows", 0))
+            retained = int(metrics.get("retained_rows", 0))
+            log.info(
+                "load: %d input lines, %d retained, %d quarantined to %s",
+                input_rows, retained, input_rows - retained, quarantine_path,
+            )
+            new_star = merge_batch(previous, model_batch(valid_lines(flagged), by_file), loaded_at, by_file)
+            with _timed("tables"):
+                write_star(new_star, output, mode="overwrite", fact_by_month=fact_by_month)
+        finally:
+            flagged.unpersist()
+
+        written = read_star(spark, output)
+        root = output.rstrip("/")
+        tasks = {
+            "audits": lambda: warehouse_audit(written, as_of, launch)
+            .coalesce(1)
+            .write.mode("overwrite")
+            .parquet(f"{root}/_audits/violations"),
+            "constraints": lambda: audit_constraints(written)
+            .coalesce(1)
+            .write.mode("overwrite")
+            .parquet(f"{root}/_audits/constraints"),
+        }
+        if reports:
+            tasks["reports"] = lambda: export_reports(written, f"{root}/_reports")
+        with _timed("audits and reports"):
+            report_rows = run_all(tasks).get("reports", {})
+        spark.createDataFrame(
+            [(as_of, loaded_at, input_rows, retained)],
+            "as_of date, loaded_at timestamp_ntz, input_rows bigint, retained_rows bigint",
+        ).coalesce(1).write.mode("overwrite").json(f"{output.rstrip('/')}/_published")
     return LoadResult(
         output=output,
         star=written,
@@ -211,7 +231,7 @@ def warehouse_load(
     customers) to now; pin both to make reruns identical.  ``fact_by_month`` lays
     the fact out in month folders (see :func:`write_star`).
     """
-    if previous_root is not None and _same_location(previous_root, output):
+    if previous_root is not None and overlap(spark, previous_root, output):
         raise ValueError("the new warehouse must be written to a location other than the previous one")
     as_of = as_of or dt.date.today()
     loaded_at = loaded_at or dt.datetime.now().replace(microsecond=0)

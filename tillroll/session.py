@@ -29,6 +29,11 @@ def shared_root(spark: SparkSession) -> str:
     )
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The folder under the shared folder that holds the latest output of ``job``."""
+    return f"{shared_root(spark)}/tillroll-latest/{job}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique output location for one run of ``job`` under the shared folder."""
     return f"{shared_root(spark)}/tillroll-runs/{job}-{uuid.uuid4().hex[:12]}"

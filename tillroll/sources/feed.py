@@ -7,7 +7,6 @@ ascending ``landed_at``, then ``source_file``, then ``line_no``.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +25,12 @@ def feed_order() -> Column:
     return F.struct(F.col("landed_at"), F.col("source_file"), F.col("line_no"))
 
 
-def read_feed_table(spark: SparkSession, path: str, spread_small: bool = True) -> DataFrame:
+def read_feed_table(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Scan a landed-feed table (Parquet), binding columns by name.
 
-    Fails at once when ``path`` does not exist.  ``spread_small`` spreads an input
-    with fewer splits than cores over all cores (see :func:`spread`).
+    Fails at once when ``path`` does not exist.  ``partitions`` deals the lines out
+    anew, which can help a small file that is a single split; filters then run after the
+    shuffle.  By default the scan is left as it is, whatever its size.
     """
     df = spark.read.parquet(path)
     missing = [c for c in LINEAGE_COLUMNS + FEED_COLUMN_NAMES if c not in df.columns]
@@ -40,25 +40,7 @@ def read_feed_table(spark: SparkSession, path: str, spread_small: bool = True) -
         *[F.col(c) for c in LINEAGE_COLUMNS],
         *[F.col(c).cast(t).alias(c) for c, t in FEED_COLUMNS],
     )
-    return spread(typed) if spread_small else typed
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than cores.
-
-    Cleaning and rule evaluation are CPU-heavy per line, and a small file is a
-    single split.  Large inputs already have many splits and are left alone, so
-    this never adds a shuffle at scale.
-
-    The spread rows pass an observed line count.  Filters are not pushed below an
-    observation, so expensive row rules run after the spread, on every core,
-    instead of in the single scan task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        name = f"feed_lines_{uuid.uuid4().hex[:12]}"
-        return df.repartition(cores).observe(name, F.count(F.lit(1)).alias("lines"))
-    return df
+    return typed.repartition(partitions) if partitions else typed
 
 
 def typed_feed(raw: DataFrame) -> DataFrame:

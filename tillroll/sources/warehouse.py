@@ -26,6 +26,18 @@ def empty_star(spark: SparkSession) -> Star:
     return Star(*[spark.createDataFrame([], spec.schema) for spec in STAR_TABLES])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and without doubled or trailing slashes."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+
+
+def overlap(spark: SparkSession, a: str, b: str) -> bool:
+    """Whether two folders are the same or one lies inside the other, however they are written."""
+    a, b = (qualified(spark, p).rstrip("/") + "/" for p in (a, b))
+    return a.startswith(b) or b.startswith(a)
+
+
 def read_star(spark: SparkSession, root: str) -> Star:
     """Scan the six warehouse tables under ``root``."""
     return Star(*[read_table(spark, root, spec) for spec in STAR_TABLES])
@@ -43,7 +55,8 @@ def write_star(
 
     The fact is clustered by sale date within each file so that date filters skip
     row groups by their statistics.  ``fact_by_month=True`` also lays it out in
-    ``sale_month=yyyy-MM`` folders, so date filters skip whole folders: rows are
+    ``sale_month=yyyy-MM`` folders, which a filter on ``sale_month`` in the stored
+    files skips (``read_table`` returns the declared columns only): rows are
     first range-partitioned by sale date into ``fact_files`` parts (default: the
     session's shuffle partitions), so each task writes about one month and a busy
     month is split over several tasks instead of landing in one.
