@@ -9,6 +9,7 @@ offence is.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -47,25 +48,44 @@ def _held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % FOLDS == HELD_OUT
 
 
+def _present(text: str) -> set[str]:
+    return {f for word in set(_WORD.findall(text.lower())) for f in features(word)}
+
+
+def telling_features(texts: list[str], toxic: np.ndarray, chance: float = 1e-5) -> list[str]:
+    """Features commoner in toxic documents than they would be once in 1 / ``chance`` cases by luck.
+
+    Counts hashed features first, so that memory holds only those that may pass.
+    """
+    share = float(np.clip(toxic.mean(), 1e-6, 1 - 1e-6)) if len(toxic) else 0.5
+
+    def telling(bad: np.ndarray, every: np.ndarray) -> np.ndarray:
+        """Chernoff's bound on so many toxic documents among those with the feature."""
+        part = np.clip(bad / np.maximum(every, 1), 1e-12, 1 - 1e-12)
+        surprise = every * (part * np.log(part / share) + (1 - part) * np.log((1 - part) / (1 - share)))
+        return (part > share) & (surprise >= -np.log(chance))
+
+    every, bad = np.zeros(1 << 22, dtype=np.int32), np.zeros(1 << 22, dtype=np.int32)
+    bucket = lambda f: zlib.crc32(f.encode()) & (len(every) - 1)
+    for text, label in zip(texts, toxic, strict=True):
+        found = np.unique(np.fromiter(map(bucket, _present(text)), dtype=np.int64))
+        every[found] += 1
+        bad[found] += label
+    maybe = telling(bad, every)
+    counts = Counter(f for text, label in zip(texts, toxic, strict=True) if label for f in _present(text) if maybe[bucket(f)])
+    return sorted(f for f, n in counts.items() if telling(n, every[bucket(f)]))
+
+
 def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray, steps: int = 300, penalty: float = 0.02) -> ToxicityModel:
     """Fit sentence weights to document labels; ``weight`` is what each document counts for."""
-    found = [[Counter(f for w in _WORD.findall(s.lower()) for f in features(w)) for s in _SENTENCE.findall(t)] for t in texts]
-    seen, seen_toxic = Counter(), Counter()
-    for sentences, label in zip(found, toxic, strict=True):
-        present = set().union(*sentences)
-        seen.update(present)
-        if label:
-            seen_toxic.update(present)
-    # Only what is clearly commoner in toxic documents can make a sentence toxic.
-    share = toxic.mean() if len(toxic) else 0.0
-    names = sorted(f for f, n in seen_toxic.items() if n >= 3 and n > (share + (1 - share) / 2) * seen[f])
+    names = telling_features(texts, toxic)
     if not names:
         return ToxicityModel({}, -20.0)
     at = {f: i for i, f in enumerate(names)}
     doc_of, sentence, feature = [], [], []
-    for doc, sentences in enumerate(found):
-        for words in sentences:
-            known = [at[f] for f in words if f in at]
+    for doc, text in enumerate(texts):
+        for words in _SENTENCE.findall(text):
+            known = [at[f] for f in _present(words) if f in at]
             feature += known
             sentence += [len(doc_of)] * len(known)
             doc_of.append(doc)
