@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tillroll.llm import exact_dedup, simhash
+from tillroll.llm import common, exact_dedup, simhash
 from tillroll.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, digest string, row int, fingerprint double"
@@ -38,11 +38,13 @@ def test_the_trie_splits_edges_and_counts_copies():
     assert sorted(trie.owners()) == [(0, 1), (3, 1), (4, 2), (5, 1), (6, 2)]
 
 
-def test_exact_groups_match_brute_force(spark, rows):
+@pytest.mark.parametrize("batch_bytes", [1500, 8 << 20])
+def test_exact_groups_match_brute_force(spark, rows, monkeypatch, batch_bytes):
+    monkeypatch.setattr(common, "BATCH_BYTES", batch_bytes)
     groups = {}
     for doc_id, text, *_ in rows:
         groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", text or ""), []).append((-len(text or ""), doc_id is None, doc_id or 0))
-    docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(2)
     found = exact_dedup.duplicate_groups(docs).collect()
     assert len(found) == len(rows)
     by_digest = {hashlib.sha256(k.encode()).hexdigest(): min(g)[2] for k, g in groups.items()}

@@ -94,7 +94,8 @@ def _merge(batch: pa.RecordBatch) -> pa.RecordBatch:
     kept = sorted(trie.owners())
     out = batch.take(pa.array([at for at, _ in kept], pa.int64()))
     counts = pa.array([copies for _, copies in kept], pa.int64())
-    return out.set_column(out.schema.get_field_index("_copies"), "_copies", counts)
+    arrays = [counts if name == "_copies" else out.column(name) for name in out.schema.names]
+    return pa.RecordBatch.from_arrays(arrays, schema=batch.schema)
 
 
 def _combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
