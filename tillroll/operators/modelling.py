@@ -10,6 +10,8 @@ join against its dimensions.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,22 @@ DEFAULT_PROVIDER = "Cash_On_Delivery"
 TAX_RATE = 0.05
 SALE_ID_LENGTH = 16
 
+
+@dataclass(frozen=True)
+class ModelRules:
+    """What a load may set about the model: carriers by country, providers by payment mode, key length.
+
+    A longer key (up to 32 digits) keeps distinct sales apart in very large warehouses. All
+    facts of a warehouse need the same length: see :func:`rekeyed`.
+    """
+
+    carriers: tuple[tuple[str, str, str, str], ...] = CARRIER_RULES
+    providers: tuple[tuple[str, str], ...] = PROVIDER_RULES
+    key_length: int = SALE_ID_LENGTH
+
+
+DEFAULT_RULES = ModelRules()
+
 # Columns naming the landed file a line came in; dimensions built per file carry them.
 FILE_KEYS = ["landed_at", "source_file"]
 
@@ -103,14 +121,12 @@ def product_dimension(lines: DataFrame, by_file: bool = False) -> DataFrame:
     )
 
 
-def _carrier(country: Column, field: int) -> Column:
-    expr = None
-    for rule in CARRIER_RULES:
-        expr = (F.when if expr is None else expr.when)(country == rule[0], F.lit(rule[field]))
-    return expr.otherwise(F.lit(DEFAULT_CARRIER[field - 1]))
+def _first_match(value: Column, rules, field: int, default: str) -> Column:
+    """``field`` of the first rule whose leading entry equals ``value``, else ``default``."""
+    return F.coalesce(*[F.when(value == rule[0], F.lit(rule[field])) for rule in rules], F.lit(default))
 
 
-def shipping_dimension(lines: DataFrame, by_file: bool = False) -> DataFrame:
+def shipping_dimension(lines: DataFrame, by_file: bool = False, rules: ModelRules = DEFAULT_RULES) -> DataFrame:
     """One row per region and country pair, with the carrier chosen by country.
 
     Pairs whose upper-cased forms collide share one key; the first-seen pair wins.
@@ -124,21 +140,15 @@ def shipping_dimension(lines: DataFrame, by_file: bool = False) -> DataFrame:
     country = F.col("Country")
     return firsts.select(
         "shipping_id",
-        _carrier(country, 1).alias("shipping_carrier"),
-        _carrier(country, 2).alias("shipping_service_level"),
-        _carrier(country, 3).alias("warehouse_location"),
+        *[
+            _first_match(country, rules.carriers, i, DEFAULT_CARRIER[i - 1]).alias(name)
+            for i, name in enumerate(("shipping_carrier", "shipping_service_level", "warehouse_location"), 1)
+        ],
         *_file_keys(by_file),
     )
 
 
-def _provider(mode: Column) -> Column:
-    expr = None
-    for m, provider in PROVIDER_RULES:
-        expr = (F.when if expr is None else expr.when)(mode == m, F.lit(provider))
-    return expr.otherwise(F.lit(DEFAULT_PROVIDER))
-
-
-def payment_dimension(lines: DataFrame, by_file: bool = False) -> DataFrame:
+def payment_dimension(lines: DataFrame, by_file: bool = False, rules: ModelRules = DEFAULT_RULES) -> DataFrame:
     """One row per payment mode and country pair, with the provider chosen by mode.
 
     ``by_file=True`` gives one row per key and landed file.
@@ -151,7 +161,7 @@ def payment_dimension(lines: DataFrame, by_file: bool = False) -> DataFrame:
     return firsts.select(
         "payment_id",
         F.col("PaymentMode").alias("payment_method"),
-        _provider(F.col("PaymentMode")).alias("card_provider"),
+        _first_match(F.col("PaymentMode"), rules.providers, 1, DEFAULT_PROVIDER).alias("card_provider"),
         F.col("Country").alias("billing_country"),
         *_file_keys(by_file),
     )
@@ -184,7 +194,17 @@ def sale_id(order: Column, product: Column, day: Column, length: int = SALE_ID_L
     return F.substring(F.md5(text), 1, length)
 
 
-def sale_fact(lines: DataFrame, tax_rate: float = TAX_RATE, with_lineage: bool = True) -> DataFrame:
+def rekeyed(facts: DataFrame, length: int) -> DataFrame:
+    """Stored facts with ``sale_id`` computed anew from order, product and date, ``length`` digits long."""
+    return facts.withColumn("sale_id", sale_id(F.col("order_id"), F.col("product_id"), F.col("sale_date"), length))
+
+
+def sale_fact(
+    lines: DataFrame,
+    tax_rate: float = TAX_RATE,
+    with_lineage: bool = True,
+    key_length: int = SALE_ID_LENGTH,
+) -> DataFrame:
     """One fact row per valid line: key, foreign keys, measures, tax and delay.
 
     Nothing is merged here; repeated keys are settled by the fact merge.
@@ -194,7 +214,7 @@ def sale_fact(lines: DataFrame, tax_rate: float = TAX_RATE, with_lineage: bool =
     lineage = ["source_file", "landed_at", "line_no"] if with_lineage else []
     return lines.select(
         *lineage,
-        sale_id(order, product, F.col("sale_date")).alias("sale_id"),
+        sale_id(order, product, F.col("sale_date"), key_length).alias("sale_id"),
         F.col("CustomerID").cast("string").alias("customer_id"),
         product.alias("product_id"),
         shipping_id("Region", "Country").alias("shipping_id"),

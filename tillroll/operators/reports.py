@@ -52,11 +52,18 @@ def _per_order(fact: DataFrame, key: str) -> DataFrame:
 
 def category_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units, revenue and revenue share per product category and brand."""
-    joined = _per_order(fact, "product_id").join(
-        products.select("product_id", "category", "brand"), "product_id"
-    )
-    grouped = joined.groupBy("category", "brand").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+    attributes = products.select("product_id", "category", "brand")
+    # Sums shrink to one row per product before they are shuffled; orders are counted
+    # apart, as a product and order seldom share more than one line.
+    sums = fact.groupBy("product_id").agg(
+        F.sum("quantity_ordered").alias("units"), F.sum("total_sale_amount").alias("revenue")
+    )
+    orders = fact.select("product_id", "order_id").join(attributes, "product_id").groupBy("category", "brand")
+    parts = sums.join(attributes, "product_id").unionByName(
+        orders.agg(F.count_distinct("order_id").alias("orders")), allowMissingColumns=True
+    )
+    grouped = parts.groupBy("category", "brand").agg(
+        F.sum("orders").alias("total_orders"),
         F.sum("units").cast("bigint").alias("units_sold"),
         F.sum("revenue").cast(REVENUE).alias("total_revenue"),
     )

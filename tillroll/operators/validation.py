@@ -82,7 +82,9 @@ def evaluate_rules(
     Added: ``<id>_id`` (parsed identifiers), ``<text>_clean`` (cleaned text),
     ``<amount>_num`` (doubles with NaN as null), ``sale_date_str``, ``sale_date``,
     the four rule flags ``keys_ok``, ``amounts_ok``, ``dates_ok``, ``loadable``,
-    and ``valid``, their conjunction.  ``as_of`` defaults to today.
+    and ``valid``, their conjunction.  ``as_of`` defaults to today.  Lines read from
+    CSV are not loadable if any cell was unreadable; only rejected ones keep their
+    cell texts (``cells``).
     """
     ids = [parse_identifier(c).alias(f"{c}_id") for c in ID_COLUMNS]
     texts = [clean_text(c).alias(f"{c}_clean") for c in TEXT_COLUMNS]
@@ -116,6 +118,8 @@ def evaluate_rules(
         r >= MONEY_LIMIT,
         *[F.length(f"{c}_clean") > n for c, n in TEXT_LIMITS.items()],
     ]
+    if "unreadable" in feed.columns:
+        blockers.append(F.size("unreadable") > 0)
     blocked = F.lit(False)
     for b in blockers:
         blocked = blocked | _false_if_null(b)
@@ -127,9 +131,12 @@ def evaluate_rules(
         "loadable": ~blocked,
     }
     flagged = df.select("*", *[c.alias(name) for name, c in flags.items()])
-    return flagged.withColumn(
+    flagged = flagged.withColumn(
         "valid", F.col("keys_ok") & F.col("amounts_ok") & F.col("dates_ok") & F.col("loadable")
     )
+    if "cells" in feed.columns:
+        flagged = flagged.withColumn("cells", F.when(~F.col("valid"), F.col("cells")))
+    return flagged
 
 
 def row_rule_flags(feed: DataFrame, as_of=None, launch=LAUNCH_DATE) -> DataFrame:
@@ -187,11 +194,15 @@ def valid_lines(flagged: DataFrame) -> DataFrame:
 
 
 def rejected_lines(flagged: DataFrame) -> DataFrame:
-    """Lines failing any rule, exactly as given, with their sale date and reasons."""
+    """Lines failing any rule, exactly as given, with their sale date and reasons.
+
+    Lines read from CSV show their cells as the file has them.
+    """
+    given = "cells." if "cells" in flagged.columns else ""
     return flagged.where(~F.col("valid")).select(
         "source_file",
         "line_no",
-        *FEED_COLUMN_NAMES,
+        *[f"{given}{c}" for c in FEED_COLUMN_NAMES],
         "sale_date_str",
         "sale_date",
         reject_reasons().alias("reject_reasons"),

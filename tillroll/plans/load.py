@@ -13,7 +13,7 @@ import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,9 +31,17 @@ from tillroll.operators.validation import (
 )
 from tillroll.plans.concurrent import run_all
 from tillroll.plans.report_run import export_reports
-from tillroll.sources.feed import read_feed_table
+from tillroll.sources.feed import read_feed_table, read_sales_csv
 from tillroll.sources.quarantine import write_quarantine
-from tillroll.sources.warehouse import empty_star, overlap, qualified, read_star, write_star
+from tillroll.sources.warehouse import (
+    empty_star,
+    fact_months,
+    overlap,
+    qualified,
+    read_fact_months,
+    read_star,
+    write_star,
+)
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +70,9 @@ class BatchModel:
     facts: DataFrame  # fact lines with lineage, not yet merged
 
 
-def model_batch(valid: DataFrame, by_file: bool = False) -> BatchModel:
+def model_batch(
+    valid: DataFrame, by_file: bool = False, rules: modelling.ModelRules = modelling.DEFAULT_RULES
+) -> BatchModel:
     """Dimensions and fact lines of one batch of valid lines.
 
     ``by_file=True`` models each landed file of the batch as its own batch: the
@@ -71,10 +81,10 @@ def model_batch(valid: DataFrame, by_file: bool = False) -> BatchModel:
     return BatchModel(
         customers=modelling.customer_dimension(valid, by_file),
         products=modelling.product_dimension(valid, by_file),
-        shipping=modelling.shipping_dimension(valid, by_file),
-        payments=modelling.payment_dimension(valid, by_file),
+        shipping=modelling.shipping_dimension(valid, by_file, rules),
+        payments=modelling.payment_dimension(valid, by_file, rules),
         dates=modelling.date_dimension(valid, by_file),
-        facts=modelling.sale_fact(valid),
+        facts=modelling.sale_fact(valid, key_length=rules.key_length),
     )
 
 
@@ -135,6 +145,25 @@ def _publishing(spark: SparkSession, output: str) -> Iterator[None]:
     files.delete(path, False)
 
 
+def _keys_follow_rows(sales: DataFrame, key_length: int) -> bool:
+    """Whether every fact has a date and the key of its own order, product and date."""
+    own = modelling.sale_id(F.col("order_id"), F.col("product_id"), F.col("sale_date"), key_length)
+    return sales.where(F.col("sale_date").isNull() | ~F.col("sale_id").eqNullSafe(own)).isEmpty()
+
+
+def _separate_months(spark: SparkSession, root: str, key_length: int) -> list[str]:
+    """Months of a stored fact that can be merged one by one; none where that isn't known to be safe.
+
+    It is safe when a load recorded that keys are unique and follow their own rows: then a
+    line can only change a fact of its own month.
+    """
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_published")
+    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+        return []
+    known = spark.read.schema("monthly_key_length int").json(marker.toString()).first()
+    return fact_months(spark, root) if known and known.monthly_key_length == key_length else []
+
+
 def load_batch(
     spark: SparkSession,
     feed: DataFrame,
@@ -146,11 +175,18 @@ def load_batch(
     reports: bool = True,
     by_file: bool = False,
     fact_by_month: bool = False,
+    rules: modelling.ModelRules = modelling.DEFAULT_RULES,
+    previous_root: str | None = None,
+    stop_on_violations: bool = False,
 ) -> LoadResult:
     """Validate, quarantine, model and merge one batch of raw feed lines into ``output``.
 
     ``by_file=True`` applies the landed files of the batch one after another (see
-    :func:`merge_batch`); otherwise the whole batch is one load.
+    :func:`merge_batch`); otherwise the whole batch is one load.  With
+    ``fact_by_month`` and ``previous_root``, the folder ``previous`` was read from, only
+    the months that the batch has sales in are merged, and the others are carried over
+    as they are; a previous fact that was not written by such a load is merged whole.
+    ``stop_on_violations`` fails before publishing if an audit finds anything.
     """
     _refuse_overlap(spark, previous, output)
     with _publishing(spark, output):
@@ -174,9 +210,23 @@ def load_batch(
                 "load: %d input lines, %d retained, %d quarantined to %s",
                 input_rows, retained, input_rows - retained, quarantine_path,
             )
-            new_star = merge_batch(previous, model_batch(valid_lines(flagged), by_file), loaded_at, by_file)
+            batch = model_batch(valid_lines(flagged), by_file, rules)
+            months, untouched = [], []
+            if fact_by_month and previous_root:
+                months = _separate_months(spark, previous_root, rules.key_length)
+            if months:
+                # At most one row per calendar month since launch.
+                sold = batch.facts.select(F.date_format("sale_date", "yyyy-MM")).distinct().collect()
+                touched = {r[0] for r in sold}
+                untouched = [m for m in months if m not in touched]
+                stored = read_fact_months(spark, previous_root, [m for m in months if m in touched])
+                previous = replace(previous, sales=stored)
+            new_star = merge_batch(previous, batch, loaded_at, by_file)
             with _timed("tables"):
-                write_star(new_star, output, mode="overwrite", fact_by_month=fact_by_month)
+                write_star(
+                    new_star, output, mode="overwrite", fact_by_month=fact_by_month,
+                    carry_from=previous_root, carry_months=untouched,
+                )
         finally:
             flagged.unpersist()
 
@@ -196,9 +246,14 @@ def load_batch(
             tasks["reports"] = lambda: export_reports(written, f"{root}/_reports")
         with _timed("audits and reports"):
             report_rows = run_all(tasks).get("reports", {})
+        if stop_on_violations:
+            saved = spark.read.parquet(f"{root}/_audits/violations", f"{root}/_audits/constraints")
+            if not saved.where(F.col("violations") > 0).isEmpty():
+                raise ValueError(f"not published, audits found violations: see {root}/_audits")
+        separate = fact_by_month and (bool(months) or _keys_follow_rows(written.sales, rules.key_length))
         spark.createDataFrame(
-            [(as_of, loaded_at, input_rows, retained)],
-            "as_of date, loaded_at timestamp_ntz, input_rows bigint, retained_rows bigint",
+            [(as_of, loaded_at, input_rows, retained, rules.key_length if separate else None)],
+            "as_of date, loaded_at timestamp_ntz, input_rows bigint, retained_rows bigint, monthly_key_length int",
         ).coalesce(1).write.mode("overwrite").json(f"{output.rstrip('/')}/_published")
     return LoadResult(
         output=output,
@@ -223,22 +278,34 @@ def warehouse_load(
     launch: dt.date = LAUNCH_DATE,
     reports: bool = True,
     fact_by_month: bool = False,
+    feed_format: str = "parquet",
+    rules: modelling.ModelRules = modelling.DEFAULT_RULES,
+    stop_on_violations: bool = False,
 ) -> LoadResult:
     """Load the landed feed at ``feed_path`` onto the warehouse at ``previous_root``.
 
+    ``feed_format`` is ``'parquet'`` for a landed-feed table or ``'csv'`` for landed files;
+    a CSV cell that can't be read sends its line to the quarantine, not the load to a stop.
+
     ``previous_root=None`` starts from an empty warehouse.  ``as_of`` (the latest
     acceptable sale date) defaults to today and ``loaded_at`` (creation time of new
     customers) to now; pin both to make reruns identical.  ``fact_by_month`` lays
-    the fact out in month folders (see :func:`write_star`).
+    the fact out in month folders and merges only those the batch touches; ``rules`` sets
+    carriers, providers and the length of sale keys (see :func:`load_batch`).
     """
+    readers = {"parquet": read_feed_table, "csv": read_sales_csv}
+    if feed_format not in readers:
+        raise ValueError(f"feed_format must be one of {sorted(readers)}")
     if previous_root is not None and overlap(spark, previous_root, output):
         raise ValueError("the new warehouse must be written to a location other than the previous one")
     as_of = as_of or dt.date.today()
     loaded_at = loaded_at or dt.datetime.now().replace(microsecond=0)
-    feed = read_feed_table(spark, feed_path)  # fails early when the feed is missing
+    feed = readers[feed_format](spark, feed_path)  # fails early when the feed is missing
     previous = empty_star(spark) if previous_root is None else read_star(spark, previous_root)
     return load_batch(
-        spark, feed, previous, output, as_of, loaded_at, launch, reports, fact_by_month=fact_by_month
+        spark, feed, previous, output, as_of, loaded_at, launch, reports,
+        fact_by_month=fact_by_month, rules=rules, previous_root=previous_root,
+        stop_on_violations=stop_on_violations,
     )
 
 

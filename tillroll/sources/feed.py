@@ -7,19 +7,28 @@ ascending ``landed_at``, then ``source_file``, then ``line_no``.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.identifiers import parse_identifier
 from tillroll.schemas import (
     FEED_COLUMN_NAMES,
     FEED_COLUMNS,
-    FEED_FILE_SCHEMA,
     ID_COLUMNS,
     LINEAGE_COLUMNS,
 )
 
+# Cell texts that stand for a missing value, besides the empty cell.
+MISSING_WORDS = [
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+    "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+_DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Holds the text of a line whose number of cells differs from the header's.
+_MALFORMED = "_malformed"
+
+
 def feed_order() -> Column:
     """Sort key of feed order: landed time, then file name, then line number."""
     return F.struct(F.col("landed_at"), F.col("source_file"), F.col("line_no"))
@@ -75,53 +84,100 @@ def read_sales_feed(spark: SparkSession, path: str) -> DataFrame:
     return typed_feed(read_feed_table(spark, path))
 
 
-def _csv_reader(spark: SparkSession, streaming: bool = False):
-    reader = spark.readStream if streaming else spark.read
+def csv_options(reader, lineage: bool = False):
+    """Set up a batch or stream reader for landed CSV files, every cell read as text.
+
+    The header must name the file columns in file order (after the lineage columns if
+    ``lineage``); any other header is refused rather than loaded into the wrong columns.
+    """
+    names = [*(LINEAGE_COLUMNS if lineage else []), *FEED_COLUMN_NAMES, _MALFORMED]
     return (
-        reader.format("csv")
-        .schema(FEED_FILE_SCHEMA)
+        reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in names]))
         .option("header", True)
         .option("enforceSchema", False)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", _MALFORMED)
     )
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed CSV files into feed lines with lineage.
+    """Read landed CSV files into typed feed lines with lineage.
 
-    Every file must have a header naming the twenty file columns in file order;
-    a file whose header is missing, reordered or renamed is refused rather than
-    loaded into the wrong columns.  The file name becomes ``source_file``, its
-    modification time ``landed_at``, and ``line_no`` counts data lines from 1.
-    Fails at once when ``path`` does not exist.
+    The file name becomes ``source_file``, its modification time ``landed_at``, and
+    ``line_no`` counts data lines from 1; files exported with these three columns in
+    front keep their own.  A cell that can't be read never stops the others: see
+    :func:`typed_cells`.  Fails at once when ``path`` does not exist.
     """
-    raw = _csv_reader(spark).load(path)
-    return with_csv_lineage(raw)
-
+    header = spark.read.option("header", True).csv(path).columns
+    if header[: len(LINEAGE_COLUMNS)] == LINEAGE_COLUMNS:
+        text = csv_options(spark.read, lineage=True).csv(path)
+        return typed_cells(
+            text.withColumn("landed_at", F.col("landed_at").try_cast("timestamp_ntz")).withColumn(
+                "line_no", F.col("line_no").try_cast("bigint")
+            )
+        )
+    return number_lines(with_file(csv_options(spark.read).csv(path)))
 
-def with_csv_lineage(raw: DataFrame) -> DataFrame:
-    """Add ``source_file``, ``landed_at`` and ``line_no`` to rows read from CSV files.
 
-    Multi-line CSV files are not split, so within a file the rows keep file order
-    and a monotonically increasing id; subtracting the file's first id numbers the
-    lines.  The per-file first ids form a table with one row per file.
-    """
-    tagged = raw.select(
+def with_file(text: DataFrame) -> DataFrame:
+    """Add the file each CSV line came from and the time it landed."""
+    return text.select(
         "*",
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         F.col("_metadata.file_path").alias("_file"),
-        F.monotonically_increasing_id().alias("_mid"),
     )
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Typed feed lines, with ``line_no`` counted from 1 in each file.
+
+    Multi-line CSV files are not split, so within a file the rows keep file order
+    and a monotonically increasing id; subtracting the file's first id numbers the
+    lines.  The per-file first ids form a table with one row per file.
+    """
+    tagged = text.withColumn("_mid", F.monotonically_increasing_id())
     firsts = tagged.groupBy("_file").agg(F.min("_mid").alias("_first_mid"))
-    return (
-        tagged.join(firsts, "_file")
-        .select(
-            "source_file",
-            "landed_at",
-            (F.col("_mid") - F.col("_first_mid") + 1).alias("line_no"),
-            *FEED_COLUMN_NAMES,
-        )
+    return typed_cells(
+        tagged.join(firsts, "_file").withColumn("line_no", F.col("_mid") - F.col("_first_mid") + 1)
+    )
+
+
+def _typed_cell(name: str, kind: str) -> tuple[Column, Column]:
+    """A cell's value, and whether it holds text that can't be read as its column's type."""
+    cell = F.when((F.col(name) != "") & ~F.col(name).isin(MISSING_WORDS), F.col(name))
+    if name in ID_COLUMNS:
+        return cell, cell.isNotNull() & parse_identifier(cell).isNull()
+    if kind == "string":
+        return cell, F.lit(False)
+    value = F.when(cell.rlike(_DECIMAL_NUMBER), cell.try_cast("double"))
+    if kind == "int":  # a fraction is no whole number, '2024.0' is
+        value = F.when(value == F.floor(value), value.try_cast("int"))
+    return value, cell.isNotNull() & value.isNull()
+
+
+def typed_cells(text: DataFrame) -> DataFrame:
+    """Feed lines from CSV lines whose cells are text.
+
+    Empty cells and :data:`MISSING_WORDS` become null, and so do numbers and
+    identifiers that can't be read.  ``unreadable`` lists the latter as
+    (``column_name``, ``cell_text``); a line with too few or too many cells is listed
+    whole under ``line``.  ``cells`` keeps the text of all cells for the quarantine.
+    """
+    typed = {c: _typed_cell(c, t) for c, t in FEED_COLUMNS}
+    checks = [(F.lit(c), F.col(c), bad) for c, (_, bad) in typed.items()]
+    checks.append((F.lit("line"), F.col(_MALFORMED), F.col(_MALFORMED).isNotNull()))
+    unreadable = [F.when(bad, F.struct(n.alias("column_name"), t.alias("cell_text"))) for n, t, bad in checks]
+    return text.select(
+        *LINEAGE_COLUMNS,
+        *[value.alias(c) for c, (value, _) in typed.items()],
+        F.array_compact(F.array(*unreadable)).alias("unreadable"),
+        F.struct(*FEED_COLUMN_NAMES).alias("cells"),
     )
+
+
+def unreadable_cells(lines: DataFrame) -> DataFrame:
+    """One row per cell that could not be read, with its text, so the sender can correct the file."""
+    return lines.select("source_file", "line_no", F.inline("unreadable"))

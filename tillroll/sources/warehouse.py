@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.audits import Star
 from tillroll.plans.concurrent import run_all
-from tillroll.schemas import STAR_TABLES, TableSpec
+from tillroll.schemas import SALES_TABLE, STAR_TABLES, TableSpec
 
 
 def table_path(root: str, name: str) -> str:
@@ -43,6 +43,22 @@ def read_star(spark: SparkSession, root: str) -> Star:
     return Star(*[read_table(spark, root, spec) for spec in STAR_TABLES])
 
 
+def fact_months(spark: SparkSession, root: str) -> list[str]:
+    """Months (``yyyy-MM``) that have a folder of their own in the stored fact."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, "wh_sales"))
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)]
+    return sorted(n.removeprefix("sale_month=") for n in names if n.startswith("sale_month="))
+
+
+def read_fact_months(spark: SparkSession, root: str, months: list[str]) -> DataFrame:
+    """Facts of the given months; the folders of other months are not opened."""
+    if not months:
+        return spark.createDataFrame([], SALES_TABLE.schema)
+    folders = [f"{table_path(root, 'wh_sales')}/sale_month={m}" for m in months]
+    return spark.read.parquet(*folders).select(*SALES_TABLE.columns)
+
+
 def write_star(
     star: Star,
     root: str,
@@ -50,6 +66,8 @@ def write_star(
     fact_sorted: bool = True,
     fact_by_month: bool = False,
     fact_files: int | None = None,
+    carry_from: str | None = None,
+    carry_months: list[str] | None = None,
 ) -> None:
     """Write the six tables under ``root``: the five dimensions together, then the fact.
 
@@ -59,7 +77,9 @@ def write_star(
     files skips (``read_table`` returns the declared columns only): rows are
     first range-partitioned by sale date into ``fact_files`` parts (default: the
     session's shuffle partitions), so each task writes about one month and a busy
-    month is split over several tasks instead of landing in one.
+    month is split over several tasks instead of landing in one.  The folders
+    ``carry_months`` of the warehouse ``carry_from`` are added to it as they are:
+    each goes from scan to write without a shuffle or sort.
     """
     frames = star.by_name()
 
@@ -81,3 +101,14 @@ def write_star(
 
     run_all({s.name: writer(s.name) for s in STAR_TABLES if s.name != "wh_sales"})
     writer("wh_sales")()
+    if not fact_by_month:
+        return
+    spark, fact = star.sales.sparkSession, table_path(root, "wh_sales")
+
+    def carrier(month: str):
+        rows = read_fact_months(spark, carry_from, [month])
+        return lambda: rows.write.mode(mode).parquet(f"{fact}/sale_month={month}")
+
+    run_all({m: carrier(m) for m in carry_months or []})
+    if not fact_months(spark, root):  # no month at all: keep the columns readable
+        spark.createDataFrame([], SALES_TABLE.schema).write.mode("append").parquet(fact)
