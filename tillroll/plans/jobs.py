@@ -211,6 +211,20 @@ def sale_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return merge.upsert_sales(read_table(spark, tables, SALES_TABLE), facts)
 
 
+def sale_key_migration(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored facts and the feed's merged under full-length keys, written to a new location.
+
+    Sixteen digits are too few for very large warehouses, where distinct sales would come to
+    share a key; the stored table stays as it is.
+    """
+    length = 32
+    stored = modelling.rekeyed(read_table(spark, tables, SALES_TABLE), length)
+    facts = modelling.sale_fact(_valid(spark, tables), key_length=length)
+    output = table_path(new_run_dir(spark, "sale_key_migration"), SALES_TABLE.name)
+    merge.upsert_sales(stored, facts).write.parquet(output)
+    return spark.read.parquet(output)
+
+
 def late_corrections(spark: SparkSession, tables: str) -> DataFrame:
     """Feed lines that change a stored sale's quantity or amount, with how late they came."""
     facts = modelling.sale_fact(_valid(spark, tables))
