@@ -45,7 +45,7 @@ class PageTree:
         self.parent, self.seen, self.marks = [-1], [["tag:page"]], [None]
         self.runs: list[list] = []
         self.chars, self.linked = [0], [0]
-        self.open = [("page", 0)]
+        self.open, self.depth = [("page", 0)], Counter()
         self.links = self.unseen = 0
         at = 0
         for m in _MARKUP.finditer(html):
@@ -79,6 +79,7 @@ class PageTree:
             self.chars.append(0)
             self.linked.append(0)
             self.open.append((tag, len(self.parent) - 1))
+            self.depth[tag] += 1
             self.unseen += tag in _UNSEEN
         elif tag == "a":
             self.links += 1
@@ -90,9 +91,10 @@ class PageTree:
             self._close(tag)
 
     def _close(self, tag: str) -> None:
-        if any(t == tag for t, _ in self.open[1:]):
+        if self.depth[tag]:
             while True:
                 closed = self.open.pop()[0]
+                self.depth[closed] -= 1
                 self.unseen -= closed in _UNSEEN
                 if closed == tag:
                     break

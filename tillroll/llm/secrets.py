@@ -11,7 +11,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -66,15 +68,16 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     spans = [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [(*m.span(), "access") for m in _ACCESS.finditer(text)]
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-    covered = sorted(spans)
     for pattern, window, least in CLASSES:
+        spans.sort()
+        starts, reach = [s[0] for s in spans], list(accumulate((s[1] for s in spans), max))
         for m in pattern.finditer(text):
             start, end = m.span()
-            if any(a < end and start < b for a, b, _ in covered) or any(a.search(m[0]) for a in ALLOWED):
+            before = bisect_left(starts, end)  # spans that begin before this string ends
+            if (before and reach[before - 1] > start) or any(a.search(m[0]) for a in ALLOWED):
                 continue
             if entropy_peak(m[0], window) >= least:
-                covered.append((start, end, "entropy"))
-                spans.append(covered[-1])
+                spans.append((start, end, "entropy"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
