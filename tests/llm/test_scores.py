@@ -111,3 +111,13 @@ def test_odd_and_empty_tables(spark):
             importance.select_documents(docs, labels.limit(0)).unionByName(docs).limit(docs.count()),
         ):
             assert rows.count() == docs.count()
+
+
+def test_documents_without_weighted_words_score_by_their_sentences():
+    scorer = toxicity.SentenceScorer(toxicity.ToxicityModel({"grim": 4.0, "awful*": 3.0}, -3.0))
+    rest, mild = 1 / (1 + np.exp(3.0)), 1 / (1 + np.exp(0.0))
+    assert scorer.score("") == (0.0, 0, 0, 0.0)
+    # 'awful' alone is no beginning of a longer word, nor does 'pilgrims' hold the word 'grim'.
+    assert scorer.score("Awful. Pilgrims?")[0] == pytest.approx(1 - (1 - rest) ** 2)
+    assert scorer.score("One. Awfully so.") == pytest.approx((1 - (1 - rest) * (1 - mild), 4, 15, mild))
+    assert toxicity.SentenceScorer(toxicity.ToxicityModel({}, -20.0)).score("Grim.")[0] < 1e-6

@@ -8,12 +8,14 @@ offence is.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -122,7 +124,21 @@ class SentenceScorer:
 
     def __init__(self, model: ToxicityModel, room: int = 200_000) -> None:
         self.model, self.room, self.known = model, room, {}
-        self.rest = 1 / (1 + np.exp(-model.bias))
+        self.rest = 1 / (1 + math.exp(-model.bias))
+        self.search = ahocorasick.Automaton()
+        for feature in model.weights:
+            self.search.add_word(feature.rstrip("*"), len(feature.rstrip("*")))
+        self.search.make_automaton()
+
+    def _telling(self, text: str) -> bool:
+        """Whether any word of a lower-case text has a weight."""
+        if not self.model.weights:
+            return False
+        for last, length in self.search.iter(text):
+            start = last - length + 1
+            if (start == 0 or not _WORD.match(text, start - 1)) and self._weight(_WORD.match(text, start)[0]):
+                return True
+        return False
 
     def _weight(self, word: str) -> float:
         found = self.known.get(word)
@@ -134,14 +150,20 @@ class SentenceScorer:
 
     def score(self, text: str) -> tuple[float, int, int, float]:
         """Probability of the document; start, end and probability of its worst sentence."""
+        if not self._telling(text.lower()):  # all sentences score alike
+            first = _SENTENCE.search(text)
+            if first is None:
+                return 0.0, 0, 0, 0.0
+            return -math.expm1(len(_SENTENCE.findall(text)) * math.log1p(-self.rest)), *first.span(), self.rest
         clean, worst = 0.0, (0.0, 0, 0)
         for sentence in _SENTENCE.finditer(text):
-            weight = sum(map(self._weight, set(_WORD.findall(sentence[0].lower()))))
-            p = 1 / (1 + np.exp(-min(self.model.bias + weight, 30))) if weight else self.rest
-            clean += np.log1p(-p)
+            words = sentence[0].lower()
+            weight = sum(map(self._weight, set(_WORD.findall(words)))) if self._telling(words) else 0.0
+            p = 1 / (1 + math.exp(-min(self.model.bias + weight, 30))) if weight else self.rest
+            clean += math.log1p(-p)
             if p > worst[0]:
-                worst = (float(p), *sentence.span())
-        return float(-np.expm1(clean)), worst[1], worst[2], worst[0]
+                worst = (p, *sentence.span())
+        return -math.expm1(clean), worst[1], worst[2], worst[0]
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
