@@ -25,6 +25,7 @@ from tillroll.operators import audits as audit_ops
 from tillroll.operators.audits import Star
 from tillroll.plans import load as load_plan
 from tillroll.plans.audit_run import run_audits
+from tillroll.plans.concurrent import run_all
 from tillroll.plans.report_run import export_reports
 from tillroll.session import job_dir, new_run_dir
 from tillroll.sources.feed import read_feed_table, typed_feed
@@ -395,11 +396,18 @@ def warehouse_audit(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- profiling
 
 def feed_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Per-column profile; also logs row count and duplicate rows."""
+    """Per-column profile; the row count, duplicate rows and numeric summary are saved beside it.
+
+    They are the tables ``shape``, ``duplicates`` and ``numeric`` in the job's folder,
+    replacing those of an earlier run.
+    """
     profile = profiling.feed_profile(_feed(spark, tables))
-    shape = profile.shape.first()
-    dups = profile.duplicates.first()
-    log.info("feed profile: %s rows, %s duplicate rows", shape["row_count"], dups["duplicate_rows"])
+    folder = job_dir(spark, "feed_profile")
+    parts = {"shape": profile.shape, "duplicates": profile.duplicates, "numeric": profile.numeric}
+    run_all({
+        name: lambda name=name, part=part: part.write.mode("overwrite").parquet(f"{folder}/{name}")
+        for name, part in parts.items()
+    })
     return profile.columns
 
 
