@@ -101,3 +101,20 @@ def test_error_mode_refuses_repeated_batch_keys(spark):
     twice = _source(spark, [("y", 2, 20, 1), ("y", 3, 30, 2)])
     with pytest.raises(Exception):
         upsert(target, twice, SPEC, F.col("o"), on_duplicate="error").collect()
+
+
+def test_migrated_keys_are_full_length_and_unique(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from tillroll.plans import jobs
+    from tillroll.schemas import SALES_TABLE
+    from tillroll.sources.warehouse import read_table
+
+    moved = jobs.sale_key_migration(spark, sf0001)
+    expected = F.md5(F.concat_ws("_", "order_id", "product_id", F.col("sale_date").cast("string")))
+    assert moved.columns == SALES_TABLE.columns
+    assert moved.where(~F.col("sale_id").eqNullSafe(expected)).isEmpty()
+    sold = ["order_id", "product_id", "sale_date"]
+    stored = read_table(spark, sf0001, SALES_TABLE).select(*sold)
+    facts = jobs.sale_fact(spark, sf0001).select(*sold)
+    assert moved.count() == moved.select("sale_id").distinct().count() == stored.union(facts).distinct().count()
