@@ -66,6 +66,20 @@ def test_language_scores(spark, monkeypatch):
     assert sum(r.score for r in out) > sum(r.base_score for r in out)
 
 
+def test_rare_words_tell_states_apart(spark, monkeypatch):
+    monkeypatch.setattr(hmm, "SYMBOLS", 8)
+    monkeypatch.setattr(hmm, "LISTED", 12)
+    chance = np.random.default_rng(1)
+    # Two topics: each has frequent words, and rare words that no task lists.
+    texts = [" ".join(f"{'ab'[i % 2]}{chance.integers(3) if chance.random() < 0.6 else 10 + chance.integers(40)}" for _ in range(60)) for i in range(300)]
+    own = [(1000 + n, f"a0 a1 a2 a{n} a1 a0") for n in range(10, 50)]
+    other = [(2000 + n, f"a0 a1 a2 b{n} a1 a0") for n in range(10, 50)]
+    monkeypatch.setattr(hmm, "_held_out", lambda doc_id: doc_id >= 1000)
+    rows = hmm.language_scores(spark.createDataFrame([*enumerate(texts), *own, *other], "doc_id long, text string")).collect()
+    gain = {r.doc_id: r.score - r.base_score for r in rows if r.held_out}
+    assert np.mean([gain[i] - gain[i + 1000] for i, _ in own]) > 0.5
+
+
 def test_toxicity_of_held_out_documents(spark, tables):
     rows = queries.document_toxicity(spark, tables).toPandas()
     assert len(rows) == spark.read.parquet(f"{tables}/documents.parquet").count() and rows["score"].between(0, 1).all()
