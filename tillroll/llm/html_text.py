@@ -26,7 +26,11 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("head script style noscript template title svg iframe object button select textarea form".split())
+_UNSEEN = frozenset("head script style noscript template title svg iframe object button select textarea".split())
+#: Elements that a head may hold; any other, or text, ends it even without an end tag.
+_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: Elements whose own text is in no block yet.
+_OUTER = frozenset("page html body".split())
 _NAMES = re.compile(r"[a-z]+")
 
 #: Markup: comments, scripts and other raw text as a whole, declarations, and tags with attributes.
@@ -47,6 +51,7 @@ class PageTree:
         self.chars, self.linked = [0], [0]
         self.open, self.depth = [("page", 0)], Counter()
         self.links = self.unseen = 0
+        self.loose = (-1, -1)
         at = 0
         for m in _MARKUP.finditer(html):
             if m.start() > at:
@@ -64,6 +69,8 @@ class PageTree:
                 features.append(f"links:{int(2 * linked / chars)}")
 
     def _start(self, tag: str, attributes: str) -> None:
+        if self.open[-1][0] == "head" and tag not in _HEAD:
+            self._close("head")
         if tag in _VOID:
             if tag in ("br", "hr"):
                 self._text(" ")
@@ -73,17 +80,22 @@ class PageTree:
                 self._close("li" if tag == "li" and self.open[-1][0] == "li" else "p")
             attrs = [(k.lower(), a or b or c) for k, a, b, c in _ATTRIBUTE.findall(attributes)] if attributes else []
             names = " ".join(v for k, v in attrs if k in ("class", "id", "role")).lower()
-            self.parent.append(self.open[-1][1])
-            self.seen.append([f"tag:{tag}", *(f"name:{n}" for n in dict.fromkeys(_NAMES.findall(names)))])
-            self.marks.append(next((k for k, _ in attrs if k in ("content", "noise")), None))
-            self.chars.append(0)
-            self.linked.append(0)
-            self.open.append((tag, len(self.parent) - 1))
+            features = [f"tag:{tag}", *(f"name:{n}" for n in dict.fromkeys(_NAMES.findall(names)))]
+            mark = next((k for k, _ in attrs if k in ("content", "noise")), None)
+            self.open.append((tag, self._block(features, mark)))
             self.depth[tag] += 1
             self.unseen += tag in _UNSEEN
         elif tag == "a":
             self.links += 1
 
+    def _block(self, features: list[str], mark: str | None = None) -> int:
+        self.parent.append(self.open[-1][1])
+        self.seen.append(features)
+        self.marks.append(mark)
+        self.chars.append(0)
+        self.linked.append(0)
+        return len(self.parent) - 1
+
     def _end(self, tag: str) -> None:
         if tag == "a":
             self.links = max(0, self.links - 1)
@@ -101,10 +113,17 @@ class PageTree:
             self.links = 0
 
     def _text(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._close("head")
         if self.unseen:
             return
         data = unescape(data)
-        block = self.open[-1][1]
+        tag, block = self.open[-1]
+        if tag in _OUTER:  # loose text is a paragraph of its own, up to the next block
+            if self.loose != (block, len(self.parent) - 1) and data.strip():
+                self.loose = (block, self._block(["tag:p"]))
+            if self.loose == (block, len(self.parent) - 1):
+                block = self.loose[1]
         if self.runs and self.runs[-1][0] == block and len(self.parent) == self.runs[-1][2]:
             self.runs[-1][1].append(data)
         else:
