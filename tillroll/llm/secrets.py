@@ -11,9 +11,8 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,21 +62,43 @@ def entropy_peak(text: str, window: int) -> float:
     return peak
 
 
+def _joined(spans: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """The stretches of text that spans cover, in order."""
+    covered: list[tuple[int, int]] = []
+    for start, end, _ in sorted(spans):
+        if covered and start <= covered[-1][1]:
+            covered[-1] = (covered[-1][0], max(end, covered[-1][1]))
+        else:
+            covered.append((start, end))
+    return covered
+
+
+def _uncovered(start: int, end: int, covered: list[tuple[int, int]], ends: list[int]) -> Iterator[tuple[int, int]]:
+    """The parts of start to end outside ``covered``, whose ends are ``ends``."""
+    at = bisect_right(ends, start)
+    while at < len(covered) and covered[at][0] < end:
+        if covered[at][0] > start:
+            yield start, covered[at][0]
+        start, at = covered[at][1], at + 1
+    if start < end:
+        yield start, end
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start and then in the order of KINDS."""
     spans = [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [(*m.span(), "access") for m in _ACCESS.finditer(text)]
     spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
     for pattern, window, least in CLASSES:
-        spans.sort()
-        starts, reach = [s[0] for s in spans], list(accumulate((s[1] for s in spans), max))
+        covered = _joined(spans)
+        ends = [end for _, end in covered]
         for m in pattern.finditer(text):
-            start, end = m.span()
-            before = bisect_left(starts, end)  # spans that begin before this string ends
-            if (before and reach[before - 1] > start) or any(a.search(m[0]) for a in ALLOWED):
+            if any(a.search(m[0]) for a in ALLOWED):
                 continue
-            if entropy_peak(m[0], window) >= least:
-                spans.append((start, end, "entropy"))
+            for start, end in _uncovered(*m.span(), covered, ends):
+                part = pattern.search(text, start, end)
+                if part and not any(a.search(part[0]) for a in ALLOWED) and entropy_peak(part[0], window) >= least:
+                    spans.append((*part.span(), "entropy"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
