@@ -57,10 +57,9 @@ def test_filters_reach_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(Year), EqualTo(Year,2025)]" in _plan(df)
 
 
-def test_small_inputs_evaluate_rules_after_spreading(spark, sf0001):
-    plan = _plan(jobs.valid_feed_lines(spark, sf0001))
-    tree = plan.split("\n\n")[0]
-    assert tree.index("Filter") < tree.index("CollectMetrics") < tree.index("Exchange") < tree.index("Scan")
+def test_filters_on_a_report_reach_the_scan(spark, sf0001):
+    plan = _plan(jobs.payment_performance(spark, sf0001))
+    assert "PushedFilters: [IsNotNull(payment_id)]" in plan
 
 
 def test_no_cross_or_nested_loop_joins(spark, sf0001):

@@ -82,8 +82,8 @@ def audit_null_keys(star: Star) -> DataFrame:
     )
 
 
-def audit_orphans(star: Star) -> DataFrame:
-    """Fact rows whose foreign key finds no dimension row; a null key is an orphan.
+def orphan_values(star: Star) -> DataFrame:
+    """Foreign key values of the fact that find no dimension row: ``rule``, ``value`` and ``_rows`` with it.
 
     One pass over the fact: its five foreign keys are unpivoted to (rule, value)
     pairs and counted per pair before the shuffle, so the single anti-join sees
@@ -109,11 +109,12 @@ def audit_orphans(star: Star) -> DataFrame:
             for fk, spec in FOREIGN_KEYS
         ]
     ).where(F.col("value").isNotNull()).distinct()
-    orphans = (
-        per_value.join(keys, ["rule", "value"], "left_anti")
-        .groupBy("rule")
-        .agg(F.sum("_rows").alias("violations"))
-    )
+    return per_value.join(keys, ["rule", "value"], "left_anti")
+
+
+def audit_orphans(star: Star) -> DataFrame:
+    """Fact rows whose foreign key finds no dimension row; a null key is an orphan."""
+    orphans = orphan_values(star).groupBy("rule").agg(F.sum("_rows").alias("violations"))
     rules = star.sales.sparkSession.createDataFrame(
         [(i, f"orphan_{fk}") for i, (fk, _) in enumerate(FOREIGN_KEYS)], "_pos int, rule string"
     )

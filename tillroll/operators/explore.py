@@ -7,11 +7,13 @@ Groups with a null key are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import round_double
-from tillroll.functions.text import clean_text
+from tillroll.functions.identifiers import parse_identifier
+from tillroll.functions.money import cents, round_double, rounded_ratio
+from tillroll.functions.text import clean_text, strip_space
+from tillroll.operators.validation import with_sale_date
 
 
 def _revenue():
@@ -78,3 +80,29 @@ def return_counts(feed: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"))
         .orderBy(F.desc("lines"), "return_flag")
     )
+
+
+def return_rates(feed: DataFrame) -> DataFrame:
+    """Per product: sales, how many of them came back, and for how much.
+
+    Lines are reduced to sales (order, product and day) before anything is counted, so a line
+    delivered twice changes nothing.  A sale came back if any of its lines is flagged; its amount
+    is the largest of those lines'.  Lines that the load rejects count too: returns are among them.
+    """
+
+    def identifier(name: str) -> Column:
+        return F.coalesce(parse_identifier(name).cast("string"), strip_space(name)).alias(name)
+
+    keys = ["InvoiceNo", "StockCode", "sale_date"]
+    amount = F.coalesce(F.abs(_revenue()), F.lit(0.0))
+    lines = with_sale_date(feed).select(
+        identifier("InvoiceNo"), identifier("StockCode"), "sale_date", F.when(F.col("ReturnFlag") == 1, amount).alias("returned")
+    )
+    sales = lines.dropna(subset=keys).groupBy(*keys).agg(cents(F.max("returned"), 18).alias("returned"))
+    total, returned = F.count("*"), F.count("returned")
+    return sales.groupBy(F.col("StockCode").alias("product_id")).agg(
+        total.alias("total_sales"),
+        returned.alias("returned_sales"),
+        rounded_ratio(returned * 100, total, 2, precision=6).alias("return_percentage"),
+        F.coalesce(F.sum("returned"), F.lit(0)).cast("decimal(20,2)").alias("returned_amount"),
+    )

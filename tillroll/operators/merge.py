@@ -30,6 +30,40 @@ from tillroll.schemas import (
 from tillroll.sources.feed import feed_order
 
 
+def merge_outcome(
+    target: DataFrame, source: DataFrame, spec: TableSpec, source_order: Column | None = None
+) -> DataFrame:
+    """What merging ``source`` into ``target`` does to each key (see :func:`upsert`).
+
+    One row per key with structs of the other columns: ``before``, its row in the target;
+    ``batch``, the one row its source rows come down to; ``after``, its row in the merged table;
+    and ``batch_rows``, how many source rows it has.  ``before`` and ``batch`` are null where the
+    key isn't on that side.
+    """
+    key, others = spec.key, [c for c in spec.columns if c != spec.key]
+    if source_order is None:
+        source_order = F.lit(0).cast("bigint")
+    row = F.struct(*others)
+    # Each side carries its row once.  Source rows sharing an order position are ordered by their
+    # content, so the first and last rows of a key never depend on partitioning.
+    t = target.select(key, row.alias("_target"))
+    s = source.select(key, F.struct(source_order.alias("position"), row.alias("row")).alias("_source"))
+    grouped = t.unionByName(s, allowMissingColumns=True).groupBy(key).agg(
+        F.min("_target").alias("before"),
+        F.min("_source").alias("_first"),
+        F.max("_source").alias("_last"),
+        F.count("_source").alias("batch_rows"),
+    )
+
+    def with_updates(kept: str, updates: str) -> Column:
+        return F.struct(*[F.col(f"{updates if c in spec.update_columns else kept}.{c}").alias(c) for c in others])
+
+    batch = F.when(F.col("batch_rows") > 0, with_updates("_first.row", "_last.row"))
+    grouped = grouped.withColumn("batch", batch)
+    after = F.when(F.col("batch_rows") == 0, F.col("before")).when(F.col("before").isNull(), F.col("batch"))
+    return grouped.select(key, "before", "batch", after.otherwise(with_updates("before", "batch")).alias("after"), "batch_rows")
+
+
 def upsert(
     target: DataFrame,
     source: DataFrame,
@@ -39,8 +73,8 @@ def upsert(
 ) -> DataFrame:
     """Merge ``source`` into ``target`` by ``spec.key``; return the whole new table.
 
-    * Keys only in the target keep their row.  Target rows repeating a key become
-      one of them.
+    * Keys only in the target keep their row.  Of target rows repeating a key the smallest stays,
+      compared column by column with nulls first.
     * Keys only in the source insert the source row; repeated source keys take the
       update columns from their last row by ``source_order`` and every other column
       from their first row.
@@ -49,68 +83,13 @@ def upsert(
 
     ``on_duplicate='error'`` fails instead when the source repeats a key.
     """
-    cols = spec.columns
-    key = spec.key
-    keep = [c for c in cols if c != key and c not in spec.update_columns]
-    update = list(spec.update_columns)
-
-    if source_order is None:
-        source_order = F.lit(0).cast("bigint")
-    # Source rows sharing an order position are ordered by their content, so the
-    # first and last rows of a key never depend on partitioning.
-    source_order = F.struct(source_order.alias("position"), F.struct(*[F.col(c) for c in cols]).alias("row"))
-
-    others = [c for c in cols if c != key]
-    # Target rows carry their whole row for tie-breaking; source rows carry their
-    # order.  The union fills each side's missing column with nulls.
-    t = target.select(
-        *[F.col(c) for c in cols],
-        F.lit(0).alias("_side"),
-        F.struct(*[F.col(c) for c in others]).alias("_trow"),
-    )
-    s = source.select(
-        *[F.col(c) for c in cols],
-        F.lit(1).alias("_side"),
-        source_order.alias("_ord"),
-    )
-    # Among target rows repeating a key, the smallest row (column by column, nulls
-    # first) is kept whole; source rows are ranked by their order.
-    first_rank = F.struct("_side", "_trow", "_ord")
-    aggs = [F.max("_side").alias("_has_source")]
-    if keep:
-        aggs.append(F.min_by(F.struct(*keep), first_rank).alias("_keep"))
-    if update:
-        aggs.append(F.max_by(F.struct(*update), F.struct("_side", "_ord")).alias("_update_source"))
-        aggs.append(F.min_by(F.struct(*update), F.struct("_side", "_trow")).alias("_update_target"))
-    if on_duplicate == "error":
-        aggs.append(F.count_if(F.col("_side") == 1).alias("_source_rows"))
-    elif on_duplicate != "merge":
+    if on_duplicate not in ("merge", "error"):
         raise ValueError("on_duplicate must be 'merge' or 'error'")
-    merged = t.unionByName(s, allowMissingColumns=True).groupBy(key).agg(*aggs)
-    if update:
-        merged = merged.withColumn(
-            "_update",
-            F.when(F.col("_has_source") == 1, F.col("_update_source")).otherwise(F.col("_update_target")),
-        )
-    if on_duplicate == "error":
-        merged = merged.withColumn(
-            "_check",
-            F.when(
-                F.col("_source_rows") > 1,
-                F.raise_error(F.concat(F.lit("repeated key in batch: "), F.col(key).cast("string"))),
-            ),
-        )
-    out = []
-    for c in cols:
-        if c == key:
-            out.append(F.col(key))
-        elif c in update:
-            out.append(F.col(f"_update.{c}").alias(c))
-        else:
-            out.append(F.col(f"_keep.{c}").alias(c))
+    merged = merge_outcome(target, source, spec, source_order)
     if on_duplicate == "error":
-        merged = merged.where(F.col("_check").isNull())
-    return merged.select(*out)
+        repeated = F.raise_error(F.concat(F.lit("repeated key in batch: "), F.col(spec.key).cast("string")))
+        merged = merged.where(F.when(F.col("batch_rows") > 1, repeated).isNull())
+    return merged.select(*[spec.key if c == spec.key else f"after.{c}" for c in spec.columns])
 
 
 def collapse_facts(facts: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import calendar_columns
 from tillroll.functions.money import cents, tax_on
+from tillroll.functions.text import strip_space
 from tillroll.sources.feed import feed_order
 
 # Carrier, service level and warehouse by country, compared exactly (case-sensitive).
@@ -40,12 +41,29 @@ class ModelRules:
     """What a load may set about the model: carriers by country, providers by payment mode, key length.
 
     A longer key (up to 32 digits) keeps distinct sales apart in very large warehouses. All
-    facts of a warehouse need the same length: see :func:`rekeyed`.
+    facts of a warehouse need the same length: see :func:`rekeyed`.  Countries and payment modes
+    are compared exactly unless ``exact`` is false: then case and surrounding white space don't matter.
     """
 
     carriers: tuple[tuple[str, str, str, str], ...] = CARRIER_RULES
     providers: tuple[tuple[str, str], ...] = PROVIDER_RULES
     key_length: int = SALE_ID_LENGTH
+    exact: bool = True
+
+    def shipping(self, country: Column) -> list[Column]:
+        """Carrier, service level and warehouse for a country."""
+        names = ("shipping_carrier", "shipping_service_level", "warehouse_location")
+        return [self._match(country, self.carriers, i, DEFAULT_CARRIER[i - 1]).alias(n) for i, n in enumerate(names, 1)]
+
+    def provider(self, mode: Column) -> Column:
+        """Card provider for a payment mode."""
+        return self._match(mode, self.providers, 1, DEFAULT_PROVIDER).alias("card_provider")
+
+    def _match(self, value: Column, rules: tuple[tuple[str, ...], ...], entry: int, default: str) -> Column:
+        """``entry`` of the first rule whose leading entry equals ``value``, else ``default``."""
+        plain = (lambda c: c) if self.exact else (lambda c: F.lower(strip_space(c)))
+        matches = [F.when(plain(value) == plain(F.lit(rule[0])), F.lit(rule[entry])) for rule in rules]
+        return F.coalesce(*matches, F.lit(default))
 
 
 DEFAULT_RULES = ModelRules()
@@ -121,11 +139,6 @@ def product_dimension(lines: DataFrame, by_file: bool = False) -> DataFrame:
     )
 
 
-def _first_match(value: Column, rules, field: int, default: str) -> Column:
-    """``field`` of the first rule whose leading entry equals ``value``, else ``default``."""
-    return F.coalesce(*[F.when(value == rule[0], F.lit(rule[field])) for rule in rules], F.lit(default))
-
-
 def shipping_dimension(lines: DataFrame, by_file: bool = False, rules: ModelRules = DEFAULT_RULES) -> DataFrame:
     """One row per region and country pair, with the carrier chosen by country.
 
@@ -137,15 +150,7 @@ def shipping_dimension(lines: DataFrame, by_file: bool = False, rules: ModelRule
         "Region", "Country", "landed_at", "source_file", "line_no",
     )
     firsts = first_seen(keyed, ["shipping_id", *_file_keys(by_file)], ["Country"])
-    country = F.col("Country")
-    return firsts.select(
-        "shipping_id",
-        *[
-            _first_match(country, rules.carriers, i, DEFAULT_CARRIER[i - 1]).alias(name)
-            for i, name in enumerate(("shipping_carrier", "shipping_service_level", "warehouse_location"), 1)
-        ],
-        *_file_keys(by_file),
-    )
+    return firsts.select("shipping_id", *rules.shipping(F.col("Country")), *_file_keys(by_file))
 
 
 def payment_dimension(lines: DataFrame, by_file: bool = False, rules: ModelRules = DEFAULT_RULES) -> DataFrame:
@@ -161,7 +166,7 @@ def payment_dimension(lines: DataFrame, by_file: bool = False, rules: ModelRules
     return firsts.select(
         "payment_id",
         F.col("PaymentMode").alias("payment_method"),
-        _first_match(F.col("PaymentMode"), rules.providers, 1, DEFAULT_PROVIDER).alias("card_provider"),
+        rules.provider(F.col("PaymentMode")),
         F.col("Country").alias("billing_country"),
         *_file_keys(by_file),
     )

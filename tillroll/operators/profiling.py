@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.quantiles import QUARTILES, approx_quantiles, exact_quantiles, long_values
+from tillroll.operators.ranking import numbered
 from tillroll.schemas import FEED_COLUMN_NAMES, FEED_COLUMNS, NUMERIC_FEED_COLUMNS
 from tillroll.sources.feed import feed_order
 
@@ -89,9 +90,8 @@ def distinct_values(feed: DataFrame, column: str) -> DataFrame:
     Values first seen at the same feed position rank by the value itself.
     """
     firsts = feed.groupBy(F.col(column).alias("value")).agg(F.min(feed_order()).alias("_first"))
-    # One row per distinct value: the ranking window sees the aggregated rows only.
-    rank = F.row_number().over(Window.orderBy("_first", F.col("value").asc_nulls_first()))
-    return firsts.select("value", rank.cast("bigint").alias("first_seen_rank"))
+    order = [F.col("_first"), F.col("value").asc_nulls_first()]
+    return numbered(firsts, order, "first_seen_rank").drop("_first")
 
 
 def value_counts(feed: DataFrame, column: str) -> DataFrame:

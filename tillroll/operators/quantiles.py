@@ -1,17 +1,19 @@
 """Quantiles of numeric columns, exact or within a stated rank error.
 
 Exact quantiles interpolate linearly at position ``q * (n - 1)`` of the sorted
-values.  They are found without sorting a column in one task: an approximate
-sketch (mergeable, computed with partial aggregation) splits each column's
-value range into buckets, bucket counts locate the bucket holding each wanted
-rank, and only the distinct values of those few buckets are ranked exactly.
+values, which are found by counting (see :mod:`tillroll.operators.ranking`): no
+column is ever sorted in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.ranking import order_statistics
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -35,69 +37,16 @@ def _name(p: float) -> str:
     return f"p{int(round(p * 100))}"
 
 
-def exact_quantiles(long: DataFrame, probs=QUARTILES, buckets: int = 64) -> DataFrame:
-    """Per column, exact linearly interpolated quantiles ``p<q>``.
+def exact_quantiles(long: DataFrame, probs=QUARTILES) -> DataFrame:
+    """Per column, exact linearly interpolated quantiles ``p<q>``; columns without values are left out."""
 
-    Steps: (1) count values per column and build ``buckets - 1`` approximate
-    splitters; (2) count values per bucket; (3) for every wanted rank find its
-    bucket and offset from the small table of bucket counts; (4) rank the
-    distinct values of the chosen buckets only, with a running count over each
-    (column, bucket), and read the values at the wanted ranks.
-    """
-    splits = [i / buckets for i in range(1, buckets)]
-    stats = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("value", splits, 4 * buckets * 100).alias("splitters"),
-    )
-    bucketed = (
-        long.join(F.broadcast(stats.select("column_name", "splitters")), "column_name")
-        .select(
-            "column_name",
-            "value",
-            F.size(F.filter("splitters", lambda s: s < F.col("value"))).alias("bucket"),
-        )
-    )
-    # Distinct values with their multiplicity: the unit of exact ranking.
-    distinct = bucketed.groupBy("column_name", "bucket", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    per_bucket = distinct.groupBy("column_name", "bucket").agg(F.sum("cnt").alias("bucket_n"))
-    # Small table: one row per column and non-empty bucket.
-    w = Window.partitionBy("column_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("before", F.coalesce(F.sum("bucket_n").over(w), F.lit(0)))
-
-    # Wanted 0-based ranks: floor and ceiling of q * (n - 1) per probability.
-    wanted = stats.select(
-        "column_name",
-        "n",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("pi"), F.lit(p).alias("p")) for i, p in enumerate(probs)])).alias("w"),
-    ).select(
-        "column_name",
-        F.col("w.pi").alias("pi"),
-        (F.col("w.p") * (F.col("n") - 1)).alias("pos"),
-    )
-    ranks = wanted.select(
-        "column_name", "pi", "pos", F.explode(F.array_distinct(F.array(F.floor("pos"), F.ceil("pos")))).alias("rank")
-    )
-    located = ranks.join(offsets, "column_name").where(
-        (F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("bucket_n"))
-    )
-    chosen = located.select("column_name", "bucket").distinct()
-    ranked = distinct.join(F.broadcast(chosen), ["column_name", "bucket"], "left_semi")
-    wv = Window.partitionBy("column_name", "bucket").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = ranked.withColumn("upto", F.sum("cnt").over(wv))
-    picked = located.join(ranked, ["column_name", "bucket"]).where(
-        (F.col("rank") - F.col("before") < F.col("upto"))
-        & (F.col("rank") - F.col("before") >= F.col("upto") - F.col("cnt"))
-    ).select("column_name", "pi", "pos", "rank", "value")
-    lo_hi = picked.groupBy("column_name", "pi", "pos").agg(
-        F.min_by("value", "rank").alias("lo"), F.max_by("value", "rank").alias("hi")
-    )
-    interp = lo_hi.select(
-        "column_name",
-        "pi",
-        (F.col("lo") + (F.col("hi") - F.col("lo")) * (F.col("pos") - F.floor("pos"))).alias("q"),
-    )
-    return interp.groupBy("column_name").pivot("pi", list(range(len(probs)))).agg(F.first("q")).select(
-        "column_name", *[F.col(str(i)).alias(_name(p)) for i, p in enumerate(probs)]
-    )
+    def quantile(p: float, n: int, at: dict[int, float]) -> float:
+        place = p * (n - 1)
+        low, high = at[math.floor(place)], at[math.ceil(place)]
+        return low if low == high else low + (high - low) * (place - math.floor(place))
+
+    ranks = lambda n: [side(p * (n - 1)) for p in probs for side in (math.floor, math.ceil)]
+    found = order_statistics(long, ranks)
+    rows = [(name, *[quantile(p, n, at) for p in probs]) for name, (n, at) in found.items()]
+    names = ", ".join(f"{_name(p)} double" for p in probs)
+    return long.sparkSession.createDataFrame(rows, f"column_name string, {names}")

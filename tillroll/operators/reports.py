@@ -1,4 +1,4 @@
-"""The six warehouse reports.
+"""The warehouse reports.
 
 Each report pre-aggregates the fact at the grain of its join key before joining
 a dimension, so the join sees one row per key (and order) instead of one per
@@ -9,7 +9,7 @@ measured size is under the broadcast threshold and splits skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import rounded_ratio
@@ -193,3 +193,41 @@ def payment_performance(fact: DataFrame, payments: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("transaction_revenue"), "payment_method", "card_provider")
     )
+
+
+def sales_trend(fact: DataFrame) -> DataFrame:
+    """Revenue, orders and customers per calendar month, months without sales included.
+
+    Changes compare a month's revenue with the month and the year before, in percent; they are
+    null where that month has no revenue or lies before the first sale.
+    """
+    dated = fact.where(F.col("sale_date").isNotNull()).withColumn("month", F.trunc("sale_date", "month"))
+    sold = dated.groupBy("month").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("total_sale_amount").alias("revenue"),
+    )
+    first = dated.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.min("month").alias("month"))
+    bounds = dated.agg(F.min("month").alias("low"), F.max("month").alias("high")).where("low is not null")
+    months = bounds.select(F.explode(F.sequence("low", "high", F.expr("interval 1 month"))).alias("month"))
+    months = months.join(sold, "month", "left").join(first.groupBy("month").agg(F.count("*").alias("new")), "month", "left")
+    revenue = F.coalesce("revenue", F.lit(0)).cast(REVENUE)
+    months = months.withColumn("total_revenue", revenue)
+    # One row per calendar month from here on.
+    series = Window.orderBy("month")
+
+    def change(back: int) -> Column:
+        earlier = F.lag("total_revenue", back).over(series)
+        return rounded_ratio((F.col("total_revenue") - earlier) * 100, earlier, 2)
+
+    year_to_date = F.sum("total_revenue").over(Window.partitionBy(F.year("month")).orderBy("month"))
+    return months.select(
+        F.date_format("month", "yyyy-MM").alias("sale_month"),
+        F.coalesce("orders", F.lit(0)).alias("total_orders"),
+        "total_revenue",
+        F.coalesce("customers", F.lit(0)).alias("active_customers"),
+        F.coalesce("new", F.lit(0)).alias("new_customers"),
+        change(1).alias("month_change_percentage"),
+        change(12).alias("year_change_percentage"),
+        year_to_date.cast(REVENUE).alias("revenue_year_to_date"),
+    ).orderBy("sale_month")

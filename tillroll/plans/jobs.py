@@ -20,14 +20,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, explore, merge, modelling, profiling, reports, validation
+from tillroll.operators import cleaning, customers, explore, merge, modelling, profiling, reports, restatement, validation
 from tillroll.operators import audits as audit_ops
+from tillroll.operators.affinity import product_affinity as affinity_of
 from tillroll.operators.audits import Star
 from tillroll.plans import load as load_plan
 from tillroll.plans.audit_run import run_audits
 from tillroll.plans.concurrent import run_all
+from tillroll.plans.repair_run import repair_warehouse
 from tillroll.plans.report_run import export_reports
-from tillroll.session import job_dir, new_run_dir
+from tillroll.session import job_dir, new_run_dir, stored
 from tillroll.sources.feed import read_feed_table, typed_feed
 from tillroll.sources.quarantine import write_quarantine
 from tillroll.sources.warehouse import read_star, read_table, table_path
@@ -226,6 +228,31 @@ def sale_key_migration(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
+def load_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Per sale month, how the feed's revenue becomes warehouse revenue."""
+    facts = stored(modelling.sale_fact(_valid(spark, tables)), "load_reconciliation")  # rules run once
+    return restatement.load_reconciliation(read_table(spark, tables, SALES_TABLE), facts)
+
+
+def rule_change_impact(
+    spark: SparkSession, tables: str, rules: modelling.ModelRules = modelling.ModelRules(exact=False)
+) -> DataFrame:
+    """Sales that move to another carrier or card provider when ``rules`` apply to the whole warehouse.
+
+    The shipping and payment tables that follow the rules are written to a new location.
+    """
+    star, root = _star(spark, tables), new_run_dir(spark, "rule_change_impact")
+    restated = {
+        SHIPPING_TABLE: restatement.restated_shipping(star.shipping, rules),
+        PAYMENT_TABLE: restatement.restated_payments(star.payments, rules),
+    }
+    for table, rows in restated.items():
+        rows.write.parquet(table_path(root, table.name))
+    old = {"shipping": star.shipping, "payments": star.payments}
+    new = {"shipping": read_table(spark, root, SHIPPING_TABLE), "payments": read_table(spark, root, PAYMENT_TABLE)}
+    return restatement.rule_change_impact(star.sales, old, new)
+
+
 def late_corrections(spark: SparkSession, tables: str) -> DataFrame:
     """Feed lines that change a stored sale's quantity or amount, with how late they came."""
     facts = modelling.sale_fact(_valid(spark, tables))
@@ -344,6 +371,26 @@ def payment_performance(spark: SparkSession, tables: str) -> DataFrame:
     return reports.payment_performance(star.sales, star.payments)
 
 
+def sales_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue, orders and customers per month, with the change on the month and year before."""
+    return reports.sales_trend(read_table(spark, tables, SALES_TABLE))
+
+
+def customer_segments(spark: SparkSession, tables: str) -> DataFrame:
+    """Every customer scored by how recently, how often and for how much they bought."""
+    return customers.customer_segments(read_table(spark, tables, SALES_TABLE))
+
+
+def customer_location_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every customer's locations over time, from the stored table and each landed file."""
+    return customers.location_history(read_table(spark, tables, CUSTOMER_TABLE), _valid(spark, tables))
+
+
+def product_affinity(spark: SparkSession, tables: str) -> DataFrame:
+    """Products that are bought together in two or more orders, and how far beyond chance."""
+    return affinity_of(read_table(spark, tables, SALES_TABLE))
+
+
 def report_export(spark: SparkSession, tables: str) -> DataFrame:
     """Compute and save the six reports, replacing an earlier run; one row per report with the rows it saved."""
     counts = export_reports(_star(spark, tables), job_dir(spark, "report_export"))
@@ -393,6 +440,11 @@ def warehouse_audit(spark: SparkSession, tables: str) -> DataFrame:
     return result.violations
 
 
+def warehouse_repair(spark: SparkSession, tables: str) -> DataFrame:
+    """The sound facts of the stored warehouse, after writing and auditing a repaired copy of it."""
+    return repair_warehouse(spark, tables, new_run_dir(spark, "warehouse_repair"), AS_OF, LAUNCH).star.sales
+
+
 # ---------------------------------------------------------------- profiling
 
 def feed_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -496,3 +548,8 @@ def payment_share(spark: SparkSession, tables: str) -> DataFrame:
 def return_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Lines per return flag."""
     return explore.return_counts(_feed(spark, tables))
+
+
+def return_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Share and amount of returned sales per product, from all delivered lines."""
+    return explore.return_rates(_feed(spark, tables))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,3 +37,14 @@ def job_dir(spark: SparkSession, job: str) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique output location for one run of ``job`` under the shared folder."""
     return f"{shared_root(spark)}/tillroll-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and read it back.
+
+    Later steps start from files that outlive any executor, and expensive or order-dependent
+    expressions are evaluated exactly once.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
