@@ -111,3 +111,27 @@ def test_empty_monthly_fact_can_be_read(spark, tmp_path):
     root = str(tmp_path / "wh")
     load_batch(spark, feed, empty_star(spark), root, AS_OF, LOADED, reports=False, fact_by_month=True)
     assert spark.read.parquet(table_path(root, "wh_sales")).count() == 0
+
+
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+    folder = _land(tmp_path / "in", FIRST_BATCH)
+    given = _rows(read_sales_csv(spark, folder).drop("source_file", "landed_at", "cells"))
+    head, *lines = [line.split(",") for line in (tmp_path / "in" / "day.csv").read_text().splitlines()]
+    order = [3, 1, 0, *range(4, len(head)), 2]
+    moved = "\n".join(",".join(line[i] for i in order) for line in [head, *lines])
+    (tmp_path / "in" / "moved.csv").write_text(moved + "\n")
+    both = read_sales_csv(spark, folder)
+    assert _rows(both.where("source_file = 'moved.csv'").drop("source_file", "landed_at", "cells")) == given
+    assert both.count() == 2 * len(given)
+    (tmp_path / "in" / "renamed.csv").write_text(moved.replace("Revenue", "Amount") + "\n")
+    with pytest.raises(Exception, match="column Revenue is missing in .*renamed.csv"):
+        read_sales_csv(spark, folder).collect()
+
+
+def test_a_load_with_other_keys_than_the_stored_ones_is_refused(spark, tmp_path):
+    feed = feed_frame(spark, FIRST_BATCH, "day.csv", dt.datetime(2025, 6, 1))
+    first = load_batch(spark, feed, empty_star(spark), str(tmp_path / "a"), AS_OF, LOADED, reports=False)
+    with pytest.raises(ValueError, match="16 digits"):
+        load_batch(spark, feed, first.star, str(tmp_path / "b"), AS_OF, LOADED, reports=False, rules=ModelRules(key_length=32))
+    again = load_batch(spark, feed, first.star, str(tmp_path / "c"), AS_OF, LOADED, reports=False)
+    assert again.star.sales.count() == first.star.sales.count()

@@ -29,14 +29,14 @@ def test_reads_files_with_lineage(spark, tmp_path):
     assert rows[3].Description == "Two\nLines"
 
 
-def test_reordered_header_is_refused(spark, tmp_path):
+def test_reordered_header_is_bound_by_name(spark, tmp_path):
     folder = tmp_path / "bad"
     folder.mkdir()
     names = FEED_COLUMN_NAMES[:]
     names[0], names[1] = names[1], names[0]
     (folder / "x.csv").write_text(",".join(names) + "\n" + _line(FIRST_BATCH[0]) + "\n")
-    with pytest.raises(Exception):
-        read_sales_csv(spark, str(folder)).collect()
+    line = read_sales_csv(spark, str(folder)).first()
+    assert (line.StockCode, line.InvoiceNo) == tuple(FIRST_BATCH[0].split(",")[:2])
 
 
 def test_missing_location_fails_early(spark, tmp_path):

@@ -151,6 +151,18 @@ def _keys_follow_rows(sales: DataFrame, key_length: int) -> bool:
     return sales.where(F.col("sale_date").isNull() | ~F.col("sale_id").eqNullSafe(own)).isEmpty()
 
 
+def _refuse_other_keys(sales: DataFrame, key_length: int) -> None:
+    """Fail if stored facts have keys of another length, as the batch would then double known sales."""
+    stored = F.length("sale_id")
+    own = modelling.sale_id(F.col("order_id"), F.col("product_id"), F.col("sale_date"), 32)
+    # All keys of a warehouse have one length, so a single regular one tells it.
+    known = sales.where(F.startswith(own, F.col("sale_id")) & (stored >= modelling.SALE_ID_LENGTH)).select(stored).first()
+    if known and known[0] != key_length:
+        raise ValueError(
+            f"stored sale keys have {known[0]} digits, the load's have {key_length}: move the stored facts first (rekeyed)"
+        )
+
+
 def _separate_months(spark: SparkSession, root: str, key_length: int) -> list[str]:
     """Months of a stored fact that can be merged one by one; none where that isn't known to be safe.
 
@@ -189,6 +201,7 @@ def load_batch(
     ``stop_on_violations`` fails before publishing if an audit finds anything.
     """
     _refuse_overlap(spark, previous, output)
+    _refuse_other_keys(previous.sales, rules.key_length)
     with _publishing(spark, output):
         # Rules are evaluated once: the quarantine, the counts and every table of the
         # batch read the persisted flagged lines (recomputed from the scan if lost).

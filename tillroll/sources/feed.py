@@ -84,16 +84,15 @@ def read_sales_feed(spark: SparkSession, path: str) -> DataFrame:
     return typed_feed(read_feed_table(spark, path))
 
 
-def csv_options(reader, lineage: bool = False):
-    """Set up a batch or stream reader for landed CSV files, every cell read as text.
+def csv_options(reader, names: list[str] = FEED_COLUMN_NAMES, header: bool = True):
+    """Set up a batch or stream reader for landed CSV files, every cell read as text into ``names``.
 
-    The header must name the file columns in file order (after the lineage columns if
-    ``lineage``); any other header is refused rather than loaded into the wrong columns.
+    With ``header`` each file's first line must give these names in this order; any other header
+    is refused rather than loaded into the wrong columns.  Without it that line is read like the others.
     """
-    names = [*(LINEAGE_COLUMNS if lineage else []), *FEED_COLUMN_NAMES, _MALFORMED]
     return (
-        reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in names]))
-        .option("header", True)
+        reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in [*names, _MALFORMED]]))
+        .option("header", header)
         .option("enforceSchema", False)
         .option("multiLine", True)
         .option("escape", '"')
@@ -105,20 +104,36 @@ def csv_options(reader, lineage: bool = False):
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read landed CSV files into typed feed lines with lineage.
 
-    The file name becomes ``source_file``, its modification time ``landed_at``, and
-    ``line_no`` counts data lines from 1; files exported with these three columns in
-    front keep their own.  A cell that can't be read never stops the others: see
+    Each file's columns are bound by the names in its own header, in whatever order they stand;
+    a file that lacks one stops the read.  The file name becomes ``source_file``, its
+    modification time ``landed_at``, and ``line_no`` counts data lines from 1; files exported with
+    these three columns keep their own.  A cell that can't be read never stops the others: see
     :func:`typed_cells`.  Fails at once when ``path`` does not exist.
     """
     header = spark.read.option("header", True).csv(path).columns
-    if header[: len(LINEAGE_COLUMNS)] == LINEAGE_COLUMNS:
-        text = csv_options(spark.read, lineage=True).csv(path)
-        return typed_cells(
-            text.withColumn("landed_at", F.col("landed_at").try_cast("timestamp_ntz")).withColumn(
-                "line_no", F.col("line_no").try_cast("bigint")
-            )
-        )
-    return number_lines(with_file(csv_options(spark.read).csv(path)))
+    own_lineage = set(LINEAGE_COLUMNS) <= set(header)
+    names = [*(LINEAGE_COLUMNS if own_lineage else []), *FEED_COLUMN_NAMES]
+    places = [f"_{i}" for i in range(len(names))]
+    lines = with_file(csv_options(spark.read, places, header=False).csv(path)).withColumns(
+        {"_mid": F.monotonically_increasing_id(), "_cells": F.array(*places)}
+    )
+    # One row per file: its first line, and where each column stands in it.
+    heads = lines.groupBy("_file").agg(F.min("_mid").alias("_head"), F.min_by("_cells", "_mid").alias("_names"))
+
+    def place(name: str) -> Column:
+        missing = F.raise_error(F.concat(F.lit(f"column {name} is missing in "), "_file")).cast("int")
+        at = F.array_position("_names", name).cast("int")
+        return F.when(at > 0, at - 1).otherwise(missing).alias(name)
+
+    heads = heads.select("_file", "_head", F.struct(*map(place, names)).alias("_at"))
+    lines = lines.join(heads, "_file").where("_mid > _head")
+    cells = {name: F.get("_cells", F.col(f"_at.{name}")) for name in names}
+    if own_lineage:
+        cells["landed_at"] = cells["landed_at"].try_cast("timestamp_ntz")
+        cells["line_no"] = cells["line_no"].try_cast("bigint")
+    else:
+        cells |= {"source_file": F.col("source_file"), "landed_at": F.col("landed_at"), "line_no": F.col("_mid") - F.col("_head")}
+    return typed_cells(lines.select(*[cell.alias(name) for name, cell in cells.items()], _MALFORMED))
 
 
 def with_file(text: DataFrame) -> DataFrame:
