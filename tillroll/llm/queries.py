@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import exact_dedup, hmm, html_text, importance, mixing, packing, secrets, simhash, toxicity, vectors
+from tillroll.llm import divergence, exact_dedup, hmm, html_text, importance, mixing, packing, secrets, simhash, toxicity, vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,8 @@ def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of every document under a hidden Markov model and under word frequencies."""
     return hmm.language_scores(_table(spark, tables_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's word use lies from the others' and from its language's."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
