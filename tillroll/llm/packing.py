@@ -20,6 +20,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tillroll.llm.common import map_batches, stored
 
@@ -86,25 +87,36 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
 
     ``tokenizer`` is a file of byte-pair ranks, ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR`` by
     default.  The ``.json`` file of the same name, if there is one, lists the tokens added to them, each
-    of which is one id wherever a text holds it.  A document is its text's ids and END; a null text is
-    an empty one.
+    of which is one id wherever a text holds it.  That file also serves texts with about a million
+    white-space characters in a row, which the faster encoder gives up on.  A document is its text's
+    ids and END; a null text is an empty one.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
         ranks = file.read()  # of fixed size; travels with the task's code
-    added, described = {}, os.path.splitext(path)[0] + ".json"
+    added, description, described = {}, None, os.path.splitext(path)[0] + ".json"
     if os.path.exists(described):
         with open(described, encoding="utf-8") as file:
-            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+            description = file.read()
+        added = {token["content"]: token["id"] for token in json.loads(description)["added_tokens"]}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = map(bytes.split, ranks.splitlines())
         ranks_of = {base64.b64decode(token): int(rank) for token, rank in pairs}
         encoding = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks=ranks_of, special_tokens=added)
+
+        def ids_of(text: str) -> list[int]:
+            try:
+                return encoding.encode(text, allowed_special="all")
+            except ValueError:  # its pattern matcher ran out of room
+                if description is None:
+                    raise
+                return Tokenizer.from_str(description).encode(text, add_special_tokens=False).ids
+
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), END], dtype="<u4")
+                ids = np.array([*ids_of(text.as_py() or ""), END], dtype="<u4")
                 first = (len(ids) - 1) % capacity + 1
                 starts = [0, *range(first, len(ids), capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)], strict=True)):
