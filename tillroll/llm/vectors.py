@@ -172,24 +172,20 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     ``n_links`` counts the other rows with at least this cosine, equal vectors among them;
     ``component_id`` is the smallest ``vec_id`` reachable over links, and that row is kept.
-    Vectors that are null, empty, zero or hold null or non-finite components link with nothing,
-    nor do those of another length than most; each is its own component.
+    Vectors that are null, empty, zero or hold null or non-finite components link with nothing.
+    Only vectors of one length can be compared, so each length has an index of its own.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    usable = rows.where(_usable(F.col("embedding")))
-    widths = usable.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if widths is None:
-        alone = F.col("vec_id").isNotNull()
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), alone.alias("kept"))
-    width = widths["width"]
-    nodes = usable.where(F.size("embedding") == width).groupBy("embedding")
+    nodes = rows.where(_usable(F.col("embedding"))).groupBy("embedding")
     nodes = nodes.agg(F.count("*").alias("weight"), F.min("vec_id").alias("least"))
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "vectors")
-    lists = min(MOST_LISTS, nodes.count() // PER_LIST + 1)
-    sample = nodes.select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE).toArrow()["embedding"].combine_chunks()
-    index = VectorIndex.fit(_unit(sample, width).astype(np.float32), lists)
-
-    links = stored(_links(nodes.select("node", "weight", "embedding"), index, width, cosine), "vector-links")
+    links = nodes.select("node", F.col("weight").alias("links"), F.col("node").alias("other")).limit(0)
+    for width, count in nodes.groupBy(F.size("embedding")).count().where("count > 1").collect():
+        alike = nodes.where(F.size("embedding") == width)
+        sample = alike.select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE).toArrow()["embedding"].combine_chunks()
+        index = VectorIndex.fit(_unit(sample, width).astype(np.float32), min(MOST_LISTS, count // PER_LIST + 1))
+        links = links.unionByName(_links(alike.select("node", "weight", "embedding"), index, width, cosine))
+    links = stored(links, "vector-links")
     groups = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
     found = nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(groups, "node", "left")
     found = found.withColumn("component", F.coalesce("component", "node"))
