@@ -51,11 +51,13 @@ def test_sources_meet_their_targets_to_the_word(docs):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_amounts(docs.repartition(5)).collect()))
 
 
-def test_mixed_documents_are_the_amounts_taken(docs, monkeypatch):
-    planned = mixing.mix_amounts(docs).agg(F.sum("taken")).first()[0]
+def test_mixed_documents_are_whole_and_near_the_amounts_taken(docs):
+    planned = {r.source: r for r in docs.select("doc_id", "source").distinct().join(mixing.mix_amounts(docs), "doc_id").groupBy("source").agg(F.sum("taken").alias("n"), F.max("size").alias("most")).collect()}
     mixed = mixing.mixed_documents(docs)
-    assert mixed.columns == docs.columns
-    assert mixed.agg(F.sum(mixing.size_in_words(F.col("text")))).first()[0] == planned
+    assert mixed.columns == docs.columns and mixed.exceptAll(docs.unionByName(docs)).isEmpty()
+    size = mixing.size_in_words(F.col("text"))
+    for source, words in mixed.groupBy("source").agg(F.sum(size)).collect():
+        assert abs(words - planned[source].n) <= planned[source].most / 2 + 2
 
 
 def test_small_blocks_and_shards_take_the_same_words(docs):

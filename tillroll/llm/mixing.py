@@ -248,15 +248,14 @@ def mix_amounts(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: a row per copy with the columns of ``docs``, each shard's rows in shuffled order.
 
-    A cut copy keeps its first words, as they stand in the text.
+    Texts stay whole: where a source meets its target inside a document, that copy is taken if at
+    least half of it was wanted, and left out otherwise.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     sized = with_size(docs.select("doc_id", "text", "source", row))
     plan = plan_mix(stored(sized.select("source", "size", "ticket"), "mix-sizes"))
-    taken = with_takes(sized.drop("doc_id"), plan).select("row", "text", "size", "ticket", F.posexplode("takes").alias("copy", "take"))
-    words = F.split(F.ltrim("text"), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    first = F.array_join(F.slice(words, 1, F.col("take.words").cast("int")), "")
-    text = F.when(F.col("take.words") < F.col("size"), first).otherwise(F.col("text"))
-    mixed = taken.select("row", text.alias("text"), "take.shard", F.xxhash64("ticket", "copy").alias("turn"))
+    taken = with_takes(sized.drop("doc_id", "text"), plan).select("row", "size", "ticket", F.posexplode("takes").alias("copy", "take"))
+    taken = taken.where(2 * F.col("take.words") >= F.col("size"))
+    mixed = taken.select("row", "take.shard", F.xxhash64("ticket", "copy").alias("turn"))
     mixed = mixed.repartition("shard").sortWithinPartitions("shard", "turn")
-    return mixed.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
+    return mixed.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
