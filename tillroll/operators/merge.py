@@ -14,10 +14,12 @@ the caller writes it to a new location.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.audits import Star
 from tillroll.schemas import (
     CUSTOMER_TABLE,
     DATE_TABLE,
@@ -25,6 +27,7 @@ from tillroll.schemas import (
     PRODUCT_TABLE,
     SALES_TABLE,
     SHIPPING_TABLE,
+    STAR_TABLES,
     TableSpec,
 )
 from tillroll.sources.feed import feed_order
@@ -131,6 +134,21 @@ def insert_missing_dates(target: DataFrame, source: DataFrame) -> DataFrame:
     return upsert(target, source, DATE_TABLE)
 
 
+def merge_changes(star: Star, batches: list[Star]) -> Star:
+    """The warehouse after ``batches``, each given as the tables it alone would make, oldest first.
+
+    A batch's own tables hold what its merge inserts and updates, so merging them all at once gives
+    what merging one after another would.
+    """
+    if not batches:
+        return star
+    tables = []
+    for spec in STAR_TABLES:
+        changes = [b.by_name()[spec.name].withColumn("_batch", F.lit(i)) for i, b in enumerate(batches)]
+        tables.append(upsert(star.by_name()[spec.name], reduce(DataFrame.unionByName, changes), spec, F.col("_batch")))
+    return Star(*tables)
+
+
 def late_corrections(stored: DataFrame, facts: DataFrame) -> DataFrame:
     """Fact lines that change the quantity or amount of a sale already stored.
 
