@@ -33,7 +33,7 @@ PARTS, TOP = 1_000_000_000, 200
 HASHED, SHARD = 2_000_000, 250_000
 
 #: Counts that a task holds before it hands them on, and cells of a source-by-term table.
-HELD, SLOTS, CELLS = 200_000, 16_000_000, 4_000_000
+HELD, SLOTS, CELLS = 200_000, 16_000_000, 500_000
 
 #: Letters in lower case; ASCII characters that are no letters become blanks.
 _LETTERS = bytes(c if c >= 128 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
