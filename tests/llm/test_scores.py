@@ -127,11 +127,13 @@ def test_odd_and_empty_tables(spark):
             assert rows.count() == docs.count()
 
 
-def test_documents_without_weighted_words_score_by_their_sentences():
+def test_only_sentences_with_telling_words_count():
     scorer = toxicity.SentenceScorer(toxicity.ToxicityModel({"grim": 4.0, "awful*": 3.0}, -3.0))
-    rest, mild = 1 / (1 + np.exp(3.0)), 1 / (1 + np.exp(0.0))
-    assert scorer.score("") == (0.0, 0, 0, 0.0)
+    mild, grim = 1 / (1 + np.exp(0.0)), 1 / (1 + np.exp(-1.0))
     # 'awful' alone is no beginning of a longer word, nor does 'pilgrims' hold the word 'grim'.
-    assert scorer.score("Awful. Pilgrims?")[0] == pytest.approx(1 - (1 - rest) ** 2)
-    assert scorer.score("One. Awfully so.") == pytest.approx((1 - (1 - rest) * (1 - mild), 4, 15, mild))
-    assert toxicity.SentenceScorer(toxicity.ToxicityModel({}, -20.0)).score("Grim.")[0] < 1e-6
+    for harmless in ("", "Awful. Pilgrims?", "Quite harmless. " * 20_000):
+        assert scorer.score(harmless) == (0.0, 0, 0, 0.0)
+    assert scorer.score("One. Awfully so.") == pytest.approx((mild, 4, 15, mild))
+    assert scorer.score("Awfully so. " * 20_000)[0] == pytest.approx(mild)  # said again, it is no news
+    assert scorer.score("Awfully so. Grim.")[0] == pytest.approx(1 - (1 - mild) * (1 - grim))
+    assert toxicity.SentenceScorer(toxicity.ToxicityModel({}, -20.0)).score("Grim.")[0] == 0

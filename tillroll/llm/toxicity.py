@@ -1,9 +1,10 @@
 """Toxicity by multiple-instance learning: documents are labelled, sentences are scored.
 
 A document is toxic if any of its sentences is.  Each sentence gets a probability from its words
-and word beginnings, and the document's is their noisy-or, 1 - prod(1 - p).  Training pushes the
-labels of documents down to the sentences that explain them, so the model also says where the
-offence is.
+and word beginnings, and the document's is their noisy-or, 1 - prod(1 - p).  Sentences without a
+telling word add nothing, nor do those that repeat the telling words of another, so long texts
+don't score higher for their length.  Training pushes the labels of documents down to the sentences
+that explain them, so the model also says where the offence is.
 """
 
 from __future__ import annotations
@@ -86,8 +87,8 @@ def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray, steps: int = 30
     at = {f: i for i, f in enumerate(names)}
     doc_of, sentence, feature = [], [], []
     for doc, text in enumerate(texts):
-        for words in _SENTENCE.findall(text):
-            known = [at[f] for f in _present(words) if f in at]
+        said = {frozenset(at[f] for f in _present(words) if f in at) for words in _SENTENCE.findall(text)}
+        for known in sorted(map(sorted, said - {frozenset()})):
             feature += known
             sentence += [len(doc_of)] * len(known)
             doc_of.append(doc)
@@ -113,7 +114,9 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     total = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     parts = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id")).limit(n) for t, n in ((1, TOXIC_DOCS), (0, OTHER_DOCS))]
     sample = docs.select("doc_id", "text").join(F.broadcast(parts[0].unionByName(parts[1])), "doc_id")
-    sample = sample.dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas()
+    # Of rows that share an id the longest text counts, so that reruns agree.
+    sample = sample.groupBy("doc_id", "toxic").agg(F.max(F.struct(F.length("text"), "text")).alias("row"))
+    sample = sample.select("doc_id", "toxic", "row.text").orderBy("doc_id").toPandas()
     toxic = sample["toxic"].to_numpy(dtype=bool)
     weight = np.where(toxic, total.get(1, 0) / max(toxic.sum(), 1), total.get(0, 0) / max((~toxic).sum(), 1))
     return fit(sample["text"].fillna("").tolist(), toxic, weight)
@@ -124,7 +127,6 @@ class SentenceScorer:
 
     def __init__(self, model: ToxicityModel, room: int = 200_000) -> None:
         self.model, self.room, self.known = model, room, {}
-        self.rest = 1 / (1 + math.exp(-model.bias))
         self.search = ahocorasick.Automaton()
         for feature in model.weights:
             self.search.add_word(feature.rstrip("*"), len(feature.rstrip("*")))
@@ -149,20 +151,17 @@ class SentenceScorer:
         return found
 
     def score(self, text: str) -> tuple[float, int, int, float]:
-        """Probability of the document; start, end and probability of its worst sentence."""
-        if not self._telling(text.lower()):  # all sentences score alike
-            first = _SENTENCE.search(text)
-            if first is None:
-                return 0.0, 0, 0, 0.0
-            return -math.expm1(len(_SENTENCE.findall(text)) * math.log1p(-self.rest)), *first.span(), self.rest
-        clean, worst = 0.0, (0.0, 0, 0)
-        for sentence in _SENTENCE.finditer(text):
+        """Probability of the document; start, end and probability of its worst sentence, if any tells something."""
+        clean, worst, said = 0.0, (0.0, 0, 0), set()
+        for sentence in _SENTENCE.finditer(text) if self._telling(text.lower()) else ():
             words = sentence[0].lower()
-            weight = sum(map(self._weight, set(_WORD.findall(words)))) if self._telling(words) else 0.0
-            p = 1 / (1 + math.exp(-min(self.model.bias + weight, 30))) if weight else self.rest
-            clean += math.log1p(-p)
-            if p > worst[0]:
-                worst = (p, *sentence.span())
+            telling = frozenset(w for w in set(_WORD.findall(words)) if self._weight(w)) if self._telling(words) else None
+            if telling and telling not in said:
+                said.add(telling)
+                p = 1 / (1 + math.exp(-min(self.model.bias + sum(map(self._weight, sorted(telling))), 30)))
+                clean += math.log1p(-p)
+                if p > worst[0]:
+                    worst = (p, *sentence.span())
         return -math.expm1(clean), worst[1], worst[2], worst[0]
 
 
@@ -170,7 +169,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document: ``doc_id``, ``held_out``, ``score``, ``predicted``, and the worst sentence.
 
     ``worst_start``, ``worst_end`` (code points) and ``worst_score`` locate the sentence most likely
-    to offend.  Null and empty texts score 0.  Without toxic examples every text scores near 0.
+    to offend.  Null and empty texts score 0, as do all without a telling word.  Without toxic examples every text scores near 0.
     """
     model = train(docs, labels)
 
