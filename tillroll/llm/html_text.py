@@ -31,12 +31,15 @@ _UNSEEN = frozenset("head script style noscript template title svg iframe object
 _HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements whose own text is in no block yet.
 _OUTER = frozenset("page html body".split())
+#: Elements that hold other blocks; where an article begins or ends, it is mostly with one of these.
+_FRAMES = frozenset("html body main article section div td th center aside header footer nav form".split())
 _NAMES = re.compile(r"[a-z]+")
 
 #: Markup: comments, scripts and other raw text as a whole, declarations, and tags with attributes.
+#: A tag that is never finished ends where the next begins, so that time stays in proportion to length.
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?:script|style|title|textarea|noscript)\b.*?(?:</(?:script|style|title|textarea|noscript)\s*>|\Z)"""
-    r"""|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
+    r"""|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)(?:>|(?=<)|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
@@ -46,7 +49,7 @@ class PageTree:
     """Block elements in page order: ``parent``, ``seen`` (features), and ``runs`` of text with their block."""
 
     def __init__(self, html: str) -> None:
-        self.parent, self.seen, self.marks = [-1], [["tag:page"]], [None]
+        self.parent, self.seen, self.marks, self.frame = [-1], [["tag:page"]], [None], [True]
         self.runs: list[list] = []
         self.chars, self.linked = [0], [0]
         self.open, self.depth = [("page", 0)], Counter()
@@ -89,6 +92,7 @@ class PageTree:
             self.links += 1
 
     def _block(self, features: list[str], mark: str | None = None) -> int:
+        self.frame.append(features[0][4:] in _FRAMES or self.open[-1][0] in _OUTER)
         self.parent.append(self.open[-1][1])
         self.seen.append(features)
         self.marks.append(mark)
@@ -134,40 +138,40 @@ class PageTree:
 
 
 class ContentModel:
-    """Log potentials: of the root, between parent and child, and of each feature."""
+    """Log potentials: between parent and child, apart for frames and other blocks, and of each feature."""
 
     def __init__(self, pages: tuple[str, ...] = PAGES) -> None:
-        edges, features, blocks = np.ones((2, 2)), Counter(), np.zeros(2)
+        edges, features, blocks = np.ones((2, 2, 2)), Counter(), np.zeros(2)
         for page in pages:
             tree = PageTree(page)
             label = [0]
-            for parent, mark in zip(tree.parent[1:], tree.marks[1:], strict=True):
+            for parent, mark, frame in zip(tree.parent[1:], tree.marks[1:], tree.frame[1:], strict=True):
                 label.append({"content": 1, "noise": 0}.get(mark, label[parent]))
-                edges[label[parent], label[-1]] += 1
+                edges[int(frame), label[parent], label[-1]] += 1
             for y, seen in zip(label, tree.seen, strict=True):
                 blocks[y] += 1
                 features.update((f, y) for f in seen)
-        self.edges = np.log(edges / edges.sum(axis=1, keepdims=True)).tolist()
+        self.edges = np.log(edges / edges.sum(axis=2, keepdims=True)).tolist()
         known = {f for f, _ in features}
-        self.features = {f: [float(np.log((features[f, y] + 0.2) / (blocks[y] + 1))) for y in (0, 1)] for f in known}
+        self.features = {f: [float(np.log((features[f, y] + 0.05) / (blocks[y] + 1))) for y in (0, 1)] for f in known}
 
     def marginals(self, tree: PageTree) -> list[float]:
         """Probability that each block is content, by one pass up the tree and one down."""
-        (e00, e01), (e10, e11) = self.edges
+        edges = [self.edges[frame] for frame in tree.frame]
         own = []
         for seen in tree.seen:
             known = [self.features[f] for f in seen if f in self.features]
             own.append([sum(f[0] for f in known), sum(f[1] for f in known)])
         n, up = len(own), [(0.0, 0.0)] * len(own)
         for i in range(n - 1, 0, -1):  # children stand behind their parents
-            a, b = own[i]
+            (a, b), ((e00, e01), (e10, e11)) = own[i], edges[i]
             up[i] = (_add(e00 + a, e01 + b), _add(e10 + a, e11 + b))
             own[tree.parent[i]][0] += up[i][0]
             own[tree.parent[i]][1] += up[i][1]
         belief = [tuple(own[0])] + [(0.0, 0.0)] * (n - 1)
         belief[0] = (own[0][0], own[0][1] - 20.0)  # the page as a whole is no article
         for i in range(1, n):
-            p, q = belief[tree.parent[i]]
+            (p, q), ((e00, e01), (e10, e11)) = belief[tree.parent[i]], edges[i]
             p, q = p - up[i][0], q - up[i][1]
             a, b = own[i][0] + _add(p + e00, q + e10), own[i][1] + _add(p + e01, q + e11)
             top = max(a, b)

@@ -38,4 +38,20 @@ PAGES = (
     themselves, so leave the paste in its tin.</p></div><div class="related recommended links"><h3>You may also like</h3><p>Ten tools that every gardener should own this
     spring.</p><a href="/t">See them</a></div><div class="sponsored ads advertisement"><p>Grow more with our liquid feed, now in larger bottles.</p></div><aside><p>Our gardener answers
     your questions every Friday.</p></aside><div class="popup modal consent"><p>Please agree to our terms before you read on.</p></div></body></html>""",
+    """<html><body><table><tr><td><a href="/">Home</a> <a href="/n">News</a> <a href="/c">Contact</a></td></tr></table><table><tr><td><a href="/1">Boats</a><br><a href="/2">Nets</a></td>
+    <td content><h1>Mending a net</h1><p>Lay the net flat and cut the torn meshes back to whole knots, so that the hole has clean edges on every side.</p><p>Then tie.</p><ul><li>A needle</li>
+    <li>Tarred twine</li></ul><p>Pull each knot tight before you go on to the next, or the mesh will slip when the catch is heavy.</p></td></tr></table><table><tr><td>Copyright 2003</td><td>Last changed in May</td><td>Write to us</td></tr></table></body></html>""",
+    """<html><body><header><a href="/">Daily Loaf</a></header><article content><h1>Bread without a machine</h1><p>Flour, water, salt and time are all that a good loaf wants, and of these time is the one that
+    most people leave out.</p><ol><li>Mix</li><li>Wait</li></ol><ul><li>Rye</li><li>Wheat</li></ul><p>Bake it hot.</p><div class="comments" noise><h3>Comments</h3><div class="comment"><p>Mine was flat, but the second one rose well and my
+    neighbours asked for more of it.</p></div><p>Thank you for this, I will try it on Sunday.</p></div></article><footer>All rights reserved.</footer></body></html>""",
+    """<html><body><div class="top"><a href="/">Forum</a></div><main content><h1>A week on the canal</h1><p>We hired the boat in May, when the locks are quiet and the banks are full of young birds.</p><ul><li>Seven days</li><li>Forty
+    locks</li></ul><p>Bring boots.</p><section class="responses" noise><h2>Responses</h2><p>We did the same trip last year and can only recommend it to everybody who likes to go slowly.</p><ul><li>Lovely pictures, thank you for
+    them</li></ul></section><section class="reader-comments discussion" id="responses" noise><p>How much was the boat for the whole week, if you don't mind my asking?</p></section></main></body></html>""",
+    """<html><body><nav><a href="/">Home</a></nav><article content><h1>The night train</h1><p>It leaves at ten and arrives before the bakers open, and in between there is nothing to do but sleep or look.</p>
+    <div class="share social" noise><a href="/s">Share this</a></div><p>I looked.</p><aside class="related" noise><p>Three more journeys that you can make without an aeroplane this year.</p></aside><p>Near the border the
+    heating failed and the guard brought blankets.</p><div class="newsletter signup" noise><p>Get a new journey by mail every other Friday.</p></div><div class="responses" noise><h3>Four responses</h3><p>The blankets are still
+    the same ones, I can promise you that.</p><div class="response reply"><p>So is the guard.</p></div></div><section id="responses" class="discussion replies" noise><h2>Discussion</h2><p>Does it still stop at the lake in
+    winter?</p><p>It does, but only if you tell the guard before midnight.</p></section></article><footer>Imprint</footer></body></html>""",
+    """<html><body><div class="page"><div class="article" content><h1>Keeping bees in a city</h1><p>Cities are warm and full of flowers that nobody sprays, so bees do better there than in many fields.</p><p>Ask your neighbours
+    first.</p><section class="responses" noise><p>Mine asked for honey, which seemed fair to all of us.</p></section><div id="comments" class="comment-list" noise><p>How high should the hive stand above the street?</p></div></div></div></body></html>""",
 )
