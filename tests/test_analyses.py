@@ -18,7 +18,7 @@ from tillroll.operators.modelling import ModelRules
 from tillroll.operators.repair import REPEATED, repair, with_broken_rules
 from tillroll.operators.reports import sales_trend
 from tillroll.plans.repair_run import repair_warehouse
-from tillroll.schemas import SALES_TABLE
+from tillroll.schemas import SALES_TABLE, STAR_TABLES
 from tillroll.session import new_run_dir
 from tillroll.sources.warehouse import empty_star, read_star
 
@@ -155,3 +155,34 @@ def test_every_broken_rule_of_a_fact_is_named(spark, sf0001):
         (good["sale_id"], q, [REPEATED], 1), (good["sale_id"], q + 1, [REPEATED], 1),
         ("x", 0, ["check:quantity_ordered_positive", "not_null:payment_id"], 1), ("y", q, ["date_range", "orphan_customer_id"], 1),
     ])
+
+
+def test_changed_rows_bring_a_copy_up_to_date(spark, sf0001):
+    from tillroll.plans import jobs
+
+    listed = jobs.warehouse_changes(spark, sf0001).collect()
+    assert len({(r.table_name, r.row_key) for r in listed}) == len(listed)
+    old, new = jobs._star(spark, sf0001).by_name(), jobs._loaded_star(spark, sf0001).by_name()
+    for spec in STAR_TABLES:
+        changed = {r.row_key: r for r in listed if r.table_name == spec.name}
+        before, after = ({}, {})
+        for r in old[spec.name].collect():
+            before.setdefault(str(r[spec.key]), []).append(r)
+        for r in new[spec.name].collect():
+            after[str(r[spec.key])] = r
+        for key, row in after.items():
+            stored = before.get(key, [])
+            if stored == [row]:
+                assert key not in changed
+            else:
+                differing = [c for c in spec.columns if any(s[c] != row[c] for s in stored)]
+                assert changed[key].change == ("update" if stored else "insert")
+                assert changed[key].changed_columns == (",".join(differing) if stored else None)
+        assert set(changed) <= set(after)
+
+
+def test_no_change_is_listed_after_loading_again(spark, sf0001):
+    star = read_star(spark, sf0001)
+    for spec in STAR_TABLES[:3]:
+        rows = star.by_name()[spec.name]
+        assert restatement.table_changes(rows, rows, spec).isEmpty()

@@ -7,7 +7,7 @@ themselves, and very large orders mostly just answer whether they hold a pair fo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import stored
@@ -52,6 +52,24 @@ def product_affinity(sales: DataFrame, least_shared: int = 2, block: int = BLOCK
     )
 
 
+def product_recommendations(sales: DataFrame, most: int = 10, least_shared: int = 2) -> DataFrame:
+    """Up to ``most`` products per customer that they haven't bought, by what is bought with their purchases.
+
+    A candidate's score is the highest confidence from any product the customer bought to it.
+    """
+    pairs = stored(product_affinity(sales, least_shared), "product-pairs")
+    links = pairs.select(F.col("product_a").alias("bought"), F.col("product_b").alias("product_id"), F.col("confidence_a_to_b").alias("score"))
+    links = links.unionByName(
+        pairs.select(F.col("product_b").alias("bought"), F.col("product_a").alias("product_id"), F.col("confidence_b_to_a").alias("score"))
+    )
+    owned = stored(sales.select("customer_id", "product_id").dropna().distinct(), "customer-products")
+    scored = owned.withColumnRenamed("product_id", "bought").join(links, "bought")
+    scored = scored.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    new = scored.join(owned, ["customer_id", "product_id"], "left_anti").withColumn("position", F.row_number().over(best))
+    return new.where(F.col("position") <= most).select("customer_id", "position", "product_id", "score")
+
+
 def _pairs(items: DataFrame, block: int) -> DataFrame:
     """Orders shared per pair of products; an order of ``size`` above ``block`` is paired part by part."""
     parts = F.ceil(F.col("size") / block).cast("int")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,3 +82,17 @@ def location_history(stored_customers: DataFrame, lines: DataFrame) -> DataFrame
         "valid_from",
         F.lead("valid_from").over(order).alias("valid_to"),
     )
+
+
+def erase_inactive(customers: DataFrame, sales: DataFrame, cutoff: dt.date, replacement: str = "erased") -> DataFrame:
+    """The customer table without the personal data of customers inactive since ``cutoff``.
+
+    Inactive ones without any sale go.  Those with sales keep their id, place and creation time, which
+    facts and reports refer to; names and e-mail become ``replacement`` and the phone null.
+    """
+    last = sales.groupBy("customer_id").agg(F.max("sale_date").alias("_last"), F.lit(True).alias("_sold"))
+    rows = customers.join(last, "customer_id", "left")
+    active = (F.col("created_at") >= F.lit(cutoff)) | F.col("created_at").isNull() | F.coalesce(F.col("_last") >= F.lit(cutoff), F.lit(False))
+    erased = {"first_name": F.lit(replacement), "last_name": F.lit(replacement), "email": F.lit(replacement), "phone": F.lit(None)}
+    rows = rows.where(active | F.col("_sold"))
+    return rows.select(*[F.when(active, F.col(c)).otherwise(erased[c]).alias(c) if c in erased else c for c in customers.columns])

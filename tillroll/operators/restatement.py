@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.merge import merge_outcome
+from tillroll.functions.money import tax_on
+from tillroll.operators.merge import merge_outcome, upsert
 from tillroll.operators.modelling import ModelRules
-from tillroll.schemas import SALES_TABLE
+from tillroll.schemas import SALES_TABLE, TableSpec
 from tillroll.sources.feed import feed_order
 
 REVENUE = "decimal(20,2)"
@@ -59,6 +60,59 @@ def _amounts(rows: DataFrame, day: str = "sale_date", **amounts: Column) -> Data
     return rows.groupBy(F.date_format(day, "yyyy-MM").alias("sale_month")).agg(*sums)
 
 
+def with_due_tax(sales: DataFrame) -> DataFrame:
+    """One fact per sale key, with ``due_tax``, the tax on its present amount, and whether it is ``misstated``."""
+    kept = upsert(sales, sales.limit(0), SALES_TABLE)
+    due = tax_on(F.col("total_sale_amount").cast("double"))
+    return kept.withColumn("due_tax", due).withColumn("misstated", ~F.col("total_tax").eqNullSafe(F.col("due_tax")))
+
+
+def tax_restatement(taxed: DataFrame, payments: DataFrame) -> DataFrame:
+    """Declared and due tax per sale month and billing country, from facts :func:`with_due_tax`.
+
+    A load corrects the amount of a known sale but not its tax, so declared tax can be stale.
+    """
+    totals = taxed.groupBy("payment_id", F.date_format("sale_date", "yyyy-MM").alias("sale_month")).agg(
+        F.count("*").alias("sales"), F.count_if("misstated").alias("wrong"), F.sum("total_tax").alias("declared"), F.sum("due_tax").alias("due")
+    )
+    placed = totals.join(payments.select("payment_id", "billing_country"), "payment_id", "left")
+    declared, due = (F.coalesce(F.sum(c), F.lit(0)).cast(REVENUE) for c in ("declared", "due"))
+    return placed.groupBy("sale_month", "billing_country").agg(
+        F.sum("sales").alias("total_sales"),
+        F.sum("wrong").alias("misstated_sales"),
+        declared.alias("declared_tax"),
+        due.alias("due_tax"),
+        (due - declared).cast(REVENUE).alias("tax_difference"),
+    )
+
+
+def table_changes(stored: DataFrame, new: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of ``new`` that aren't exactly what is stored, with ``change`` and ``changed_columns``.
+
+    A key without a stored row is an ``insert``, any other an ``update`` that lists the columns in which some
+    stored row differs.  The list is empty where repeated rows merely become one.
+    """
+    key, others = spec.key, [c for c in spec.columns if c != spec.key]
+    both = stored.select(*spec.columns).unionByName(new.select(key, F.struct(*others).alias("_new")), allowMissingColumns=True)
+    old = F.col("_new").isNull()
+    # A column is unchanged if its smallest and largest stored values are the new one and none is missing.
+    aggs = [F.max("_new").alias("_new"), F.count_if(old).alias("_rows")]
+    for c in others:
+        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_n_{c}")]
+    grouped = both.groupBy(key).agg(*aggs)
+
+    def differs(c: str) -> Column:
+        now, filled = F.col(f"_new.{c}"), F.col(f"_n_{c}")
+        same = (filled == F.col("_rows")) & (F.col(f"_min_{c}") == now) & (F.col(f"_max_{c}") == now)
+        return F.when(now.isNull(), filled > 0).otherwise(~F.coalesce(same, F.lit(False)))
+
+    changed = F.array_join(F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in others])), ",")
+    grouped = grouped.withColumn("change", F.when(F.col("_rows") == 0, "insert").otherwise("update"))
+    grouped = grouped.withColumn("changed_columns", F.when(F.col("_rows") > 0, changed))
+    listed = grouped.where("_rows <> 1 or changed_columns <> ''")
+    return listed.select(*[key if c == key else f"_new.{c}" for c in spec.columns], "change", "changed_columns")
+
+
 def restated_shipping(shipping: DataFrame, rules: ModelRules) -> DataFrame:
     """The shipping table with carrier, service level and warehouse as ``rules`` give them.
 

@@ -113,7 +113,37 @@ SELECT stock AS product_id, count(*) AS total_sales, count(amount) AS returned_s
        round(100.0 * count(amount) / count(*), 2) AS return_percentage, coalesce(sum(amount), 0) AS returned_amount
 FROM sales GROUP BY stock"""
 
+TAX_RESTATEMENT = f"""
+WITH {FLAGGED_LINES},
+taxed AS (SELECT *, CAST(printf('%.2f', total_sale_amount::DOUBLE * 0.05) AS DECIMAL(10,2)) AS due FROM stored_sales)
+SELECT strftime(sale_date, '%Y-%m') AS sale_month, billing_country, count(*) AS total_sales,
+       count(*) FILTER (total_tax IS DISTINCT FROM due) AS misstated_sales, sum(total_tax) AS declared_tax, sum(due) AS due_tax,
+       sum(due) - sum(total_tax) AS tax_difference
+FROM taxed LEFT JOIN wh_payments USING (payment_id) GROUP BY ALL"""
+
+PRODUCT_RECOMMENDATIONS = f"""
+WITH pairs AS ({PRODUCT_AFFINITY}),
+links AS (SELECT product_a AS x, product_b AS y, confidence_a_to_b AS c FROM pairs UNION ALL SELECT product_b, product_a, confidence_b_to_a FROM pairs),
+owned AS (SELECT DISTINCT customer_id, product_id FROM wh_sales),
+scored AS (
+  SELECT customer_id, y AS product_id, max(c) AS score FROM owned JOIN links ON x = product_id
+  WHERE (customer_id, y) NOT IN (SELECT (customer_id, product_id) FROM owned) GROUP BY ALL)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS position, product_id, score
+FROM scored QUALIFY position <= 10"""
+
+CUSTOMER_ERASURE = """
+WITH c AS (
+  SELECT *, created_at < DATE '2024-01-01' AND customer_id NOT IN (SELECT customer_id FROM wh_sales WHERE sale_date >= DATE '2024-01-01') AS idle,
+         customer_id IN (SELECT customer_id FROM wh_sales) AS sold
+  FROM wh_customers)
+SELECT customer_id, CASE WHEN idle THEN 'erased' ELSE first_name END AS first_name, CASE WHEN idle THEN 'erased' ELSE last_name END AS last_name,
+       CASE WHEN idle THEN 'erased' ELSE email END AS email, CASE WHEN NOT idle THEN phone END AS phone, country, region, created_at
+FROM c WHERE sold OR NOT idle"""
+
 ANALYSIS_SQL = {
+    "tax_restatement": TAX_RESTATEMENT,
+    "product_recommendations": PRODUCT_RECOMMENDATIONS,
+    "customer_erasure": CUSTOMER_ERASURE,
     "sales_trend": SALES_TREND,
     "customer_segments": CUSTOMER_SEGMENTS,
     "customer_location_history": CUSTOMER_LOCATION_HISTORY,

@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, customers, explore, merge, modelling, profiling, reports, restatement, validation
+from tillroll.operators import affinity, cleaning, customers, explore, merge, modelling, profiling, reports, restatement, validation
 from tillroll.operators import audits as audit_ops
-from tillroll.operators.affinity import product_affinity as affinity_of
 from tillroll.operators.audits import Star
 from tillroll.plans import load as load_plan
 from tillroll.plans.audit_run import run_audits
@@ -33,7 +33,15 @@ from tillroll.session import job_dir, new_run_dir, stored
 from tillroll.sources.feed import read_feed_table, typed_feed
 from tillroll.sources.quarantine import write_quarantine
 from tillroll.sources.warehouse import read_star, read_table, table_path
-from tillroll.schemas import CUSTOMER_TABLE, DATE_TABLE, PAYMENT_TABLE, PRODUCT_TABLE, SALES_TABLE, SHIPPING_TABLE
+from tillroll.schemas import (
+    CUSTOMER_TABLE,
+    DATE_TABLE,
+    PAYMENT_TABLE,
+    PRODUCT_TABLE,
+    SALES_TABLE,
+    SHIPPING_TABLE,
+    STAR_TABLES,
+)
 
 log = logging.getLogger(__name__)
 
@@ -150,14 +158,15 @@ def feed_quarantine(spark: SparkSession, tables: str) -> DataFrame:
         obs, F.count(F.lit(1)).alias("input_rows"), F.count_if(F.col("valid")).alias("retained_rows")
     )
     path = job_dir(spark, "feed_quarantine")
-    write_quarantine(validation.rejected_lines(observed), path, replace=True)
+    rejected = stored(validation.rejected_lines(observed), "feed_quarantine")  # rules run once
+    write_quarantine(rejected, path, replace=True)
     m = obs.get
     log.info(
         "quarantine: %s input, %s retained, %s quarantined -> %s",
         m.get("input_rows"), m.get("retained_rows"),
         int(m.get("input_rows", 0)) - int(m.get("retained_rows", 0)), path,
     )
-    return validation.rejected_lines(flagged)
+    return rejected
 
 
 # ---------------------------------------------------------------- modelling
@@ -253,6 +262,35 @@ def rule_change_impact(
     return restatement.rule_change_impact(star.sales, old, new)
 
 
+def warehouse_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """What the daily load adds or alters in each table, so that copies can follow without reloading.
+
+    The complete new rows of the listed keys are written to a new location, one table each.
+    """
+    old, root = _star(spark, tables), new_run_dir(spark, "warehouse_changes")
+    batch = load_plan.model_batch(stored(_valid(spark, tables), "warehouse_changes"))  # rules run once
+    new = load_plan.merge_batch(old, batch, LOADED_AT).by_name()
+    changes = {t: restatement.table_changes(old.by_name()[t.name], new[t.name], t) for t in STAR_TABLES}
+    run_all({t.name: lambda t=t, rows=rows: rows.write.parquet(table_path(root, t.name)) for t, rows in changes.items()})
+    listed = [
+        spark.read.parquet(table_path(root, t.name)).select(
+            F.lit(t.name).alias("table_name"), F.col(t.key).cast("string").alias("row_key"), "change", "changed_columns"
+        )
+        for t in STAR_TABLES
+    ]
+    return reduce(DataFrame.unionByName, listed)
+
+
+def tax_restatement(spark: SparkSession, tables: str) -> DataFrame:
+    """Declared and due tax per month and country; misstated sales and corrected facts are written to a new location."""
+    star, root = _star(spark, tables), new_run_dir(spark, "tax_restatement")
+    taxed = stored(restatement.with_due_tax(star.sales), "tax_restatement")
+    taxed.where("misstated").write.parquet(f"{root}/misstated")
+    corrected = taxed.withColumn("total_tax", F.col("due_tax")).select(*SALES_TABLE.columns)
+    corrected.write.parquet(table_path(root, SALES_TABLE.name))
+    return restatement.tax_restatement(taxed, star.payments)
+
+
 def late_corrections(spark: SparkSession, tables: str) -> DataFrame:
     """Feed lines that change a stored sale's quantity or amount, with how late they came."""
     facts = modelling.sale_fact(_valid(spark, tables))
@@ -388,7 +426,24 @@ def customer_location_history(spark: SparkSession, tables: str) -> DataFrame:
 
 def product_affinity(spark: SparkSession, tables: str) -> DataFrame:
     """Products that are bought together in two or more orders, and how far beyond chance."""
-    return affinity_of(read_table(spark, tables, SALES_TABLE))
+    return affinity.product_affinity(read_table(spark, tables, SALES_TABLE))
+
+
+def product_recommendations(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten products for every customer that they haven't bought yet."""
+    return affinity.product_recommendations(read_table(spark, tables, SALES_TABLE))
+
+
+def customer_erasure(spark: SparkSession, tables: str, cutoff: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """The customer table without personal data of customers inactive since ``cutoff``, written to a new location."""
+    star, root = _star(spark, tables), new_run_dir(spark, "customer_erasure")
+    output = table_path(root, CUSTOMER_TABLE.name)
+    customers.erase_inactive(star.customers, star.sales, cutoff).write.parquet(output)
+    erased = read_table(spark, root, CUSTOMER_TABLE)
+    gone = star.customers.join(erased, "customer_id", "left_anti")
+    if not gone.join(star.sales, "customer_id", "left_semi").isEmpty():
+        raise ValueError(f"facts would lose their customer: {output} must not be used")
+    return erased
 
 
 def report_export(spark: SparkSession, tables: str) -> DataFrame:
@@ -436,7 +491,7 @@ def referenced_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 def warehouse_audit(spark: SparkSession, tables: str) -> DataFrame:
     """All integrity audits (plus the declared-rule audit), saved; returns the violation counts."""
-    result = run_audits(_star(spark, tables), new_run_dir(spark, "warehouse_audit"), AS_OF, LAUNCH)
+    result = run_audits(_star(spark, tables), new_run_dir(spark, "warehouse_audit"), AS_OF, LAUNCH, audited=tables)
     return result.violations
 
 
