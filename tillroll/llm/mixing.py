@@ -27,7 +27,7 @@ WEIGHTS = (3.0, 1.0, 2.0)
 SHARE, MOST = 1.5, 2
 
 #: Aimed size of a block and of an output shard, in words.
-BLOCK_WORDS, SHARD_WORDS = 1_000_000, 16_000_000
+BLOCK_WORDS, SHARD_WORDS = 1_000_000, 4_000_000
 
 _SEED = 20_011
 

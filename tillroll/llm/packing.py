@@ -20,7 +20,6 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillroll.llm.common import map_batches, stored
 
@@ -97,8 +96,9 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     added, description, described = {}, None, os.path.splitext(path)[0] + ".json"
     if os.path.exists(described):
         with open(described, encoding="utf-8") as file:
-            description = file.read()
-        added = {token["content"]: token["id"] for token in json.loads(description)["added_tokens"]}
+            text = file.read()
+        added = {token["content"]: token["id"] for token in json.loads(text)["added_tokens"]}
+        description = zlib.compress(text.encode())  # seldom needed, so it travels small
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = map(bytes.split, ranks.splitlines())
@@ -111,7 +111,9 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
             except ValueError:  # its pattern matcher ran out of room
                 if description is None:
                     raise
-                return Tokenizer.from_str(description).encode(text, add_special_tokens=False).ids
+                from tokenizers import Tokenizer  # loaded by the few tasks that need it
+
+                return Tokenizer.from_str(zlib.decompress(description).decode()).encode(text, add_special_tokens=False).ids
 
         for batch in batches:
             rows = []
