@@ -70,6 +70,30 @@ def test_small_blocks_and_shards_take_the_same_words(docs):
         assert abs(r.n - r.target) <= 2
 
 
+def test_the_tree_decides_which_documents_are_taken(docs, monkeypatch):
+    def taken():
+        rows = mixing.mix_amounts(docs.where("doc_id is not null")).collect()
+        per_source = {}
+        for r in rows:
+            per_source.setdefault((r.source_size, r.target), []).append(r.taken)
+        assert all(r.taken <= 2 * r.size for r in rows)
+        assert all(abs(sum(words) - key[1]) <= 2 for key, words in per_source.items())
+        return sorted((r.doc_id, r.taken) for r in rows)
+
+    drawn = taken()
+    least = lambda total, marked, drawn, chance: F.greatest(F.lit(0), drawn - (total - marked)).cast("long")
+    monkeypatch.setattr(mixing, "hypergeometric", least)
+    assert taken() != drawn
+
+
+def test_shards_draw_their_quotas_without_repeats(spark):
+    quotas = spark.createDataFrame([(1, 50, 1, 9, 20), (2, 7, 0, 9, 3), (3, 5, 2, 0, 0)], "at int, slots long, passes long, open long, last long")
+    rows = mixing._dealt(quotas, 3).collect()
+    assert len({(r.at, r.slot, r["pass"]) for r in rows}) == len(rows) == 100 + 7 + 10
+    drawn = {at: sum(r.at == at and not r.spare for r in rows) for at in (1, 2, 3)}
+    assert drawn == {1: 70, 2: 3, 3: 10}
+
+
 def test_hypergeometric_follows_the_exact_distribution(spark):
     total, marked, drawn = 30, 12, 9
     ways = [math.comb(marked, k) * math.comb(total - marked, drawn - k) / math.comb(total, drawn) for k in range(drawn + 1)]

@@ -3,9 +3,9 @@
 Every source is cut into blocks of documents and gets an exact quota of block draws.  The draws
 are divided among the output shards by a binary tree: each node splits its vector of per-source
 draws in two halves with a multivariate hypergeometric draw, which is what shuffling all draws
-and cutting them in half would give, without shuffling anything.  A shard then takes the next
-blocks of each source's permuted order, so no block is drawn twice by accident, and orders its
-documents locally.
+and cutting them in half would give, without shuffling anything.  A shard then draws as many
+blocks from its own stretch of each source's permuted order, so no block is drawn twice by
+accident, and orders its documents locally.  What the mix takes follows from these draws.
 
 Everything is built from DataFrame and SQL functions.  Texts are read once to count words; the
 plan itself works on one row per block, source or shard.
@@ -29,6 +29,12 @@ SHARE, MOST = 1.5, 2
 #: Aimed size of a block and of an output shard, in words.
 BLOCK_WORDS, SHARD_WORDS = 1_000_000, 4_000_000
 
+#: Blocks of a source and levels of the tree at least, so that small corpora are mixed alike.
+FEWEST_BLOCKS, FEWEST_LEVELS = 64, 3
+
+#: Level from which the nodes of the tree are spread over this many tasks.
+_SPREAD_LEVEL, _SPREAD_TASKS = 10, 256
+
 _SEED = 20_011
 
 
@@ -127,6 +133,8 @@ def split_quotas(quotas: DataFrame, levels: int) -> DataFrame:
     """
     nodes = quotas.select(F.lit(0).cast("long").alias("shard"), "sources", "draws")
     for level in range(levels):
+        if level == _SPREAD_LEVEL:
+            nodes = nodes.repartition(_SPREAD_TASKS, "shard")
         right = F.zip_with("draws", "left", lambda a, b: a - b)
         halves = F.array(
             F.struct((F.col("shard") * 2).alias("shard"), F.col("left").alias("draws")),
@@ -161,28 +169,70 @@ def plan_mix(
 ) -> MixPlan:
     """Plan the mix of documents given by ``source``, ``size`` and ``ticket`` (see ``with_size``)."""
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    blocks = F.greatest(F.ceil(F.col("source_size") / block_words), F.lit(1)).cast("long")
+    blocks = F.greatest(F.ceil(F.col("source_size") / block_words), F.lit(FEWEST_BLOCKS)).cast("long")
     sources = stored(source_targets(sources, weights, share, most).withColumn("blocks", blocks), "mix-sources")
     placed = _placed(sized.select("source", "size", "ticket"), sources)
 
-    # Whole passes over a source draw all its blocks.  The last pass draws blocks in order until
-    # the target is met, usually within a block: ``rest`` is what it takes there.
     filled = placed.groupBy("at", "block").agg(F.sum("size").alias("words")).where("words > 0")
-    earlier = Window.partitionBy("at").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    filled = filled.join(sources.select("at", "source_size", "target"), "at")
-    filled = filled.withColumn("passes", F.floor(F.round("target") / F.col("source_size")).cast("long"))
-    rest = F.round("target").cast("long") - F.col("passes") * F.col("source_size")
-    rest = rest - F.coalesce(F.sum("words").over(earlier), F.lit(0))
-    filled = filled.withColumn("rest", F.least("words", F.greatest(rest, F.lit(0))))
-    filled = stored(filled.select("at", "block", "words", "passes", "rest"), "mix-blocks")
-
-    draws = filled.withColumn("draws", F.col("passes") + F.when(F.col("rest") > 0, 1).otherwise(0)).where("draws > 0")
-    draws = draws.select("at", "block", F.explode(F.sequence(F.lit(1).cast("long"), "draws")).alias("pass"))
+    permuted = Window.partitionBy("at").orderBy(F.xxhash64(F.lit(_SEED), "at", "block"), "block")
+    filled = stored(filled.withColumn("slot", F.row_number().over(permuted).cast("long") - 1), "mix-blocks")
+
     words = sources.agg(F.sum("target")).first()[0] or 0
-    draws = _dealt(draws, levels=int(words // shard_words).bit_length())
-    draws = draws.groupBy("at", "block").agg(F.array_sort(F.collect_list(F.struct("pass", "shard"))).alias("draws"))
-    planned = filled.select("at", "block", "passes").join(draws, ["at", "block"])
-    return MixPlan(sources, stored(planned.join(_cuts(placed, filled), ["at", "block"], "left"), "mix-plan"))
+    levels = max(int(words // shard_words).bit_length(), FEWEST_LEVELS)
+    draws = _dealt(_quotas(filled, sources), levels).join(filled, ["at", "slot"])
+    # The blocks a shard drew come first.  Blocks differ in size, so the last of them may be cut or
+    # left out, or spare ones used, until the source meets its target: ``rest`` is what is taken there.
+    last_pass = F.col("pass") > F.col("passes")
+    order = Window.partitionBy("at", last_pass).orderBy("spare", "slot", "pass")
+    before = F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("words")
+    rest = F.least("words", F.greatest(F.col("open") - before, F.lit(0)))
+    draws = draws.withColumn("rest", F.when(last_pass, rest)).where("rest is null or rest > 0")
+    planned = draws.groupBy("at", "block", "words", "passes").agg(
+        F.max("rest").alias("rest"), F.array_sort(F.collect_list(F.struct("pass", "shard"))).alias("draws")
+    )
+    planned = stored(planned, "mix-draws")
+    cuts = _cuts(placed, planned)
+    return MixPlan(sources, stored(planned.drop("words", "rest").join(cuts, ["at", "block"], "left"), "mix-plan"))
+
+
+def _quotas(filled: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per source: its ``slots`` (blocks with words), and how its target is drawn from them.
+
+    Whole ``passes`` draw every block.  One more pass draws ``last`` blocks for the ``open`` words.
+    """
+    target, size = F.round("target").cast("long"), F.col("source_size")
+    quotas = filled.groupBy("at").agg(F.count("*").alias("slots")).join(sources, "at")
+    quotas = quotas.withColumn("passes", F.floor(target / size).cast("long"))
+    quotas = quotas.withColumn("open", target - F.col("passes") * size)
+    last = F.least("slots", F.ceil(F.col("open") * F.col("slots") / size).cast("long"))
+    return stored(quotas.select("at", "slots", "passes", "open", last.alias("last")), "mix-quotas")
+
+
+def _dealt(quotas: DataFrame, levels: int) -> DataFrame:
+    """The blocks that each shard draws: ``at``, ``slot``, ``pass``, ``shard``, and ``spare`` ones.
+
+    The tree decides how many blocks of each source a shard draws.  Shards draw them one after
+    another from the permuted order.  In the last pass, which needs only some of the blocks, a
+    shard's stretch of that order is as long as its draws are many; it draws the first blocks of
+    the stretch and leaves the others spare.  So no block is drawn twice in a pass, and which
+    blocks are left out follows from the tree.
+    """
+    whole = F.col("passes") * F.col("slots")
+    every = quotas.select("at", (whole + F.col("last")).alias("n"))
+    every = every.agg(F.array_sort(F.collect_list(F.struct("at", "n"))).alias("all"))
+    shards = split_quotas(every.select(F.col("all.at").alias("sources"), F.col("all.n").alias("draws")), levels)
+    dealt = shards.select("shard", F.explode(F.arrays_zip("sources", "draws")).alias("quota"))
+    dealt = dealt.select("shard", F.col("quota.sources").alias("at"), F.col("quota.draws").alias("n")).where("n > 0")
+    dealt = dealt.withColumn("end", F.sum("n").over(Window.partitionBy("at").orderBy("shard")))
+    dealt = dealt.withColumn("start", F.col("end") - F.col("n")).join(quotas, "at").withColumn("whole", whole)
+
+    full = dealt.where("start < whole").withColumn("turn", F.explode(F.expr("sequence(start, least(end, whole) - 1)")))
+    full = full.selectExpr("at", "turn % slots as slot", "turn div slots + 1 as pass", "shard", "false as spare", "passes", "open")
+    some = dealt.where("end > whole").selectExpr("*", "greatest(start, whole) - whole as begin", "end - whole as until")
+    some = some.withColumn("first", F.expr("begin * slots div last"))
+    some = some.withColumn("slot", F.explode(F.expr("sequence(first, until * slots div last - 1)")))
+    spare = "slot >= first + until - begin as spare"
+    return full.unionByName(some.selectExpr("at", "slot", "passes + 1 as pass", "shard", spare, "passes", "open"))
 
 
 def _placed(sized: DataFrame, sources: DataFrame) -> DataFrame:
@@ -192,23 +242,9 @@ def _placed(sized: DataFrame, sources: DataFrame) -> DataFrame:
     return placed.withColumn("block", F.pmod("ticket", "blocks"))
 
 
-def _dealt(draws: DataFrame, levels: int) -> DataFrame:
-    """Give every draw (``at``, ``block``, ``pass``) its ``shard``: blocks in permuted order, by quota."""
-    permuted = Window.partitionBy("at").orderBy(F.xxhash64(F.lit(_SEED), "at", "pass", "block"), "pass", "block")
-    draws = draws.withColumn("turn", F.row_number().over(permuted).cast("long"))
-    quotas = draws.groupBy("at").agg(F.count("*").alias("n"))
-    quotas = quotas.agg(F.array_sort(F.collect_list(F.struct("at", "n"))).alias("all"))
-    shards = split_quotas(quotas.select(F.col("all.at").alias("sources"), F.col("all.n").alias("draws")), levels)
-    dealt = shards.select("shard", F.explode(F.arrays_zip("sources", "draws")).alias("quota"))
-    dealt = dealt.select("shard", F.col("quota.sources").alias("at"), F.col("quota.draws").alias("n")).where("n > 0")
-    dealt = dealt.withColumn("last", F.sum("n").over(Window.partitionBy("at").orderBy("shard")))
-    turns = F.explode(F.sequence(F.col("last") - F.col("n") + 1, "last"))
-    return draws.join(dealt.select("shard", "at", turns.alias("turn")), ["at", "turn"]).drop("turn")
-
-
-def _cuts(placed: DataFrame, filled: DataFrame) -> DataFrame:
+def _cuts(placed: DataFrame, planned: DataFrame) -> DataFrame:
     """For each block in which a source meets its target: the last ``ticket`` taken, and its ``words``."""
-    edge = filled.where("rest > 0 and rest < words").select("at", "block", "rest")
+    edge = planned.where("rest > 0 and rest < words").select("at", "block", "rest")
     inside = placed.select("at", "block", "ticket", "size").join(edge, ["at", "block"])
     inside = inside.groupBy("at", "block", "rest", "ticket").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     before = F.sum("size").over(Window.partitionBy("at", "block").orderBy("ticket")) - F.col("size")
