@@ -209,8 +209,9 @@ def sale_fact(
     tax_rate: float = TAX_RATE,
     with_lineage: bool = True,
     key_length: int = SALE_ID_LENGTH,
+    keep: list[str] | None = None,
 ) -> DataFrame:
-    """One fact row per valid line: key, foreign keys, measures, tax and delay.
+    """One fact row per valid line: key, foreign keys, measures, tax and delay, and the columns of ``keep``.
 
     Nothing is merged here; repeated keys are settled by the fact merge.
     """
@@ -235,6 +236,7 @@ def sale_fact(
         .otherwise(0)
         .cast("int")
         .alias("shipping_delay_days"),
+        *(keep or []),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import tax_on
-from tillroll.operators.merge import merge_outcome, upsert
+from tillroll.operators.merge import merge_outcome, upsert, upsert_sales
 from tillroll.operators.modelling import ModelRules
 from tillroll.schemas import SALES_TABLE, TableSpec
 from tillroll.sources.feed import feed_order
@@ -113,6 +113,30 @@ def table_changes(stored: DataFrame, new: DataFrame, spec: TableSpec) -> DataFra
     return listed.select(*[key if c == key else f"_new.{c}" for c in spec.columns], "change", "changed_columns")
 
 
+def withdrawal_changes(stored: DataFrame, facts: DataFrame, withdrawn: Column) -> DataFrame:
+    """The sales that change when fact lines for which ``withdrawn`` holds are taken back out of a load.
+
+    ``stored`` is the fact table before the load.  A sale is ``removed`` if only withdrawn lines had
+    brought it, else ``restored`` to what the other lines and the stored row make of it.  Only sales
+    with a withdrawn line are merged, so the work follows the size of what is withdrawn.
+    """
+    gone = F.coalesce(withdrawn, F.lit(False))
+    touched = facts.where(gone).select("sale_id").distinct()
+    stored, facts = stored.join(touched, "sale_id", "left_semi"), facts.join(touched, "sale_id", "left_semi")
+    row = F.struct(*[c for c in SALES_TABLE.columns if c != "sale_id"])
+    loaded = upsert_sales(stored, facts).select("sale_id", row.alias("loaded"))
+    restored = upsert_sales(stored, facts.where(~gone)).select("sale_id", row.alias("restored"))
+    both = loaded.join(restored, "sale_id", "left").where(~F.col("loaded").eqNullSafe(F.col("restored")))
+    return both.select(
+        "sale_id",
+        F.when(F.col("restored").isNull(), "removed").otherwise("restored").alias("change"),
+        F.col("loaded.quantity_ordered").alias("loaded_quantity"),
+        F.col("restored.quantity_ordered").alias("restored_quantity"),
+        F.col("loaded.total_sale_amount").alias("loaded_amount"),
+        F.col("restored.total_sale_amount").alias("restored_amount"),
+    )
+
+
 def restated_shipping(shipping: DataFrame, rules: ModelRules) -> DataFrame:
     """The shipping table with carrier, service level and warehouse as ``rules`` give them.
 

@@ -173,8 +173,8 @@ VALID_COLUMNS = (
 )
 
 
-def valid_lines(flagged: DataFrame) -> DataFrame:
-    """Lines passing every rule, with typed identifiers and cleaned text.
+def valid_lines(flagged: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Lines passing every rule, with typed identifiers and cleaned text, and the columns of ``keep``.
 
     A missing ``Discount`` becomes 0, the declared default of the fact column.
     """
@@ -190,6 +190,7 @@ def valid_lines(flagged: DataFrame) -> DataFrame:
         "Revenue",
         "Hour",
         "sale_date",
+        *(keep or []),
     )
 
 

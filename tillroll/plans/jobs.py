@@ -21,7 +21,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import affinity, cleaning, customers, explore, merge, modelling, profiling, reports, restatement, validation
+from tillroll.operators import (
+    affinity, cleaning, customers, explore, forecast, merge, modelling, profiling, recovery, reports, restatement, validation,
+)
 from tillroll.operators import audits as audit_ops
 from tillroll.operators.audits import Star
 from tillroll.plans import load as load_plan
@@ -357,6 +359,33 @@ def initial_star_build(spark: SparkSession, tables: str) -> DataFrame:
     return result.star.sales
 
 
+def quarantine_recovery(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected lines that become sales once their order and the product table fill their gaps.
+
+    The feed is loaded with them into a warehouse at a new location, whose quarantine holds the
+    lines that stay rejected, as they arrived, with the reasons that remain.
+    """
+    star = _star(spark, tables)
+    filled = stored(recovery.with_missing_filled(_feed(spark, tables), star.products, AS_OF, LAUNCH), "filled_feed")
+    load_plan.load_batch(spark, filled, star, new_run_dir(spark, "quarantine_recovery"), AS_OF, LOADED_AT, LAUNCH)
+    return recovery.recovered_facts(filled, AS_OF, LAUNCH)
+
+
+def file_withdrawal(
+    spark: SparkSession, tables: str, since: dt.date = dt.date(2025, 7, 1), until: dt.date = dt.date(2025, 10, 1)
+) -> DataFrame:
+    """Sales that change when files landed from ``since`` to before ``until`` are taken back out of the load.
+
+    The warehouse without them is written to a new location, with their lines in ``_withdrawn``;
+    the loaded warehouse stays as it is.
+    """
+    feed, star, output = _feed(spark, tables), _star(spark, tables), new_run_dir(spark, "file_withdrawal")
+    withdrawn = F.coalesce((F.col("landed_at") >= F.lit(since)) & (F.col("landed_at") < F.lit(until)), F.lit(False))
+    load_plan.load_batch(spark, feed.where(~withdrawn), star, output, AS_OF, LOADED_AT, LAUNCH)
+    feed.where(withdrawn).write.parquet(f"{output}/_withdrawn")
+    return restatement.withdrawal_changes(star.sales, modelling.sale_fact(_valid(spark, tables)), withdrawn)
+
+
 # ---------------------------------------------------------------- reports
 
 def sales_overview(spark: SparkSession, tables: str) -> DataFrame:
@@ -414,6 +443,11 @@ def sales_trend(spark: SparkSession, tables: str) -> DataFrame:
     return reports.sales_trend(read_table(spark, tables, SALES_TABLE))
 
 
+def demand_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Expected units per product in the last quarter of 2024, beside those really sold."""
+    return forecast.demand_forecast(read_table(spark, tables, SALES_TABLE), dt.date(2024, 10, 1))
+
+
 def customer_segments(spark: SparkSession, tables: str) -> DataFrame:
     """Every customer scored by how recently, how often and for how much they bought."""
     return customers.customer_segments(read_table(spark, tables, SALES_TABLE))
