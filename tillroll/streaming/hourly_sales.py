@@ -4,48 +4,80 @@ A sale's first line tells when and where it was made, its last line what was sol
 extremes over feed order, so what each micro-batch knows of its sales can be written on its own
 and combined later, in any order and any number of times:
 
-    <state>/sales/batch=<id>/   first and last line of every sale in the batch
-    <state>/hours/batch=<id>/   the rows that the batch changed, as they stand after it (0 orders: none left)
+    <state>/sales/batch=<id>/   first and last line of every sale in each file of the batch
+    <state>/hours/batch=<id>/   the rows that each file changed, as they stand after it (0 orders: none left)
 
-A sale's key contains its date, so a batch changes rows of its own sale dates only, and reads
-back no others.  A replayed batch overwrites its own two folders and gives the same rows.
+A micro-batch may carry any number of files: they are followed one after another, in feed order,
+and each publishes its own rows.  A sale's key contains its date, so a batch changes rows of its
+own sale dates only, and reads back no others.  A replayed batch overwrites its own two folders
+and gives the same rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.modelling import sale_fact
+from tillroll.operators.modelling import FILE_KEYS, sale_fact
 from tillroll.operators.validation import LAUNCH_DATE, evaluate_rules, valid_lines
 from tillroll.sources.feed import feed_order, number_lines
 
 
+_HOUR = ["sale_date", "sale_hour", "country"]
+_PUBLISHED = (
+    "sale_date date, sale_hour int, country string, landed_at timestamp_ntz, source_file string, "
+    "total_orders bigint, total_units bigint, total_revenue decimal(20,2), batch int"
+)
+
+
 def sale_ends(lines: DataFrame) -> DataFrame:
-    """First and last line of each sale among valid ``lines``, with their places in the feed."""
+    """First and last line of each sale in each file of valid ``lines``, with their places in the feed."""
     facts = sale_fact(lines, keep=["Hour", "Country"])
     first = F.struct(feed_order().alias("place"), F.col("Hour").alias("sale_hour"), F.col("Country").alias("country"), "order_id")
     last = F.struct(feed_order().alias("place"), "quantity_ordered", "total_sale_amount")
-    return facts.groupBy("sale_date", "sale_id").agg(F.min(first).alias("first"), F.max(last).alias("last"))
+    return facts.groupBy("sale_date", "sale_id", *FILE_KEYS).agg(F.min(first).alias("first"), F.max(last).alias("last"))
+
 
+def hours_by_file(ends: DataFrame) -> DataFrame:
+    """Orders, units and revenue of each hour and country that a file's sales touch, as they stand after that file.
 
-def hourly_sales(ends: DataFrame) -> DataFrame:
-    """Orders, units and revenue per sale date, hour and country; ``ends`` may hold a sale many times."""
-    sales = ends.groupBy("sale_date", "sale_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    return sales.groupBy("sale_date", "first.sale_hour", "first.country").agg(
-        F.count_distinct("first.order_id").alias("total_orders"),
-        F.sum("last.quantity_ordered").alias("total_units"),
-        F.sum("last.total_sale_amount").cast("decimal(20,2)").alias("total_revenue"),
+    ``ends`` has one row per sale and file.  Rows without a file say what was known before; they
+    count but publish nothing.
+    """
+    def so_far(*key: str):
+        return Window.partitionBy(*key).orderBy(*FILE_KEYS).rowsBetween(Window.unboundedPreceding, 0)
+
+    sale = so_far("sale_date", "sale_id")
+    now = F.struct(F.min("first").over(sale).alias("first"), F.max("last").over(sale).alias("last"))
+    states = ends.select("sale_date", "sale_id", *FILE_KEYS, now.alias("now"))
+    before = F.lag("now").over(Window.partitionBy("sale_date", "sale_id").orderBy(*FILE_KEYS))
+    states = states.withColumn("before", before)
+
+    def counted(state: str, sign: int) -> Column:
+        """What a sale adds to its hour, or takes away from the hour it was in."""
+        amounts = {"sales": F.lit(1), "units": F.col(f"{state}.last.quantity_ordered"), "revenue": F.col(f"{state}.last.total_sale_amount")}
+        place = [F.col(f"{state}.first.{c}").alias(c) for c in ("sale_hour", "country", "order_id")]
+        return F.struct(*place, *[(a if sign > 0 else -a).alias(n) for n, a in amounts.items()])
+
+    moves = F.array_compact(F.array(F.when(F.col("before").isNotNull(), counted("before", -1)), counted("now", 1)))
+    moves = states.select("sale_date", *FILE_KEYS, F.inline(moves))
+    orders = moves.groupBy(*_HOUR, "order_id", *FILE_KEYS).agg(*[F.sum(c).alias(c) for c in ("sales", "units", "revenue")])
+    orders = orders.withColumn("held", F.sum("sales").over(so_far(*_HOUR, "order_id")))
+    gained = (F.col("held") > 0).cast("int") - (F.col("held") > F.col("sales")).cast("int")
+    hours = orders.groupBy(*_HOUR, *FILE_KEYS).agg(
+        F.sum(gained).alias("orders"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
     )
+    totals = {"orders": "bigint", "units": "bigint", "revenue": "decimal(20,2)"}
+    totals = [F.sum(c).over(so_far(*_HOUR)).cast(kind).alias(f"total_{c}") for c, kind in totals.items()]
+    return hours.select(*_HOUR, *FILE_KEYS, *totals).where(F.col("source_file").isNotNull())
 
 
 class HourlySalesUpdater:
-    """``foreachBatch`` handler: note the batch's sales, then publish the hours they change."""
+    """``foreachBatch`` handler: note the batch's sales, then publish the hours that each file changes."""
 
     def __init__(self, state: str, as_of: dt.date, launch: dt.date = LAUNCH_DATE):
         self.state, self.as_of, self.launch = state.rstrip("/"), as_of, launch
@@ -56,31 +88,22 @@ class HourlySalesUpdater:
         # In date order, so that a later batch skips the files and row groups without its dates.
         ends.sort("sale_date").write.mode("overwrite").parquet(own)
         new = spark.read.schema(ends.schema).parquet(own)
-        known = spark.read.option("basePath", f"{self.state}/sales").parquet(f"{self.state}/sales")
-        known = known.where(F.col("batch") <= batch_id)
+        layout = T.StructType([*ends.schema.fields, T.StructField("batch", T.IntegerType())])
+        known = spark.read.schema(layout).option("basePath", f"{self.state}/sales")
+        known = known.parquet(f"{self.state}/sales").where(F.col("batch") < batch_id)
         days = new.select("sale_date").distinct()  # one row per calendar day at most
-        known = known.join(F.broadcast(days), "sale_date", "left_semi")
-        # The hours of the batch's own sales, now and before it; one may have lost its only sale.
-        own_sales = known.join(new.select("sale_id"), "sale_id", "left_semi")
-        changed = _first_lines(own_sales).unionByName(_first_lines(own_sales.where(F.col("batch") < batch_id)))
-        changed = changed.select("sale_date", "first.sale_hour", "first.country").distinct()
-        hours = hourly_sales(known).withColumnsRenamed({c: f"_{c}" for c in changed.columns})
-        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in changed.columns])
-        rows = changed.join(hours, same, "left").drop(*[f"_{c}" for c in changed.columns])
-        rows.fillna(0, ["total_orders"]).write.mode("overwrite").parquet(f"{self.state}/hours/batch={batch_id}")
-
-
-def _first_lines(ends: DataFrame) -> DataFrame:
-    return ends.groupBy("sale_date", "sale_id").agg(F.min("first").alias("first"))
+        known = known.join(F.broadcast(days), "sale_date", "left_semi").groupBy("sale_date", "sale_id")
+        known = known.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        rows = hours_by_file(new.unionByName(known, allowMissingColumns=True))
+        rows.write.mode("overwrite").parquet(f"{self.state}/hours/batch={batch_id}")
 
 
 def current_hours(spark: SparkSession, state: str) -> DataFrame:
-    """All rows as they stand after the last batch: of each hour and country, the row published last."""
-    published = spark.read.parquet(f"{state.rstrip('/')}/hours")
-    key = ["sale_date", "sale_hour", "country"]
-    figures = F.struct("batch", "total_orders", "total_units", "total_revenue")
-    return published.groupBy(*key).agg(F.max(figures).alias("now")).where("now.total_orders > 0").select(
-        *key, "now.total_orders", "now.total_units", "now.total_revenue"
+    """All rows as they stand after the last file: of each hour and country, the row published last."""
+    published = spark.read.schema(_PUBLISHED).parquet(f"{state.rstrip('/')}/hours")
+    figures = F.struct("batch", *FILE_KEYS, "total_orders", "total_units", "total_revenue")
+    return published.groupBy(*_HOUR).agg(F.max(figures).alias("now")).where("now.total_orders > 0").select(
+        *_HOUR, "now.total_orders", "now.total_units", "now.total_revenue"
     )
 
 
