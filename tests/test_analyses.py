@@ -58,6 +58,26 @@ def test_one_order_with_every_product_makes_no_table_of_all_pairs(spark, monkeyp
     assert sum(p.count() for p in made) == 1500
 
 
+def test_recommendations_match_brute_force_from_few_links_per_purchase(spark, monkeypatch):
+    chance = random.Random(5)
+    orders = {f"o{i:02}": sorted(chance.sample(range(30), 6)) for i in range(60)}
+    rows = [(o, f"p{p:02}", f"c{int(o[1:]) % 40}", AS_OF, None) for o, held in orders.items() for p in held]
+    made, candidates = [], affinity._candidates
+    monkeypatch.setattr(affinity, "_candidates", lambda *a: made.append(candidates(*a)) or made[-1])
+    found = affinity.product_recommendations(_sales(spark, rows), most=2).collect()
+    score = {}
+    for r in affinity.product_affinity(_sales(spark, rows)).collect():
+        score |= {(r.product_a, r.product_b): r.confidence_a_to_b, (r.product_b, r.product_a): r.confidence_b_to_a}
+    owned = {c: {r[1] for r in rows if r[2] == c} for c in {r[2] for r in rows}}
+    expected = set()
+    for c, held in owned.items():
+        best = {b: max(s for (a, x), s in score.items() if x == b and a in held) for a, b in score if a in held and b not in held}
+        expected |= {(c, i, p) for i, p in enumerate(sorted(best, key=lambda p: (-best[p], p))[:2], 1)}
+    assert {(r.customer_id, r.position, r.product_id) for r in found} == expected
+    every = sum(a in held for held in owned.values() for a, _ in score)
+    assert made[0].count() <= sum(len(held) * (len(held) + 2) for held in owned.values()) < every
+
+
 def test_customers_with_equal_values_score_alike(spark):
     day = lambda n: AS_OF - dt.timedelta(days=n)
     rows = [(f"o{i}", "p", f"c{i}", day(0 if i < 7 else i), 10 if i < 7 else i) for i in range(10)]

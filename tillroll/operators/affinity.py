@@ -63,13 +63,27 @@ def product_recommendations(sales: DataFrame, most: int = 10, least_shared: int
         pairs.select(F.col("product_b").alias("bought"), F.col("product_a").alias("product_id"), F.col("confidence_b_to_a").alias("score"))
     )
     owned = stored(sales.select("customer_id", "product_id").dropna().distinct(), "customer-products")
-    scored = owned.withColumnRenamed("product_id", "bought").join(links, "bought")
+    scored = _candidates(owned, links, most)
     scored = scored.groupBy("customer_id", "product_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     new = scored.join(owned, ["customer_id", "product_id"], "left_anti").withColumn("position", F.row_number().over(best))
     return new.where(F.col("position") <= most).select("customer_id", "position", "product_id", "score")
 
 
+def _candidates(owned: DataFrame, links: DataFrame, most: int) -> DataFrame:
+    """The ``links`` of each customer's purchases among which their ``most`` best new products are.
+
+    What stands before a product among a purchase's links stands before it in the customer's ranking
+    too, or is owned.  So each purchase needs as many links as the customer has products, and ``most`` more.
+    """
+    room = owned.groupBy("customer_id").agg((F.count("*") + most).alias("room"))
+    widest = room.agg(F.max("room")).first()[0] or 0
+    strongest = Window.partitionBy("bought").orderBy(F.desc("score"), "product_id")
+    links = links.withColumn("place", F.row_number().over(strongest)).where(F.col("place") <= widest)
+    bought = owned.withColumnRenamed("product_id", "bought").join(room, "customer_id")
+    return bought.join(links, "bought").where(F.col("place") <= F.col("room")).drop("place", "room")
+
+
 def _pairs(items: DataFrame, block: int) -> DataFrame:
     """Orders shared per pair of products; an order of ``size`` above ``block`` is paired part by part."""
     parts = F.ceil(F.col("size") / block).cast("int")
