@@ -135,3 +135,10 @@ def test_a_load_with_other_keys_than_the_stored_ones_is_refused(spark, tmp_path)
         load_batch(spark, feed, first.star, str(tmp_path / "b"), AS_OF, LOADED, reports=False, rules=ModelRules(key_length=32))
     again = load_batch(spark, feed, first.star, str(tmp_path / "c"), AS_OF, LOADED, reports=False)
     assert again.star.sales.count() == first.star.sales.count()
+
+
+def test_lines_are_not_gathered_by_file(spark, tmp_path):
+    """All lines of a large file would meet in one task."""
+    lines = read_sales_csv(spark, _land(tmp_path / "feed", FIRST_BATCH))
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
