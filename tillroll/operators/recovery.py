@@ -9,7 +9,7 @@ from tillroll.functions.identifiers import parse_identifier
 from tillroll.functions.money import round_double
 from tillroll.functions.text import clean_text
 from tillroll.operators.modelling import sale_fact
-from tillroll.operators.validation import evaluate_rules, valid_lines
+from tillroll.operators.validation import evaluate_rules, lines_where, valid_lines
 from tillroll.schemas import FEED_COLUMN_NAMES, LINEAGE_COLUMNS, TEXT_COLUMNS
 
 #: Columns that all lines of an order share.
@@ -44,11 +44,11 @@ def with_missing_filled(feed: DataFrame, products: DataFrame, as_of=None, launch
     # Other lines can't be helped: what they lack, or have wrong, isn't known elsewhere.
     hopeful = ~F.col("valid") & F.col("InvoiceNo_id").isNotNull() & F.col("StockCode_id").isNotNull()
     given = F.struct(*FEED_COLUMN_NAMES).alias("cells")
-    kept = flagged.where(~hopeful).select(*LINEAGE_COLUMNS, *FEED_COLUMN_NAMES, given, F.lit(None).cast("string").alias("filled_columns"))
+    kept = lines_where(flagged, ~hopeful).select(*LINEAGE_COLUMNS, *FEED_COLUMN_NAMES, given, F.lit(None).cast("string").alias("filled_columns"))
 
     names = F.struct(*[F.col(known).alias(c) for c, known in PRODUCT_COLUMNS.items()])
     products = products.groupBy(F.col("product_id").alias("product_key")).agg(F.min(names).alias("product"))
-    lines = flagged.where(hopeful).select(
+    lines = lines_where(flagged, hopeful).select(
         *LINEAGE_COLUMNS, given, F.col("InvoiceNo_id").alias("order_key"), F.col("StockCode_id").cast("string").alias("product_key")
     )
     lines = lines.join(order_values(feed), "order_key", "left").join(products, "product_key", "left")
