@@ -1,11 +1,16 @@
-"""How valid and rejected lines are picked out."""
+"""How lines are read and checked, and how valid and rejected ones are picked out."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tests.fixture_feed import AS_OF, FIRST_BATCH, feed_frame
+from tillroll.functions.text import clean_text
 from tillroll.operators.validation import evaluate_rules, rejected_lines, valid_lines
+from tillroll.schemas import FEED_COLUMN_NAMES
+from tillroll.sources.feed import typed_cells
 
 
 def test_picking_lines_does_not_clean_their_text_again(spark, tmp_path):
@@ -16,3 +21,18 @@ def test_picking_lines_does_not_clean_their_text_again(spark, tmp_path):
         plan = picked._jdf.queryExecution().optimizedPlan().toString()
         assert not [line for line in plan.splitlines() if "Filter" in line]
         assert picked.count() == count
+
+
+def _uses(frame, function: str) -> int:
+    return frame._jdf.queryExecution().analyzed().toJSON().count(f"expressions.{function}\"")
+
+
+def test_every_cell_and_text_is_worked_out_in_one_place(spark):
+    """Else code grows with each use of a value, until it is too large to be compiled."""
+    cells = [f"'1' as {c}" for c in FEED_COLUMN_NAMES]
+    text = spark.range(1).selectExpr("'a.csv' as source_file", "timestamp_ntz'2025-01-01' as landed_at", "id as line_no", *cells, "string(null) as _malformed")
+    one_check = text.select(F.when(F.col("Year").rlike("[0-9]"), 1))
+    assert _uses(typed_cells(text), "RLike") == _uses(one_check, "RLike") > 0
+    raw = feed_frame(spark, FIRST_BATCH, "a.csv", dt.datetime(2025, 6, 1))
+    one_text = raw.select(clean_text("Country"))
+    assert _uses(evaluate_rules(raw, AS_OF), "InitCap") == _uses(one_text, "InitCap") > 0
