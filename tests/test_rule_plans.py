@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from tests.fixture_feed import AS_OF, FIRST_BATCH, feed_frame
 from tillroll.functions.text import clean_text
+from tillroll.operators.modelling import sale_id_collisions
 from tillroll.operators.validation import evaluate_rules, rejected_lines, valid_lines
 from tillroll.schemas import FEED_COLUMN_NAMES
 from tillroll.sources.feed import typed_cells
@@ -36,3 +38,12 @@ def test_every_cell_and_text_is_worked_out_in_one_place(spark):
     raw = feed_frame(spark, FIRST_BATCH, "a.csv", dt.datetime(2025, 6, 1))
     one_text = raw.select(clean_text("Country"))
     assert _uses(evaluate_rules(raw, AS_OF), "InitCap") == _uses(one_text, "InitCap") > 0
+
+
+def test_colliding_sales_are_counted_once_and_shuffled_without_their_key(spark):
+    # Made-up sales; with one-digit keys, seventeen of them must collide.
+    sales = spark.range(34).selectExpr("string(id % 17) as o", "string(id % 17 + 1) as p", "date_add(date'2025-01-01', int(id % 17)) as d")
+    found = sale_id_collisions(sales, length=1)
+    assert re.search(r"Aggregate \[o#\d+, p#\d+, d#\d+\]", found._jdf.queryExecution().optimizedPlan().toString())
+    keys = sales.distinct().selectExpr("substring(md5(concat_ws('_', o, p, string(d))), 1, 1) as sale_id").groupBy("sale_id").count()
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, keys.where("count > 1").collect()))
