@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -128,6 +129,17 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
         read_sales_csv(spark, folder).collect()
 
 
+def test_only_headers_are_compared_to_find_a_files_columns(spark, tmp_path):
+    folder = _land(tmp_path / "in", FIRST_BATCH)
+    plan = read_sales_csv(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[_file.*\n.*Filter array_contains\(_cells", plan)
+    # Made up for the test: the header lacks a column that a later line names.
+    text = (tmp_path / "in" / "day.csv").read_text()
+    (tmp_path / "in" / "late.csv").write_text(text.replace("InvoiceNo", "Order") + text)
+    with pytest.raises(Exception, match="column InvoiceNo is missing in .*late.csv"):
+        read_sales_csv(spark, folder).collect()
+
+
 def test_a_load_with_other_keys_than_the_stored_ones_is_refused(spark, tmp_path):
     feed = feed_frame(spark, FIRST_BATCH, "day.csv", dt.datetime(2025, 6, 1))
     first = load_batch(spark, feed, empty_star(spark), str(tmp_path / "a"), AS_OF, LOADED, reports=False)
