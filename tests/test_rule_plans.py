@@ -8,9 +8,10 @@ import re
 from pyspark.sql import functions as F
 
 from tests.fixture_feed import AS_OF, FIRST_BATCH, feed_frame
+from tillroll.functions.dates import date_of_parts
 from tillroll.functions.text import clean_text
 from tillroll.operators.modelling import sale_id_collisions
-from tillroll.operators.validation import evaluate_rules, rejected_lines, valid_lines
+from tillroll.operators.validation import evaluate_rules, rejected_lines, valid_lines, with_sale_date
 from tillroll.schemas import FEED_COLUMN_NAMES
 from tillroll.sources.feed import typed_cells
 
@@ -40,6 +41,14 @@ def test_every_cell_and_text_is_worked_out_in_one_place(spark):
     assert _uses(evaluate_rules(raw, AS_OF), "InitCap") == _uses(one_text, "InitCap") > 0
 
 
+def test_the_date_of_valid_lines_is_not_read_from_text(spark):
+    parts = [(y, m, d) for y in (None, -5, 0, 99, 999, 1000, 2024, 9999, 10000) for m in (None, 0, 2, 12, 13) for d in (0, 1, 29, 31)]
+    days = spark.createDataFrame(parts, "Year int, Month int, Day int")
+    assert with_sale_date(days).where(~F.col("sale_date").eqNullSafe(date_of_parts("Year", "Month", "Day"))).isEmpty()
+    valid = valid_lines(evaluate_rules(feed_frame(spark, FIRST_BATCH, "a.csv", dt.datetime(2025, 6, 1)), AS_OF))
+    assert "format_string" not in valid._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_colliding_sales_are_counted_once_and_shuffled_without_their_key(spark):
     # Made-up sales; with one-digit keys, seventeen of them must collide.
     sales = spark.range(34).selectExpr("string(id % 17) as o", "string(id % 17 + 1) as p", "date_add(date'2025-01-01', int(id % 17)) as d")
