@@ -137,7 +137,9 @@ def test_rules_applied_to_their_own_output_move_nothing(spark, sf0001):
 def test_months_of_a_load_add_up(spark, sf0001):
     from tillroll.plans import jobs
 
-    found = jobs.load_reconciliation(spark, sf0001).collect()
+    rows = jobs.load_reconciliation(spark, sf0001)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [sale_id") == 1  # merged once
+    found = rows.collect()
     assert found and all(
         r.merged_amount == r.stored_amount - r.repeated_amount + r.inserted_amount + r.corrected_amount for r in found
     )

@@ -24,18 +24,24 @@ def load_reconciliation(stored: DataFrame, facts: DataFrame) -> DataFrame:
     outcome = merge_outcome(stored, facts, SALES_TABLE, feed_order())
     before, batch, after = (F.col(f"{side}.total_sale_amount") for side in ("before", "batch", "after"))
     known, delivered = F.col("before").isNotNull(), F.col("batch").isNotNull()
+    # The batch's row and the merged one can lie in different months.  Both are taken from one merge.
+    merged = {
+        "kept_amount": before,
+        "inserted_amount": F.when(~known, after),
+        "corrected_amount": F.when(known & delivered, F.coalesce(after, F.lit(0)) - F.coalesce(before, F.lit(0))),
+        "merged_amount": after,
+    }
+    sides = ("single_amount", *merged)
+
+    def entry(side: str, amounts: dict[str, Column]) -> Column:
+        sums = [amounts.get(n, F.lit(None)).cast(REVENUE).alias(n) for n in sides]
+        return F.struct(F.col(f"{side}.sale_date").alias("sale_date"), *sums)
+
+    entries = F.array(F.when(delivered, entry("batch", {"single_amount": batch})), entry("after", merged))
     parts = [
         _amounts(stored, stored_amount=F.col("total_sale_amount")),
         _amounts(facts, feed_amount=F.col("total_sale_amount")),
-        _amounts(outcome.where(delivered), "batch.sale_date", single_amount=batch),
-        _amounts(
-            outcome,
-            "after.sale_date",
-            kept_amount=before,
-            inserted_amount=F.when(~known, after),
-            corrected_amount=F.when(known & delivered, F.coalesce(after, F.lit(0)) - F.coalesce(before, F.lit(0))),
-            merged_amount=after,
-        ),
+        _amounts(outcome.select(F.inline(F.array_compact(entries))), **{n: F.col(n) for n in sides}),
     ]
     every = parts[0]
     for part in parts[1:]:
@@ -54,10 +60,10 @@ def load_reconciliation(stored: DataFrame, facts: DataFrame) -> DataFrame:
     ).orderBy("sale_month")
 
 
-def _amounts(rows: DataFrame, day: str = "sale_date", **amounts: Column) -> DataFrame:
-    """Sums per month of each row's own ``day``."""
+def _amounts(rows: DataFrame, **amounts: Column) -> DataFrame:
+    """Sums per month of each row's own sale date."""
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    return rows.groupBy(F.date_format(day, "yyyy-MM").alias("sale_month")).agg(*sums)
+    return rows.groupBy(F.date_format("sale_date", "yyyy-MM").alias("sale_month")).agg(*sums)
 
 
 def with_due_tax(sales: DataFrame) -> DataFrame:
