@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -89,6 +91,19 @@ def test_repartitioning_changes_nothing(spark):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
+def test_chosen_columns_have_the_values_of_the_whole_merge(spark):
+    # Repeated keys on both sides, nulls, and batch rows that share their place in the order.
+    target = spark.createDataFrame([("x", 2, 1), ("x", 1, 9), ("y", None, 5), ("y", 3, 4)], "k string, a int, u int")
+    src = _source(spark, [("x", 7, 70, 1), ("z", 5, 50, 2), ("z", 4, 60, 2), ("z", 9, None, 3), ("w", None, 1, 1), ("w", 2, 0, 1)])
+    whole = upsert(target, src, SPEC, F.col("o"))
+    for columns in (["a"], ["u"], ["k", "a"], ["u", "k"], ["k"]):
+        some = upsert(target, src, SPEC, F.col("o"), columns=columns)
+        assert some.columns == columns
+        assert sorted(map(str, some.collect())) == sorted(map(str, whole.select(*columns).collect()))
+    plan = upsert(target, src, SPEC, F.col("o"), columns=["a"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "max(" not in plan and not re.search(r"\bu, u#", plan)  # neither last rows nor later columns are worked out
+
+
 def test_error_mode_refuses_repeated_batch_keys(spark):
     import pytest
 
