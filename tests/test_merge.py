@@ -104,6 +104,13 @@ def test_chosen_columns_have_the_values_of_the_whole_merge(spark):
     assert "max(" not in plan and not re.search(r"\bu, u#", plan)  # neither last rows nor later columns are worked out
 
 
+def test_rows_are_sorted_once_for_a_merge(spark):
+    target = spark.createDataFrame([("x", 1, 10)], "k string, a int, u int")
+    merged = upsert(target, _source(spark, [("y", 2, 20, 1)]), SPEC, F.col("o"))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bSort \[", plan)) == len(re.findall(r"\bExchange ", plan)) == 1
+
+
 def test_error_mode_refuses_repeated_batch_keys(spark):
     import pytest
 
