@@ -203,6 +203,13 @@ def test_changed_rows_bring_a_copy_up_to_date(spark, sf0001):
         assert set(changed) <= set(after)
 
 
+def test_rows_are_sorted_once_to_compare_tables(spark):
+    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in SALES_TABLE.schema.fields[1:]]
+    rows = spark.range(2).select(F.col("id").cast("string").alias("sale_id"), *others)
+    plan = restatement.table_changes(rows, rows, SALES_TABLE)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("+- Sort [") == 1
+
+
 def test_no_change_is_listed_after_loading_again(spark, sf0001):
     star = read_star(spark, sf0001)
     for spec in STAR_TABLES[:3]:

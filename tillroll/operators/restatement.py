@@ -105,7 +105,7 @@ def table_changes(stored: DataFrame, new: DataFrame, spec: TableSpec) -> DataFra
     aggs = [F.max("_new").alias("_new"), F.count_if(old).alias("_rows")]
     for c in others:
         aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_n_{c}")]
-    grouped = both.groupBy(key).agg(*aggs)
+    grouped = both.repartition(key).groupBy(key).agg(*aggs)  # a key has few rows, smaller than what is worked out from them
 
     def differs(c: str) -> Column:
         now, filled = F.col(f"_new.{c}"), F.col(f"_n_{c}")
