@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.fixture_feed import AS_OF, FIRST_BATCH, feed_frame
 from tillroll.functions.dates import date_of_parts
+from tillroll.functions.identifiers import parse_identifier
 from tillroll.functions.text import clean_text
 from tillroll.operators.modelling import sale_id_collisions
 from tillroll.operators.validation import evaluate_rules, rejected_lines, valid_lines, with_sale_date
@@ -41,6 +42,13 @@ def test_every_cell_and_text_is_worked_out_in_one_place(spark):
     assert _uses(evaluate_rules(raw, AS_OF), "InitCap") == _uses(one_text, "InitCap") > 0
 
 
+def test_identifiers_are_read_without_trimming_them_first(spark):
+    given = spark.createDataFrame([("\u00a0 501.0\n",), ("5 01",), ("501\n.0",), ("501.0.",), (".0",)], "v string")
+    read = given.select(parse_identifier("v").alias("i"))
+    assert [r.i for r in read.collect()] == [501, None, None, None, None]
+    assert _uses(read, "StringTrim") == 0
+
+
 def test_the_date_of_valid_lines_is_not_read_from_text(spark):
     parts = [(y, m, d) for y in (None, -5, 0, 99, 999, 1000, 2024, 9999, 10000) for m in (None, 0, 2, 12, 13) for d in (0, 1, 29, 31)]
     days = spark.createDataFrame(parts, "Year int, Month int, Day int")
